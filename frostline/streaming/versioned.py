@@ -1,0 +1,93 @@
+"""Merge-on-read keyed tables on plain Parquet.
+
+A table is a folder of immutable *versions* plus *commit markers*:
+
+    {table}/versions/{name}/...   rows written by one batch or run
+    {table}/commits/{name}/...    one-row marker, written after the rows
+
+Only versions with a marker are visible, so a job that dies part-way leaves
+nothing behind that readers see, and rerunning it writes a fresh attempt.
+Readers keep, per key, the row of the newest committed version (ties by a
+row order the writer supplies).  A ``base`` version (a compaction) hides all
+older versions, bounding what a read has to scan.  Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = "name string, seq long, kind string, high_water timestamp_ntz, rows long"
+
+
+def commits(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(table, "commits", "*"))
+    except AnalysisException:
+        return None
+
+
+def committed(spark: SparkSession, table: str) -> list:
+    """Committed versions ordered by sequence (a small list of markers)."""
+    c = commits(spark, table)
+    return [] if c is None else sorted(c.collect(), key=lambda r: (r.seq, r.name))
+
+
+def next_seq(spark: SparkSession, table: str) -> int:
+    done = committed(spark, table)
+    return (done[-1].seq + 1) if done else 0
+
+
+def high_water(spark: SparkSession, table: str):
+    """The latest committed high-water mark (for example a delivery time)."""
+    marks = [r.high_water for r in committed(spark, table) if r.high_water is not None]
+    return max(marks) if marks else None
+
+
+def commit(spark: SparkSession, table: str, rows: DataFrame, kind: str = "delta", high_water=None, seq: int | None = None) -> str:
+    """Write ``rows`` as a new version, then its marker; return its name."""
+    seq = next_seq(spark, table) if seq is None else seq
+    name = f"{seq:012d}-{uuid.uuid4().hex[:8]}"
+    path = os.path.join(table, "versions", name)
+    rows.write.mode("errorifexists").parquet(path)
+    n = spark.read.parquet(path).count()
+    marker = spark.createDataFrame([(name, seq, kind, high_water, n)], COMMIT_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").parquet(os.path.join(table, "commits", name))
+    return name
+
+
+def read_current(
+    spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str] = (), schema=None
+) -> DataFrame | None:
+    """Latest row per key over the visible versions (merge on read)."""
+    done = committed(spark, table)
+    base = max((i for i, r in enumerate(done) if r.kind == "base"), default=0)
+    visible = done[base:]
+    if not visible:
+        return None
+    parts = []
+    for r in visible:
+        df = spark.read.parquet(os.path.join(table, "versions", r.name))
+        parts.append(df.withColumn("_seq", F.lit(r.seq)))
+    allrows = parts[0]
+    for p in parts[1:]:
+        allrows = allrows.unionByName(p)
+    cols = [c for c in allrows.columns if c not in keys and c != "_seq"]
+    rank = F.struct(F.col("_seq"), *[F.col(c) for c in order], F.xxhash64(*[F.col(c) for c in cols]).alias("_h"))
+    latest = allrows.groupBy(*keys).agg(F.max_by(F.struct(*cols), rank).alias("_row"))
+    out = latest.select(*keys, "_row.*")
+    return out if schema is None else out.select(*schema)
+
+
+def compact(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str] = ()) -> str | None:
+    """Write the current state as a base version; older versions stay on
+    disk but are no longer read."""
+    cur = read_current(spark, table, keys, order)
+    if cur is None:
+        return None
+    return commit(spark, table, cur, kind="base", high_water=high_water(spark, table))
