@@ -12,7 +12,7 @@ from frostline.operators import forecasts, rollup
 from frostline.operators.metrics import contest_scores
 from frostline.operators.targets import parse_targets, valid_targets
 from frostline.plans.baseline import baseline_forecast_table, blend_holdout, run_baseline_forecast
-from frostline.session import work_dir
+from frostline.session import materialize, work_dir
 from frostline.schema import TERMINAL
 from frostline.sources.tables import readings, targets
 from frostline.sqltext import parse_utc
@@ -117,7 +117,7 @@ WHERE t.target_time IS NOT NULL
 
 def target_lag_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load 24 and 168 hours before each target, falling back to the mean."""
-    history = rollup.hourly_rollup_compact(readings(spark, data_dir))
+    history = materialize(rollup.hourly_rollup_compact(readings(spark, data_dir)))
     rows = valid_targets(targets(spark, data_dir)).select(TERMINAL, "timestamp_utc", "target_time")
     return forecasts.lookup_lags_with_fallback(rows, history).select(
         TERMINAL, "timestamp_utc", "target_time", "power_lag_24", "power_lag_168"
@@ -173,7 +173,7 @@ SELECT DISTINCT terminal_code, 'forecast' AS kind, strptime(timestamp_utc, '%Y-%
 def history_and_forecast(spark: SparkSession, data_dir: str, n: int = 168) -> DataFrame:
     """Last week of observed load and the baseline forecast, labelled by kind."""
     raw = readings(spark, data_dir)
-    load = rollup.hourly_load_kw(raw)
+    load = materialize(rollup.hourly_load_kw(raw))
     history = forecasts.latest_rows(load, n).select(
         TERMINAL, F.lit("history").alias("kind"), "hour", "load_kw"
     )
@@ -207,7 +207,7 @@ def time_split(load: DataFrame, val_days: int = 30, time_col: str = "hour") -> D
 
 def time_split_hourly(spark: SparkSession, data_dir: str, val_days: int = 30) -> DataFrame:
     """Label each observed hour train or validation (last ``val_days`` held out)."""
-    load = rollup.hourly_load_kw(readings(spark, data_dir))
+    load = materialize(rollup.hourly_load_kw(readings(spark, data_dir)))
     return time_split(load, val_days).select(TERMINAL, "hour", "load_kw", "side", "split_date")
 
 
@@ -231,7 +231,7 @@ def peak_weights(rows: DataFrame, value: str, q: float = 0.8, weight: int = 2, k
 
 def peak_weights_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double weight for training hours at or above the training P80."""
-    load = rollup.hourly_load_kw(readings(spark, data_dir))
+    load = materialize(rollup.hourly_load_kw(readings(spark, data_dir)))
     train = time_split(load, 30).where(F.col("side") == "train")
     return peak_weights(train, "load_kw").select(TERMINAL, "hour", "load_kw", "p80", "weight")
 

@@ -15,6 +15,7 @@ from frostline.operators import clean, features, rollup, timeline
 from frostline.operators.targets import parse_targets
 from frostline.plans import feature_frame as ff
 from frostline.schema import COUNTS, EVENT_TIME, POWER, TEMPERATURES, TERMINAL
+from frostline.session import materialize
 from frostline.sources.tables import readings, targets
 from frostline.sqltext import floor_hour, parse_utc
 
@@ -85,13 +86,13 @@ SELECT terminal_code, EventTime, {", ".join(_interp_sql(c) for c in TEMPERATURES
 
 def winsorize_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean temperatures clipped to each terminal's 0.1/99.9 percentiles."""
-    hourly = ff.clean_hourly(readings(spark, data_dir))
+    hourly = ff.stored_clean_hourly(readings(spark, data_dir))
     return ff.winsorized_hourly(hourly).select(TERMINAL, EVENT_TIME, *TEMPERATURES)
 
 
 def interpolate_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winsorized hourly temperatures, gaps filled by linear interpolation."""
-    hourly = ff.clean_hourly(readings(spark, data_dir))
+    hourly = ff.stored_clean_hourly(readings(spark, data_dir))
     dense = timeline.densify(ff.winsorized_hourly(hourly).select(TERMINAL, EVENT_TIME, *TEMPERATURES))
     return timeline.interpolate_time(dense, TEMPERATURES)
 
@@ -108,7 +109,7 @@ FROM d
 
 def fill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and power per container filled forward, then backward."""
-    hourly = ff.clean_hourly(readings(spark, data_dir))
+    hourly = ff.stored_clean_hourly(readings(spark, data_dir))
     dense = timeline.densify(hourly.select(TERMINAL, EVENT_TIME, POWER, *COUNTS, "power_per_container"))
     return timeline.fill_forward_backward(dense, ff.FILLED_COLUMNS)
 
@@ -135,7 +136,7 @@ FROM g LEFT JOIN h USING (terminal_code, EventTime)
 
 def densify_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup on a complete hour grid reaching the latest valid target."""
-    hourly = ff.clean_hourly(readings(spark, data_dir)).select(
+    hourly = ff.stored_clean_hourly(readings(spark, data_dir)).select(
         TERMINAL, EVENT_TIME, POWER, "container_count"
     )
     until = parse_targets(targets(spark, data_dir)).select(
@@ -157,7 +158,7 @@ FROM d
 
 
 def backtest_grid(raw: DataFrame) -> DataFrame:
-    dense = timeline.densify(rollup.hourly_rollup_backtest(raw))
+    dense = timeline.densify(materialize(rollup.hourly_rollup_backtest(raw)))
     return timeline.fill_forward(dense, ["YardVolume", "TempAmbient", "TempSetPoint"])
 
 
@@ -181,9 +182,9 @@ SELECT terminal_code, EventTime, {_ffill_bfill_sql('container_count')} FROM d
 def occupancy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-filled hourly count of readings per terminal, for occupancy charts."""
     cleaned = clean.clean_readings(readings(spark, data_dir))
-    counts = cleaned.groupBy(TERMINAL, rollup.floor_hour(EVENT_TIME).alias(EVENT_TIME)).agg(
+    counts = materialize(cleaned.groupBy(TERMINAL, rollup.floor_hour(EVENT_TIME).alias(EVENT_TIME)).agg(
         F.count(F.lit(1)).alias("container_count")
-    )
+    ))
     return timeline.fill_forward_backward(timeline.densify(counts), ["container_count"])
 
 
@@ -206,12 +207,12 @@ FROM g
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar and cyclical time features of each terminal's hour grid."""
-    grid = timeline.hour_grid(ff.clean_hourly(readings(spark, data_dir)))
+    grid = timeline.hour_grid(ff.stored_clean_hourly(readings(spark, data_dir)))
     return features.calendar_features(grid)
 
 
 def filled_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ff.filled_grid(ff.clean_hourly(readings(spark, data_dir)))
+    return ff.filled_grid(ff.stored_clean_hourly(readings(spark, data_dir)))
 
 
 _FILLED_SQL = f"""
@@ -266,7 +267,7 @@ FROM d
 
 def lagged_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling load mean and spread over day- and week-long lagged windows."""
-    dense = timeline.densify(ff.clean_hourly(readings(spark, data_dir)).select(TERMINAL, EVENT_TIME, POWER))
+    dense = timeline.densify(ff.stored_clean_hourly(readings(spark, data_dir)).select(TERMINAL, EVENT_TIME, POWER))
     return features.lagged_rolling_stats(dense).select(
         TERMINAL, EVENT_TIME, "power_roll_mean_24", "power_roll_std_24", "power_roll_mean_168"
     )
@@ -283,7 +284,7 @@ FROM d
 
 def seasonal_diff_24(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load minus the load 24 hours earlier on each terminal's grid."""
-    dense = timeline.densify(ff.clean_hourly(readings(spark, data_dir)).select(TERMINAL, EVENT_TIME, POWER))
+    dense = timeline.densify(ff.stored_clean_hourly(readings(spark, data_dir)).select(TERMINAL, EVENT_TIME, POWER))
     return features.seasonal_diff(dense).select(TERMINAL, EVENT_TIME, "power_diff_24")
 
 
@@ -318,7 +319,7 @@ FROM d
 
 def strict_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of hours t-47..t-24 only when all 24 are present."""
-    dense = timeline.densify(rollup.hourly_rollup_backtest(readings(spark, data_dir)))
+    dense = timeline.densify(materialize(rollup.hourly_rollup_backtest(readings(spark, data_dir))))
     return features.strict_rolling_mean(dense).select(TERMINAL, EVENT_TIME, "Power_roll_mean_24_to_48")
 
 

@@ -10,11 +10,16 @@ from frostline.operators import forecasts, rollup
 from frostline.operators.metrics import contest_scores
 from frostline.operators.targets import valid_targets
 from frostline.schema import TERMINAL
+from frostline.session import materialize
 
 
 def baseline_forecast_table(readings: DataFrame, targets: DataFrame, keep_time: bool = False) -> DataFrame:
-    """Seasonal-blend point and P90 forecast (kW) of every valid target row."""
-    load = rollup.hourly_load_kw(readings)
+    """Seasonal-blend point and P90 forecast (kW) of every valid target row.
+
+    The hourly load (terminals x hours) is checkpointed once, so both
+    lookups read it instead of rescanning the readings.
+    """
+    load = materialize(rollup.hourly_load_kw(readings))
     rows = valid_targets(targets).select(TERMINAL, "target_time")
     out = forecasts.seasonal_blend(load, rows)
     cols = [TERMINAL, format_utc("target_time").alias("timestamp_utc"), "pred_power_kw", "pred_p90_kw"]
@@ -50,7 +55,7 @@ def run_baseline_forecast(
 def blend_holdout(readings: DataFrame, days: int = 7) -> DataFrame:
     """Contest score of the seasonal blend on each series' last ``days`` days
     of observed hours."""
-    load = rollup.hourly_load_kw(readings)
+    load = materialize(rollup.hourly_load_kw(readings))
     latest = load.groupBy(TERMINAL).agg(F.max("hour").alias("_latest"))
     evaluation = (
         load.join(latest, TERMINAL)

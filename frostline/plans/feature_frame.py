@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from frostline.operators import clean, features, rollup, timeline
 from frostline.operators.targets import parse_targets
 from frostline.schema import COUNTS, EVENT_TIME, POWER, TEMPERATURES, TERMINAL
+from frostline.session import materialize
 
 DEFAULT_KEYS = (TERMINAL,)
 
@@ -48,6 +49,12 @@ def clean_hourly(readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Dat
     return rollup.hourly_rollup(clean.clean_readings(readings), keys)
 
 
+def stored_clean_hourly(readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """:func:`clean_hourly`, checkpointed: the one pass over the readings
+    that every later step (bounds, quantiles, grid joins) reads."""
+    return materialize(clean_hourly(readings, keys))
+
+
 def winsorized_hourly(hourly: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     return timeline.winsorize(hourly, TEMPERATURES, keys=keys)
 
@@ -97,4 +104,4 @@ def feature_frame(
         until = parsed.where(F.col("target_time").isNotNull()).select(
             *keys, F.col("target_hour").alias("target_time")
         )
-    return feature_frame_from_hourly(clean_hourly(readings, keys), keys, until)
+    return feature_frame_from_hourly(stored_clean_hourly(readings, keys), keys, until)
