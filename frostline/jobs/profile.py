@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from frostline.operators import profile, quantiles, sampling
 from frostline.operators.rollup import hourly_rollup_compact
 from frostline.schema import NUMERIC_COLUMNS, POWER, TERMINAL
+from frostline.session import materialize, sql_conf
 from frostline.sources.tables import readings
 from frostline.sqltext import nan_null
 
@@ -80,8 +81,15 @@ CORRELATION_MATRIX_SQL = _corr_sql()
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of every pair of numeric reading columns."""
-    return profile.correlation_matrix(readings(spark, data_dir), NUMERIC_COLUMNS)
+    """Pearson correlation of every pair of numeric reading columns.
+
+    The single scan computes 220 co-moment aggregates; the field limit of
+    whole-stage code generation is raised while that one-row result is
+    stored, so the scan runs as generated code rather than interpreted.
+    """
+    with sql_conf(spark, "spark.sql.codegen.maxFields", "4096"):
+        stats = materialize(profile.correlation_stats(readings(spark, data_dir), NUMERIC_COLUMNS))
+    return profile.correlations_from_stats(stats, NUMERIC_COLUMNS)
 
 
 POWER_LEVELS = [0.001, 0.25, 0.5, 0.75, 0.8, 0.9, 0.999]

@@ -111,23 +111,31 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w))
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Pearson correlation of every ordered column pair, missing values
-    dropped pairwise; NULL with fewer than two pairs or a constant side."""
-    cols = list(cols or numeric_columns(df))
+def correlation_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row of pairwise co-moments: for every unordered pair (and each
+    column with itself) the number of complete pairs and the centred sums
+    of cross products and squares over those pairs.  One scan, partial
+    aggregation on the map side."""
     clean = df.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) for c in cols])
-    pairs = [(a, a) for a in cols] + list(combinations(cols, 2))
     aggs = []
-    for i, (a, b) in enumerate(pairs):
+    for i, (a, b) in enumerate(_pairs(cols)):
         aggs += [
             F.regr_count(b, a).alias(f"n{i}"),
             F.regr_sxy(b, a).alias(f"xy{i}"),
             F.regr_sxx(b, a).alias(f"xx{i}"),
             F.regr_syy(b, a).alias(f"yy{i}"),
         ]
-    stats = clean.agg(*aggs)
+    return clean.agg(*aggs)
+
+
+def _pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
+    return [(a, a) for a in cols] + list(combinations(cols, 2))
+
+
+def correlations_from_stats(stats: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Long table (col_a, col_b, n_pairs, corr) of every ordered pair."""
     entries = []
-    for i, (a, b) in enumerate(pairs):
+    for i, (a, b) in enumerate(_pairs(cols)):
         n, xy, xx, yy = (F.col(f"{p}{i}") for p in ("n", "xy", "xx", "yy"))
         corr = F.when((n >= 2) & (xx > 0) & (yy > 0), xy / F.sqrt(xx * yy))
         corr = F.when(corr > 1, 1.0).when(corr < -1, -1.0).otherwise(corr)
@@ -136,3 +144,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
                 F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), n.alias("n_pairs"), corr.alias("corr"))
             )
     return stats.select(F.inline(F.array(*entries)))
+
+
+def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Pearson correlation of every ordered column pair, missing values
+    dropped pairwise; NULL with fewer than two pairs or a constant side."""
+    cols = list(cols or numeric_columns(df))
+    return correlations_from_stats(correlation_stats(df, cols), cols)

@@ -55,8 +55,7 @@ def commit(spark: SparkSession, table: str, rows: DataFrame, kind: str = "delta"
     name = f"{seq:012d}-{uuid.uuid4().hex[:8]}"
     path = os.path.join(table, "versions", name)
     rows.write.mode("errorifexists").parquet(path)
-    n = spark.read.parquet(path).count()
-    marker = spark.createDataFrame([(name, seq, kind, high_water, n)], COMMIT_SCHEMA)
+    marker = spark.createDataFrame([(name, seq, kind, high_water, None)], COMMIT_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").parquet(os.path.join(table, "commits", name))
     return name
 
