@@ -37,14 +37,27 @@ def run_once(spark: SparkSession, table: str, readings: DataFrame, upto=None) ->
     delivered = readings if upto is None else readings.where(F.col(INGESTED) <= F.lit(upto))
     new = delivered if since is None else delivered.where(F.col(INGESTED) > F.lit(since))
     new = new.where(F.col(EVENT_TIME).isNotNull())
-    stats = new.agg(F.max(INGESTED).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    stats = new.agg(
+        F.max(INGESTED).alias("hi"),
+        F.count(F.lit(1)).alias("n"),
+        F.min(EVENT_TIME).alias("t_lo"),
+        F.max(EVENT_TIME).alias("t_hi"),
+    ).first()
     if stats["n"] == 0:
         return None
+    # Terminal-hours that received rows: at most terminals x hours of the
+    # batch's time span, so the set is broadcast to the semi-join.
     touched = new.select(TERMINAL, floor_hour(EVENT_TIME).alias("_hour")).dropDuplicates()
     # Every reading delivered so far in the touched hours (a repeat of an
-    # earlier delivery is collapsed by the cleaning dedup).
-    upto_now = delivered.where(F.col(INGESTED) <= F.lit(stats["hi"]))
-    affected = upto_now.withColumn("_hour", floor_hour(EVENT_TIME)).join(touched, [TERMINAL, "_hour"], "left_semi")
+    # earlier delivery is collapsed by the cleaning dedup).  The time-range
+    # filter reaches the scan, so stored row groups or date partitions
+    # outside the touched span are skipped.
+    lo = stats["t_lo"].replace(minute=0, second=0, microsecond=0)
+    span = (F.col(EVENT_TIME) >= F.lit(lo)) & (F.col(EVENT_TIME) <= F.lit(stats["t_hi"]))
+    upto_now = delivered.where((F.col(INGESTED) <= F.lit(stats["hi"])) & span)
+    affected = upto_now.withColumn("_hour", floor_hour(EVENT_TIME)).join(
+        F.broadcast(touched), [TERMINAL, "_hour"], "left_semi"
+    )
     rolled = hourly_rollup(clean_readings(affected.drop("_hour"))).select(*ROLLUP_COLUMNS)
     return versioned.commit(spark, table, rolled, high_water=stats["hi"])
 
