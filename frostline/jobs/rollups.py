@@ -170,3 +170,30 @@ def write_table(df: DataFrame, path: str) -> str:
     """Write ``df`` as Parquet at a new ``path`` and return the path."""
     df.write.mode("errorifexists").parquet(path)
     return os.path.abspath(path) if "://" not in path else path
+
+
+# Load per terminal, container size, rack tier and hour.
+HOURLY_LOAD_BY_SIZE_AND_TIER_SQL = f"""
+SELECT terminal_code, {nan_null('ContainerSize')} AS container_size, {nan_null('stack_tier')} AS stack_tier,
+       {floor_hour('EventTime')} AS hour, sum(AvPowerCons) / 1000.0 AS load_kw, count(*)::BIGINT AS readings
+FROM reefer_readings WHERE {VALID_POWER_WHERE} GROUP BY ALL
+"""
+
+
+def hourly_load_by_size_and_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load per terminal, container size, rack tier and hour, for planning
+    plug capacity by rack."""
+    return rollup.hourly_load_by_size_and_tier(readings(spark, data_dir))
+
+
+# The ten highest-load hours of each terminal.
+PEAK_HOURS_SQL = f"""
+WITH l AS ({HOURLY_LOAD_KW_SQL})
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY terminal_code ORDER BY load_kw DESC, hour ASC)::INT AS rank FROM l)
+WHERE rank <= 10
+"""
+
+
+def peak_hours(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each terminal's ``n`` highest-load hours (kW), ranked."""
+    return rollup.peak_hours(rollup.hourly_load_kw(readings(spark, data_dir)), n)

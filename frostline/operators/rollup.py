@@ -196,3 +196,28 @@ def time_range(raw: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("readings"),
         )
     )
+
+
+def hourly_load_by_size_and_tier(raw: DataFrame) -> DataFrame:
+    """Load in kW and readings per terminal, container size, rack tier and
+    hour; a missing size or tier forms its own group."""
+    return (
+        _valid_power(raw)
+        .groupBy(
+            TERMINAL,
+            F.when(~F.isnan("ContainerSize"), F.col("ContainerSize")).alias("container_size"),
+            F.when(~F.isnan("stack_tier"), F.col("stack_tier")).alias("stack_tier"),
+            floor_hour(EVENT_TIME).alias("hour"),
+        )
+        .agg((F.sum(POWER) / 1000.0).alias("load_kw"), F.count(F.lit(1)).alias("readings"))
+    )
+
+
+def peak_hours(load: DataFrame, n: int = 10, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Each series' ``n`` highest-load hours, rank 1 = highest (earlier hour
+    first on ties).  The top-n is the report; the window runs per series
+    over its hourly rows."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys).orderBy(F.col("load_kw").desc(), F.col("hour").asc())
+    return load.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
