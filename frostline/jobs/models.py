@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.functions import format_utc
 from frostline.jobs.timeline import backtest_grid
 from frostline.ml import boosting, clustering, gbt, linear
 from frostline.operators import forecasts, rollup
+from frostline.operators.features import lag_features
 from frostline.operators.requests import REQUEST_FIELDS, validate_requests
 from frostline.operators.targets import valid_targets
 from frostline.plans import boosted, training
@@ -80,11 +82,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     total = stats.select(F.sum("gain")).scalar()
     share = F.when(total > 0, F.col("gain") / total).otherwise(F.lit(0.0))
     ranked = stats.withColumn("gain_share", share)
-    w = ranked.orderBy(F.col("gain_share").desc(), F.col("feature").asc())
-    from pyspark.sql import Window
-
+    # One row per model input (a fixed, small list), so a single ordered
+    # window is bounded.
     order = Window.orderBy(F.col("gain_share").desc(), F.col("feature").asc())
-    return w.withColumn("rank", F.row_number().over(order).cast("int")).select("feature", "gain_share", "splits", "rank")
+    return ranked.withColumn("rank", F.row_number().over(order).cast("int")).select("feature", "gain_share", "splits", "rank")
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +127,6 @@ def sparse_training_rows(raw: DataFrame, val_days: int = 7) -> DataFrame:
     """Compact rollup with row lags, complete rows only, split by the last
     ``val_days`` days of each terminal."""
     compact = rollup.hourly_rollup_compact(raw)
-    from frostline.operators.features import lag_features
-
     lagged = lag_features(compact, ["total_power"], (24, 168), [TERMINAL], "timestamp").withColumnsRenamed(
         {"total_power_lag_24": "power_lag_24", "total_power_lag_168": "power_lag_168"}
     )
@@ -264,8 +263,6 @@ def validate_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, requests: DataFrame, model_path: str) -> DataFrame:
     """Load the saved model, check its inputs and score valid requests."""
-    from pyspark.ml import PipelineModel
-
     model = PipelineModel.load(model_path)
     if gbt.input_list(model) != REQUEST_INPUTS:
         raise ValueError(f"model inputs {gbt.input_list(model)} differ from the request fields {REQUEST_INPUTS}")

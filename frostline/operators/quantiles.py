@@ -2,10 +2,10 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one task,
 which is fine for hourly tables but not for a raw column where one key may
-hold a third of all readings.  :func:`exact_quantiles` instead sorts the
-values across the cluster (range partitioning on key and value, so a hot
-key is split over many partitions), counts rows per partition, and fetches
-only the few rows whose rank a quantile needs.
+hold a third of all readings.  :func:`exact_quantiles` narrows each
+quantile to a small value band with mergeable sketches, then ranks only
+the values inside the band, range-partitioned on (key, value) so a hot key
+is split over many partitions.
 """
 
 from __future__ import annotations
@@ -15,66 +15,142 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostline.session import materialize
+
 
 def _valid(c: str):
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
 
 
+def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str, ranks: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Values at given 0-based ranks (``_r``) of each key's ascending order.
+
+    The values are range-partitioned on (key, value), so a hot key spreads
+    over many partitions, sorted within partitions and stored once (a
+    checkpoint, so every use sees the same partition layout).  Per
+    (partition, key) counts give each partition's rank offset, and only the
+    rows at the requested ranks are fetched.  ``ranks`` is small (a few
+    rows per key) and broadcast.  Output: ``*keys, _r, _v``.
+    """
+    keys = list(keys)
+    spark = df.sparkSession
+    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranked = materialize(
+        df.select(*keys, F.col(value).alias("_v"))
+        .repartitionByRange(p, *keys, "_v")
+        .sortWithinPartitions(*keys, "_v")
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    stats = ranked.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_mid0"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    where = (
+        ranks.select(*keys, "_r").dropDuplicates()
+        .join(stats, keys)
+        .where((F.col("_r") >= F.col("_offset")) & (F.col("_r") < F.col("_offset") + F.col("_cnt")))
+        .select(*keys, "_r", "_pid", (F.col("_mid0") + F.col("_r") - F.col("_offset")).alias("_mid"))
+    )
+    return ranked.join(F.broadcast(where), [*keys, "_pid", "_mid"]).select(*keys, "_r", "_v")
+
+
+def _interpolate(positions: DataFrame, picked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    lo = picked.withColumnsRenamed({"_r": "_lo", "_v": "_vlo"})
+    hi = picked.withColumnsRenamed({"_r": "_hi", "_v": "_vhi"})
+    out = positions.join(lo, [*keys, "_lo"], "left").join(hi, [*keys, "_hi"], "left")
+    interp = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_lo"))
+    return out.withColumn("value", F.when(F.col("_hi") == F.col("_lo"), F.col("_vlo")).otherwise(interp))
+
+
+def _positions(counts: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> DataFrame:
+    level_col = F.explode(F.array(*[F.lit(float(q)) for q in levels])).alias("q")
+    return (
+        counts.select(*keys, "_n", level_col)
+        .withColumn("_pos", F.col("q") * (F.col("_n") - 1))
+        .withColumns({"_lo": F.floor("_pos"), "_hi": F.ceil("_pos")})
+    )
+
+
+def exact_quantiles_by_sorting(
+    df: DataFrame, keys: Sequence[str], value: str, levels: Sequence[float], partitions: int | None = None
+) -> DataFrame:
+    """Exact quantiles from a full distributed sort (the fallback path)."""
+    keys = list(keys)
+    vals = df.where(_valid(value)).select(*keys, F.col(value).cast("double").alias("_v"))
+    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    positions = materialize(_positions(counts, keys, levels))
+    ranks = positions.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_r"))
+    picked = values_at_ranks(vals, keys, "_v", ranks, partitions)
+    return _interpolate(positions, picked, keys).select(*keys, "q", "value")
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
     levels: Sequence[float],
+    accuracy: int = 10000,
     partitions: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles per key: one row per key and level.
 
     The q-quantile of sorted values v[0..n-1] is v at position q(n-1),
-    interpolated between neighbours.  NULL and NaN values are skipped.
-    Output columns: ``*keys, q, value``.
+    interpolated between neighbours; NULL and NaN are skipped.  Output
+    columns: ``*keys, q, value``.
+
+    Two scans instead of a full sort: (1) mergeable Greenwald-Khanna
+    sketches give, per key and level, a value band [lo, hi] whose ranks
+    bracket q(n-1) (rank error about n/accuracy); (2) a scan counts the
+    values below each band and keeps only the values inside it, a small
+    fraction of the data, which are ranked exactly with
+    :func:`values_at_ranks`.  Bands that do not bracket their ranks (rare)
+    fall back to the full sort.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    levels = [float(q) for q in levels]
     vals = df.where(_valid(value)).select(*keys, F.col(value).cast("double").alias("_v"))
-    ranked = (
-        vals.repartitionByRange(p, *keys, "_v")
-        .sortWithinPartitions(*keys, "_v")
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+    margin = 3.0 / accuracy
+    probes = sorted({min(1.0, max(0.0, q + d)) for q in levels for d in (-margin, margin)})
+    sketch = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_a")
     )
-    # One row per (partition, key): how many of the key's values it holds and
-    # the id of its first one.  At most partitions x keys rows.
-    stats = ranked.groupBy("_pid", *keys).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_mid0")
+    index = {q: i for i, q in enumerate(probes)}
+    bands = []
+    for q in levels:
+        lo_i, hi_i = index[min(1.0, max(0.0, q - margin))], index[min(1.0, max(0.0, q + margin))]
+        bands.append(F.struct(F.lit(q).alias("q"), F.col("_a")[lo_i].alias("_blo"), F.col("_a")[hi_i].alias("_bhi")))
+    # One row per key and level: bounded by keys x levels, so broadcast.
+    band = materialize(
+        _positions(sketch.select(*keys, "_n", "_a"), keys, levels)
+        .join(sketch.select(*keys, F.inline(F.array(*bands))), [*keys, "q"])
     )
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    stats = stats.withColumns(
-        {
-            "_offset": F.coalesce(F.sum("_cnt").over(before), F.lit(0)),
-            "_n": F.sum("_cnt").over(whole),
-        }
+    against = vals.join(F.broadcast(band.select(*keys, "q", "_blo", "_bhi")), keys)
+    inside = (F.col("_v") >= F.col("_blo")) & (F.col("_v") <= F.col("_bhi"))
+    counts = against.groupBy(*keys, "q").agg(
+        F.count_if(F.col("_v") < F.col("_blo")).alias("_below"), F.count_if(inside).alias("_inside")
     )
-    level_col = F.explode(F.array(*[F.lit(float(q)) for q in levels])).alias("q")
-    positions = (
-        stats.select(*keys, "_n").dropDuplicates()
-        .select(*keys, "_n", level_col)
-        .withColumn("_pos", F.col("q") * (F.col("_n") - 1))
-        .withColumns({"_lo": F.floor("_pos"), "_hi": F.ceil("_pos")})
+    checked = materialize(
+        band.join(counts, [*keys, "q"]).withColumn(
+            "_ok", (F.col("_below") <= F.col("_lo")) & (F.col("_hi") < F.col("_below") + F.col("_inside"))
+        )
     )
-    needed = positions.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_r")).dropDuplicates()
-    where = (
-        needed.join(stats, keys)
-        .where((F.col("_r") >= F.col("_offset")) & (F.col("_r") < F.col("_offset") + F.col("_cnt")))
-        .select(*keys, "_r", "_pid", (F.col("_mid0") + F.col("_r") - F.col("_offset")).alias("_mid"))
+    if checked.where(~F.col("_ok")).limit(1).count() > 0:
+        return exact_quantiles_by_sorting(df, keys, value, levels, partitions)
+    in_band = against.where(inside).select(*keys, "q", "_v")
+    local = checked.select(
+        *keys, "q", F.explode(F.array(F.col("_lo") - F.col("_below"), F.col("_hi") - F.col("_below"))).alias("_r")
+    )
+    picked = values_at_ranks(in_band, [*keys, "q"], "_v", local, partitions)
+    positions = checked.select(
+        *keys, "q", "_pos",
+        (F.col("_lo") - F.col("_below")).alias("_lo"),
+        (F.col("_hi") - F.col("_below")).alias("_hi"),
+        (F.col("_pos") - F.col("_below")).alias("_lpos"),
     )
-    # ``where`` has at most 2 x levels rows per key: a bounded broadcast.
-    picked = ranked.join(F.broadcast(where), [*keys, "_pid", "_mid"]).select(*keys, "_r", "_v")
     lo = picked.withColumnsRenamed({"_r": "_lo", "_v": "_vlo"})
     hi = picked.withColumnsRenamed({"_r": "_hi", "_v": "_vhi"})
-    out = positions.join(lo, [*keys, "_lo"], "left").join(hi, [*keys, "_hi"], "left")
-    interp = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_lo"))
+    out = positions.join(lo, [*keys, "q", "_lo"], "left").join(hi, [*keys, "q", "_hi"], "left")
+    interp = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_lpos") - F.col("_lo"))
     return out.select(*keys, "q", F.when(F.col("_hi") == F.col("_lo"), F.col("_vlo")).otherwise(interp).alias("value"))
 
 

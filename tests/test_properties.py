@@ -252,3 +252,20 @@ def test_checkpoint_dir_is_the_sessions(spark):
 
     root = checkpoint_root(spark)
     assert root and os.path.basename(work_dir(spark, "x")).startswith("x-")
+
+
+@pytest.mark.parametrize("accuracy", [5, 50])
+def test_exact_quantiles_with_coarse_sketches(spark, skewed, accuracy):
+    levels = [0.1, 0.5, 0.9]
+    data = {}
+    for r in skewed.collect():
+        if r.v is not None and not math.isnan(r.v):
+            data.setdefault(r.k, []).append(r.v)
+    for out in (
+        quantiles.exact_quantiles(skewed, ["k"], "v", levels, accuracy=accuracy),
+        quantiles.exact_quantiles_by_sorting(skewed, ["k"], "v", levels),
+    ):
+        got = {(r.k, r.q): r.value for r in out.collect()}
+        for k, vals in data.items():
+            for q in levels:
+                assert got[(k, q)] == pytest.approx(_np_quantile(vals, q)), (k, q, accuracy)
