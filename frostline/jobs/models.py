@@ -171,7 +171,7 @@ def forecast_from_last_state(spark: SparkSession, data_dir: str, out_path: str |
     scored = gbt.score(model, gbt.fill_missing(rows, SPARSE_FEATURES), "Power_Predicted")
     out = materialize(scored.select(TERMINAL, format_utc("target_time").alias("timestamp_utc"), "Power_Predicted"))
     (
-        out.select("timestamp_utc", "Power_Predicted").repartition(1).sortWithinPartitions("timestamp_utc")
+        out.select("timestamp_utc", "Power_Predicted").orderBy("timestamp_utc")
         .write.option("header", True).csv(out_path or work_dir(spark, "last_state_forecast"))
     )
     return out

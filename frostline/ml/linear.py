@@ -64,11 +64,15 @@ def fit_ols(rows: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str) ->
 
 
 def predict(rows: DataFrame, fit: DataFrame, keys: Sequence[str], xs: Sequence[str], out: str = "pred") -> DataFrame:
-    """Join the per-key fit (one row per key, broadcast) and add predictions."""
+    """Join the per-key fit (one row per key) and add predictions.
+
+    AQE broadcasts the fit when its measured size is small and falls back to
+    a sort-merge join when the keys are many.
+    """
     expr = F.col("intercept")
     for x in xs:
         expr = expr + F.col(f"coef_{x}") * F.col(x)
-    return rows.join(F.broadcast(fit), list(keys)).withColumn(out, expr)
+    return rows.join(fit, list(keys)).withColumn(out, expr)
 
 
 def fit_quality(rows: DataFrame, fit: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str) -> DataFrame:

@@ -51,7 +51,8 @@ def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str, ranks: DataF
         .where((F.col("_r") >= F.col("_offset")) & (F.col("_r") < F.col("_offset") + F.col("_cnt")))
         .select(*keys, "_r", "_pid", (F.col("_mid0") + F.col("_r") - F.col("_offset")).alias("_mid"))
     )
-    return ranked.join(F.broadcast(where), [*keys, "_pid", "_mid"]).select(*keys, "_r", "_v")
+    # keys x levels rows; AQE broadcasts it only when its measured size is small.
+    return ranked.join(where, [*keys, "_pid", "_mid"]).select(*keys, "_r", "_v")
 
 
 def _interpolate(positions: DataFrame, picked: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -119,12 +120,13 @@ def exact_quantiles(
     for q in levels:
         lo_i, hi_i = index[min(1.0, max(0.0, q - margin))], index[min(1.0, max(0.0, q + margin))]
         bands.append(F.struct(F.lit(q).alias("q"), F.col("_a")[lo_i].alias("_blo"), F.col("_a")[hi_i].alias("_bhi")))
-    # One row per key and level: bounded by keys x levels, so broadcast.
+    # One row per key and level.  AQE broadcasts it when the checkpointed size
+    # is under the broadcast threshold and sort-merge joins it otherwise.
     band = materialize(
         _positions(sketch.select(*keys, "_n", "_a"), keys, levels)
         .join(sketch.select(*keys, F.inline(F.array(*bands))), [*keys, "q"])
     )
-    against = vals.join(F.broadcast(band.select(*keys, "q", "_blo", "_bhi")), keys)
+    against = vals.join(band.select(*keys, "q", "_blo", "_bhi"), keys)
     inside = (F.col("_v") >= F.col("_blo")) & (F.col("_v") <= F.col("_bhi"))
     counts = against.groupBy(*keys, "q").agg(
         F.count_if(F.col("_v") < F.col("_blo")).alias("_below"), F.count_if(inside).alias("_inside")

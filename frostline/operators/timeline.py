@@ -147,7 +147,8 @@ def interpolate_time(
 
 def clip_to_bounds(df: DataFrame, bounds: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Clip each column to per-key ``{col}_lo`` / ``{col}_hi`` bounds; NULL stays NULL."""
-    joined = df.join(F.broadcast(bounds), list(keys), "left")
+    # One row per key; AQE broadcasts it only when its measured size is small.
+    joined = df.join(bounds, list(keys), "left")
     clipped = {}
     for c in cols:
         lo, hi, v = F.col(f"{c}_lo"), F.col(f"{c}_hi"), F.col(c)

@@ -29,14 +29,13 @@ def baseline_forecast_table(readings: DataFrame, targets: DataFrame, keep_time:
 
 
 def write_forecast(forecast: DataFrame, path: str, time_col: str = "timestamp_utc") -> None:
-    """Write one CSV file with a header, rows ordered by time (then terminal).
+    """Write CSV part files with headers, rows ordered by time (then terminal).
 
-    A forecast has one row per requested hour, so a single output file is
-    bounded by the target list, not by the readings.
+    The global sort range-partitions the rows, so part files read in name
+    order are in time order and no single task holds the whole forecast.
     """
     (
-        forecast.repartition(1)
-        .sortWithinPartitions(time_col, TERMINAL)
+        forecast.orderBy(time_col, TERMINAL)
         .write.mode("errorifexists")
         .option("header", True)
         .csv(path)

@@ -78,7 +78,7 @@ def forecast_targets(
         .groupBy(TERMINAL)
         .agg((F.min("target_time") - F.make_dt_interval(hours=F.lit(24))).alias("_cut"))
     )
-    history = readings.join(F.broadcast(cut), TERMINAL).where(F.col(EVENT_TIME) < F.col("_cut")).drop("_cut")
+    history = readings.join(cut, TERMINAL).where(F.col(EVENT_TIME) < F.col("_cut")).drop("_cut")
     frame = materialize(feature_frame(history, targets))
     train = trainable_rows(frame).withColumn("y_kw", F.col(POWER) / 1000.0)
     point, p90 = fit_point_and_p90(train, MAIN_FEATURES, rounds=rounds)
@@ -108,7 +108,12 @@ def run_peak_forecast(
     spark: SparkSession, readings_path: str, targets_path: str, out_dir: str, rounds: int = BOOST_ROUNDS
 ) -> DataFrame:
     """Entry point: fit both models, save them under ``out_dir/models`` and
-    write ``out_dir/forecast`` (CSV, in target-list order)."""
+    write ``out_dir/forecast`` (CSV, in target-list order).
+
+    The output is range-partitioned by row order, so its part files read in
+    sequence give the target list's order without funnelling it through one
+    task.
+    """
     fc = materialize(
         forecast_targets(
             spark, spark.read.parquet(readings_path), spark.read.parquet(targets_path),
@@ -116,7 +121,7 @@ def run_peak_forecast(
         )
     )
     (
-        fc.repartition(1).sortWithinPartitions("_row").drop("_row")
+        fc.orderBy("_row").drop("_row")
         .write.option("header", True).csv(os.path.join(out_dir, "forecast"))
     )
     return fc.drop("_row")

@@ -56,7 +56,7 @@ def run_once(spark: SparkSession, table: str, readings: DataFrame, upto=None) ->
     span = (F.col(EVENT_TIME) >= F.lit(lo)) & (F.col(EVENT_TIME) <= F.lit(stats["t_hi"]))
     upto_now = delivered.where((F.col(INGESTED) <= F.lit(stats["hi"])) & span)
     affected = upto_now.withColumn("_hour", floor_hour(EVENT_TIME)).join(
-        F.broadcast(touched), [TERMINAL, "_hour"], "left_semi"
+        touched, [TERMINAL, "_hour"], "left_semi"
     )
     rolled = hourly_rollup(clean_readings(affected.drop("_hour"))).select(*ROLLUP_COLUMNS)
     return versioned.commit(spark, table, rolled, high_water=stats["hi"])
