@@ -180,3 +180,44 @@ def approx_quantiles(
     )
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in levels]).alias("q"), F.col("_qs").alias("value"))
     return agg.select(*keys, F.inline(pairs)).select(*keys, F.col("q"), F.col("value"))
+
+
+# Groups up to this many rows are small enough for Spark's ``percentile``,
+# which merges each group's distinct values in one task.
+SINGLE_TASK_ROWS = 2_000_000
+
+
+def grouped_quantile(
+    df: DataFrame,
+    keys: Sequence[str],
+    value,
+    q: float,
+    weight: str | None = None,
+    rows: int | None = None,
+    single_task_rows: int | None = None,
+) -> DataFrame:
+    """Exact, linearly interpolated ``q``-quantile of ``value`` per key.
+
+    ``weight`` holds small non-negative whole numbers and counts a value
+    that many times.  ``rows`` is the input's row count when the caller
+    already knows it.  Up to ``single_task_rows`` rows (default
+    :data:`SINGLE_TASK_ROWS`), Spark's
+    ``percentile`` aggregate is used; beyond that bound the values go
+    through :func:`exact_quantiles`, whose range partitioning splits a hot
+    key over many tasks.  Both paths give the same result.  Output:
+    ``*keys, value`` (``keys`` may be empty for one pooled quantile).
+    """
+    keys = list(keys)
+    val = F.col(value) if isinstance(value, str) else value
+    if rows is None:
+        rows = df.count()
+    if rows <= (SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows):
+        agg = F.percentile(val, F.lit(q)) if weight is None else F.percentile(val, F.lit(q), F.col(weight).cast("long"))
+        return df.groupBy(*keys).agg(agg.alias("value"))
+    group = keys or ["_all"]
+    vals = df.select(*keys, F.lit(0).alias("_all"), val.cast("double").alias("_q"), *([weight] if weight else []))
+    vals = vals.where(F.col("_q").isNotNull())
+    if weight:
+        vals = vals.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col(weight).cast("int"))))
+    out = exact_quantiles(vals, group, "_q", [q])
+    return out.select(*keys, "value")

@@ -165,8 +165,9 @@ def winsorize(
 ) -> DataFrame:
     """Clip hourly columns to their own per-key ``lo`` and ``hi`` quantiles.
 
-    Quantiles interpolate linearly between order statistics.  The bounds
-    table holds one row per key, so it is broadcast to the clip.
+    Quantiles interpolate linearly between order statistics.  Each key's
+    group is its hourly rows, bounded by the hours in the time span, so
+    Spark's ``percentile`` can hold one group in a task.
     """
     aggs = []
     for c in cols:

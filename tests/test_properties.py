@@ -269,3 +269,30 @@ def test_exact_quantiles_with_coarse_sketches(spark, skewed, accuracy):
         for k, vals in data.items():
             for q in levels:
                 assert got[(k, q)] == pytest.approx(_np_quantile(vals, q)), (k, q, accuracy)
+
+
+def test_grouped_quantile_paths_agree_with_brute_force(spark, skewed):
+    # Weights 0-3 count each value that many times; "hot" holds two thirds of the rows.
+    rows = skewed.where("v IS NOT NULL AND NOT isnan(v)").withColumn("w", (F.abs(F.hash("v")) % 4).cast("int"))
+    data = {}
+    for r in rows.collect():
+        data.setdefault(r.k, []).extend([r.v] * r.w)
+    for q in (0.0, 0.5, 0.9, 1.0):
+        for bound in (None, 0):
+            got = {r.k: r.value for r in quantiles.grouped_quantile(rows, ["k"], "v", q, "w", single_task_rows=bound).collect()}
+            for k, vals in data.items():
+                if vals:
+                    assert got[k] == pytest.approx(_np_quantile(vals, q)), (k, q, bound)
+        pooled = [quantiles.grouped_quantile(rows, [], F.col("v") * 2, q, single_task_rows=b).first()["value"] for b in (None, 0)]
+        expect = _np_quantile([r.v * 2 for r in rows.collect()], q)
+        assert pooled == pytest.approx([expect, expect])
+
+
+def test_boosting_distributed_quantiles_give_same_model(spark, planted, monkeypatch):
+    args = (["x1", "x2"], "y", 0.5, "w")
+    small = boosting.fit_boosted_quantile(planted, *args, rounds=3, max_depth=3, rate=0.5)
+    monkeypatch.setattr(quantiles, "SINGLE_TASK_ROWS", 0)
+    large = boosting.fit_boosted_quantile(planted, *args, rounds=3, max_depth=3, rate=0.5)
+    assert large.init == pytest.approx(small.init)
+    for a, b in zip(small.leaf_values, large.leaf_values):
+        assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
