@@ -296,3 +296,30 @@ def test_boosting_distributed_quantiles_give_same_model(spark, planted, monkeypa
     assert large.init == pytest.approx(small.init)
     for a, b in zip(small.leaf_values, large.leaf_values):
         assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
+
+
+def test_value_counts_distributed_ranking_matches_window(spark):
+    rng = random.Random(3)
+    # One value holds a third of the rows; the rest spread over many values.
+    rows = [("x" if i % 3 == 0 else f"v{rng.randint(0, 400)}", rng.choice([None, 1.5, 2.5, float("nan")])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a string, b double").repartition(5)
+    window = sorted(map(tuple, profile.value_counts(df, ["a", "b"]).collect()))
+    spread = sorted(map(tuple, profile.value_counts(df, ["a", "b"], single_task_rows=0).collect()))
+    assert spread == window
+    ranks = {}
+    for col, value, count, rank in window:
+        ranks.setdefault(col, []).append(rank)
+    assert all(sorted(r) == list(range(1, len(r) + 1)) for r in ranks.values())
+
+
+def test_row_number_by_with_null_keys(spark):
+    from frostline.operators.ranking import row_number_by
+
+    rows = [(None if i % 5 == 0 else i % 2, float(i)) for i in range(200)]
+    df = spark.createDataFrame(rows, "k int, v double")
+    got = sorted(map(tuple, row_number_by(df, ["k"], [F.col("v").desc()], partitions=6).collect()), key=str)
+    expect = {}
+    for k, v in rows:
+        expect.setdefault(k, []).append(v)
+    want = sorted(((k, v, i + 1) for k, vs in expect.items() for i, v in enumerate(sorted(vs, reverse=True))), key=str)
+    assert got == want
