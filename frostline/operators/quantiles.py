@@ -22,37 +22,46 @@ def _valid(c: str):
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
 
 
-def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str, ranks: DataFrame, partitions: int | None = None) -> DataFrame:
+def values_at_ranks(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: DataFrame,
+    partitions: int | None = None,
+    count: str | None = None,
+) -> DataFrame:
     """Values at given 0-based ranks (``_r``) of each key's ascending order.
 
-    The values are range-partitioned on (key, value), so a hot key spreads
-    over many partitions, sorted within partitions and stored once (a
-    checkpoint, so every use sees the same partition layout).  Per
-    (partition, key) counts give each partition's rank offset, and only the
-    rows at the requested ranks are fetched.  ``ranks`` is small (a few
-    rows per key) and broadcast.  Output: ``*keys, _r, _v``.
+    Equal values are first counted together (combined map-side, so a value
+    repeated in a third of the rows costs one partial count per split).  The
+    distinct (key, value, count) rows are range-partitioned on (key, value),
+    so a key with many distinct values spreads over many partitions, and
+    stored once so every use sees the same layout.  Per (partition, key)
+    totals give each partition's rank offset; a running count inside the
+    partition gives the ranks each value covers.  ``ranks`` holds a few rows
+    per key.  ``count``, when given, names a column of row counts in an
+    input that is already one row per key and value.  Output: ``*keys, _r, _v``.
     """
     keys = list(keys)
     spark = df.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = materialize(
-        df.select(*keys, F.col(value).alias("_v"))
-        .repartitionByRange(p, *keys, "_v")
-        .sortWithinPartitions(*keys, "_v")
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    stats = ranked.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_mid0"))
+    if count:
+        counted = df.select(*keys, value, F.col(count).alias("_c"))
+    else:
+        counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    placed = materialize(counted.repartitionByRange(p, *keys, value).withColumn("_pid", F.spark_partition_id()))
+    totals = placed.groupBy("_pid", *keys).agg(F.sum("_c").alias("_pc"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    where = (
-        ranks.select(*keys, "_r").dropDuplicates()
-        .join(stats, keys)
-        .where((F.col("_r") >= F.col("_offset")) & (F.col("_r") < F.col("_offset") + F.col("_cnt")))
-        .select(*keys, "_r", "_pid", (F.col("_mid0") + F.col("_r") - F.col("_offset")).alias("_mid"))
+    totals = totals.withColumn("_offset", F.coalesce(F.sum("_pc").over(before), F.lit(0)))
+    upto = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = placed.join(totals.select("_pid", *keys, "_offset"), ["_pid", *keys]).withColumn(
+        "_end", F.col("_offset") + F.sum("_c").over(upto)
+    )
+    # A value with count c ending at rank e covers ranks e - c .. e - 1.
+    hit = (F.col("_r") >= F.col("_end") - F.col("_c")) & (F.col("_r") < F.col("_end"))
+    return located.join(ranks.select(*keys, "_r").dropDuplicates(), keys).where(hit).select(
+        *keys, "_r", F.col(value).alias("_v")
     )
-    # keys x levels rows; AQE broadcasts it only when its measured size is small.
-    return ranked.join(where, [*keys, "_pid", "_mid"]).select(*keys, "_r", "_v")
 
 
 def _interpolate(positions: DataFrame, picked: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -126,10 +135,15 @@ def exact_quantiles(
         _positions(sketch.select(*keys, "_n", "_a"), keys, levels)
         .join(sketch.select(*keys, F.inline(F.array(*bands))), [*keys, "q"])
     )
-    against = vals.join(band.select(*keys, "q", "_blo", "_bhi"), keys)
-    inside = (F.col("_v") >= F.col("_blo")) & (F.col("_v") <= F.col("_bhi"))
-    counts = against.groupBy(*keys, "q").agg(
-        F.count_if(F.col("_v") < F.col("_blo")).alias("_below"), F.count_if(inside).alias("_inside")
+    # One scan: values below a band fall into one NULL bucket per key and
+    # level, values inside it are counted per distinct value, values above
+    # are dropped.  Both combine map-side, so the stored table is small.
+    against = vals.join(band.select(*keys, "q", "_blo", "_bhi"), keys).where(F.col("_v") <= F.col("_bhi"))
+    tagged = against.select(*keys, "q", F.when(F.col("_v") >= F.col("_blo"), F.col("_v")).alias("_bv"))
+    bucketed = materialize(tagged.groupBy(*keys, "q", "_bv").agg(F.count(F.lit(1)).alias("_c")))
+    counts = bucketed.groupBy(*keys, "q").agg(
+        F.sum(F.when(F.col("_bv").isNull(), F.col("_c")).otherwise(0)).alias("_below"),
+        F.sum(F.when(F.col("_bv").isNotNull(), F.col("_c")).otherwise(0)).alias("_inside"),
     )
     checked = materialize(
         band.join(counts, [*keys, "q"]).withColumn(
@@ -138,11 +152,11 @@ def exact_quantiles(
     )
     if checked.where(~F.col("_ok")).limit(1).count() > 0:
         return exact_quantiles_by_sorting(df, keys, value, levels, partitions)
-    in_band = against.where(inside).select(*keys, "q", "_v")
+    in_band = bucketed.where(F.col("_bv").isNotNull()).select(*keys, "q", F.col("_bv").alias("_v"), "_c")
     local = checked.select(
         *keys, "q", F.explode(F.array(F.col("_lo") - F.col("_below"), F.col("_hi") - F.col("_below"))).alias("_r")
     )
-    picked = values_at_ranks(in_band, [*keys, "q"], "_v", local, partitions)
+    picked = values_at_ranks(in_band, [*keys, "q"], "_v", local, partitions, count="_c")
     positions = checked.select(
         *keys, "q", "_pos",
         (F.col("_lo") - F.col("_below")).alias("_lo"),

@@ -323,3 +323,19 @@ def test_row_number_by_with_null_keys(spark):
         expect.setdefault(k, []).append(v)
     want = sorted(((k, v, i + 1) for k, vs in expect.items() for i, v in enumerate(sorted(vs, reverse=True))), key=str)
     assert got == want
+
+
+def test_exact_quantiles_with_heavy_ties(spark):
+    rng = random.Random(11)
+    rows = [("tied", 40.0 if i % 2 else rng.choice([20.0, 45.0, 12.5])) for i in range(2000)]
+    rows += [("flat", 7.0)] * 900 + [("mixed", float(rng.randint(0, 5))) for _ in range(700)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(6)
+    levels = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    data = {}
+    for k, v in rows:
+        data.setdefault(k, []).append(v)
+    for fn in (quantiles.exact_quantiles, quantiles.exact_quantiles_by_sorting):
+        got = {(r.k, r.q): r.value for r in fn(df, ["k"], "v", levels).collect()}
+        for k, vals in data.items():
+            for q in levels:
+                assert got[(k, q)] == pytest.approx(_np_quantile(vals, q)), (fn.__name__, k, q)
