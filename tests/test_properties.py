@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from frostline.ml import boosting, clustering, linear
+from frostline.ml import boosting, clustering, gbt, linear
 from frostline.operators import profile, quantiles, requests, rollup, sampling
 
 
@@ -339,3 +339,29 @@ def test_exact_quantiles_with_heavy_ties(spark):
         for k, vals in data.items():
             for q in levels:
                 assert got[(k, q)] == pytest.approx(_np_quantile(vals, q)), (fn.__name__, k, q)
+
+
+def test_patience_stop_rule():
+    assert gbt.patience_stop([5, 4, 4, 4, 3, 3, 3, 3], 3) == 4
+    assert gbt.patience_stop([5, 4, 3, 2], 2) is None
+    assert gbt.patience_stop([5, 4, 3, 2], 4) == 3
+    assert gbt.patience_stop([1, 2, 3, 4, 0.4], 3) == 0
+    assert gbt.patience_stop([1, 2, 3, 0.5, 0.4], 3) is None
+
+
+def test_early_stop_matches_one_long_fit(spark, planted):
+    rows = planted.withColumn("val", F.col("x1") > 8)
+    model = gbt.fit_early_stopped(rows, ["x1", "x2"], "y", "val", max_trees=40, rate=0.3, depth=3, patience=3)
+    kept = model.stages[-1].getNumTrees
+    full = gbt.fit_early_stopped(rows, ["x1", "x2"], "y", "val", max_trees=40, rate=0.3, depth=3, patience=40)
+    valid = full.stages[0].transform(gbt.fill_missing(rows.where("val"), ["x1", "x2"]))
+    errors = full.stages[-1].evaluateEachIteration(valid, "squared")
+    best, since = 0, 0
+    for i in range(1, len(errors)):
+        if errors[i] < errors[best]:
+            best, since = i, 0
+        else:
+            since += 1
+            if since >= 3:
+                break
+    assert kept == best + 1 and 1 <= kept <= 40
