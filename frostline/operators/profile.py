@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from frostline.operators.quantiles import SINGLE_TASK_ROWS, exact_quantiles
+from frostline.operators.quantiles import SINGLE_TASK_ROWS, exact_quantiles, sketch_columns
 from frostline.operators.ranking import row_number_by
 from frostline.session import materialize
 
@@ -73,14 +73,21 @@ def profile_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     """Count, mean, sample std, min, exact quartiles and max per numeric column."""
     cols = list(cols or numeric_columns(df))
     long = _long(df, cols)
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    levels = [0.25, 0.5, 0.75]
+    # Moments and the quantile sketch come from one scan; the small result
+    # is stored so the quantile passes and the final join share it.
+    stats = materialize(
+        long.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            *sketch_columns("value", levels),
+        )
     )
-    qs = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75])
+    moments = stats.drop("_n", "_a")
+    qs = exact_quantiles(long, ["column_name"], "value", levels, sketch=stats.select("column_name", "_n", "_a"))
     wide = qs.groupBy("column_name").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("value"))
     wide = wide.toDF("column_name", "p25", "p50", "p75")
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")

@@ -94,6 +94,21 @@ def exact_quantiles_by_sorting(
     return _interpolate(positions, picked, keys).select(*keys, "q", "value")
 
 
+def _probes(levels: Sequence[float], accuracy: int) -> list[float]:
+    margin = 3.0 / accuracy
+    return sorted({min(1.0, max(0.0, float(q) + d)) for q in levels for d in (-margin, margin)})
+
+
+def sketch_columns(value: str, levels: Sequence[float], accuracy: int = 10000) -> list:
+    """Aggregates ``_n`` and ``_a`` that :func:`exact_quantiles` starts from.
+
+    A caller aggregating the same rows per key for other statistics can add
+    these to its own ``agg`` and pass the result as ``sketch``, saving a scan.
+    """
+    v = F.when(_valid(value), F.col(value).cast("double"))
+    return [F.count(v).alias("_n"), F.percentile_approx(v, _probes(levels, accuracy), accuracy).alias("_a")]
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -101,6 +116,7 @@ def exact_quantiles(
     levels: Sequence[float],
     accuracy: int = 10000,
     partitions: int | None = None,
+    sketch: DataFrame | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles per key: one row per key and level.
 
@@ -114,16 +130,16 @@ def exact_quantiles(
     values below each band and keeps only the values inside it, a small
     fraction of the data, which are ranked exactly with
     :func:`values_at_ranks`.  Bands that do not bracket their ranks (rare)
-    fall back to the full sort.
+    fall back to the full sort.  ``sketch``, when given, holds ``*keys`` and
+    the :func:`sketch_columns` of the same value, levels and accuracy.
     """
     keys = list(keys)
     levels = [float(q) for q in levels]
     vals = df.where(_valid(value)).select(*keys, F.col(value).cast("double").alias("_v"))
     margin = 3.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, q + d)) for q in levels for d in (-margin, margin)})
-    sketch = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_a")
-    )
+    probes = _probes(levels, accuracy)
+    if sketch is None:
+        sketch = df.groupBy(*keys).agg(*sketch_columns(value, levels, accuracy))
     index = {q: i for i, q in enumerate(probes)}
     bands = []
     for q in levels:
