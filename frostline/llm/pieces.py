@@ -2,7 +2,7 @@
 
 A text is cut into marked words: spaces with the word after them.  No piece of
 such a model reaches over a mark, so words are encoded on their own, and each
-distinct word of a task only once.  The distinct words are sorted and walked as
+distinct word of a worker process only once.  The distinct words are sorted and walked as
 a trie, depth first: a forward table says, for every prefix, which piece ends its
 encoding, and words that share a prefix share that part of the table.
 
@@ -14,21 +14,25 @@ sum of piece scores would not.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from frostline.llm.words import chunks, prefix_sums, span_hashes
+from frostline.sources.tables import read_table
 
 MARK = "▁"
-#: A task forgets its encoded words beyond this number.
-MOST_WORDS = 300_000
+#: A worker forgets its encoded words beyond this number.
+MOST_WORDS = 500_000
 
 
 def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -43,7 +47,7 @@ class Pieces:
 
     def __init__(self, model: bytes):
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.ids: dict[str, int] = {}
+        self.codes: dict[str, tuple[int, ...]] = {}
         self.score: dict[str, float] = {}
         self.text: list[bytes] = []
         self.byte = [0] * 256
@@ -55,12 +59,15 @@ class Pieces:
             elif vocabulary.is_control(i) or vocabulary.is_unknown(i):
                 self.text.append(b"")
             else:
-                self.ids[piece] = i
+                self.codes[piece] = (i,)
                 self.score[piece] = vocabulary.get_score(i)
                 self.text.append(piece.replace(MARK, " ").encode())
-        if any(MARK in piece.lstrip(MARK) for piece in self.ids):
+        if any(MARK in piece.lstrip(MARK) for piece in self.score):
             raise ValueError("the model has pieces that reach over a word's beginning")
-        self.longest = max(map(len, self.ids), default=1)
+        # Beginnings of pieces that are no pieces themselves have no ids.
+        for piece in self.score:
+            for end in range(1, len(piece)):
+                self.codes.setdefault(piece[:end], ())
         self.follows: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -77,14 +84,17 @@ class Pieces:
         key = (before, piece)
         known = self.follows.get(key)
         if known is None:
-            if len(self.follows) > 4 * MOST_WORDS:
+            if len(self.follows) > 2 * MOST_WORDS:
                 self.follows.clear()
             known = self.follows[key] = self.merge(before + piece) == ([before, piece] if before else [piece])
         return known
 
-    def encode_words(self, words: list[str]) -> Iterator[list[int]]:
+    def encode_words(self, words: list[str]) -> Iterator[tuple[int, ...]]:
         """Ids of each of the sorted ``words``."""
-        last = [""]  # the piece that ends the encoding of each prefix of the word at hand
+        codes, follows = self.codes, self.follows
+        # For each prefix of the word at hand: the last piece of its encoding, all its
+        # ids, and where a piece may begin that reaches beyond the prefix.
+        last, encoded, open_starts = [""], [()], [()]
         previous = ""
         for word in words:
             shared = 0
@@ -92,23 +102,26 @@ class Pieces:
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :]
+            del last[shared + 1 :], encoded[shared + 1 :], open_starts[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                found, still_open = None, []
+                for start in (*open_starts[-1], end - 1):
                     piece = word[start:end]
-                    if (piece in self.ids or start == end - 1) and self.may_follow(last[start], piece):
-                        last.append(piece)
-                        break
+                    code = codes.get(piece)
+                    if code is None:
+                        if start < end - 1:
+                            continue
+                        code = tuple(self.byte[b] for b in piece.encode())
+                    still_open.append(start)
+                    if found is None and (code or start == end - 1):
+                        known = follows.get((last[start], piece))
+                        if known or (known is None and self.may_follow(last[start], piece)):
+                            found = piece, encoded[start] + (code or tuple(self.byte[b] for b in piece.encode()))
+                last.append(found[0])
+                encoded.append(found[1])
+                open_starts.append(still_open)
             previous = word
-            found, end = [], len(word)
-            while end:
-                found.append(last[end])
-                end -= len(last[end])
-            yield [i for piece in reversed(found) for i in self.piece_ids(piece)]
-
-    def piece_ids(self, piece: str) -> list[int]:
-        known = self.ids.get(piece)
-        return [known] if known is not None else [self.byte[b] for b in piece.encode()]
+            yield encoded[-1]
 
 
 class Encoder:
@@ -120,7 +133,7 @@ class Encoder:
 
     def forget(self) -> None:
         self.place: dict[int, int] = {}
-        self.pool: list[list[int]] = []
+        self.pool: list[tuple[int, ...]] = []
 
     def encode(self, texts: pa.Array) -> pa.Array:
         texts = pc.replace_substring(pc.fill_null(texts, ""), MARK, " ")
@@ -153,7 +166,7 @@ class Encoder:
             self.pool.append(ids)
         own = [self.pool[self.place[h]] for h in hashes.tolist()]
         sizes = np.fromiter(map(len, own), np.int64, len(own))
-        flat = np.fromiter((i for ids in own for i in ids), np.int32, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(own), np.int32, int(sizes.sum()))
         places = np.cumsum(sizes) - sizes
         found = flat[gather(places[word], sizes[word])]
         total = np.concatenate([[0], np.cumsum(sizes[word])])
@@ -174,6 +187,12 @@ class Encoder:
         return pa.array(texts, pa.string())
 
 
+@lru_cache(maxsize=1)
+def task_encoder(model: bytes) -> Encoder:
+    """One encoder per worker process, so its tasks share the words met."""
+    return Encoder(model)
+
+
 def encode_texts(documents: DataFrame, model_path: str, text: str = "text", out: str = "tokens") -> DataFrame:
     """Add ``out``, the ids of each text; null and empty texts have none."""
     with open(model_path, "rb") as file:
@@ -181,7 +200,7 @@ def encode_texts(documents: DataFrame, model_path: str, text: str = "text", out:
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model.value)
+        encoder = task_encoder(model.value)
         for texts in parts:
             yield encoder.encode(texts)
 
@@ -195,8 +214,17 @@ def decode_texts(encoded: DataFrame, model_path: str, tokens: str = "tokens", ou
 
     @F.arrow_udf(StringType())
     def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model.value)
+        encoder = task_encoder(model.value)
         for ids in parts:
             yield encoder.decode(ids)
 
     return encoded.withColumn(out, decode(tokens))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Ids of all ``documents``, and whether decoding them restores the text."""
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = decode_texts(encode_texts(documents, path), path)
+    restored = F.coalesce("text", F.lit("")) == F.col("decoded")
+    return decoded.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), restored.alias("restored"))
