@@ -73,8 +73,8 @@ def shard_cuts(hashes: np.ndarray, shards: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(hashes, bounds), [len(hashes)]])
 
 
-def join_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
+def join_answers(blocks: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:
     """Blocks with ``answers``, a list of their rows of that table."""
     fields = [name for name in answers.columns if name != "block"]
     listed = answers.groupBy("block").agg(F.collect_list(F.struct(*fields)).alias("answers"))
-    return blocks.join(listed, "block")
+    return blocks.join(listed, "block", how)
