@@ -41,6 +41,13 @@ def text_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     return documents.select("doc_id", "text").mapInArrow(pack, schema)
 
 
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time, so that only one is held as Python objects."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def open_block(row: dict) -> tuple[pa.Array, np.ndarray]:
     """Ids of a block's texts, and the texts."""
     data = pa.decompress(row["body"], decompressed_size=row["bytes"], codec="zstd")

@@ -22,15 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.blocks import join_answers, open_block, pack, pack_sorted, shard_cuts, text_blocks, unpack, unpack_sorted
+from frostline.llm.blocks import each_row, join_answers, open_block, pack, pack_sorted, shard_cuts, text_blocks, unpack, unpack_sorted
 from frostline.llm.words import mix, prefix_sums, span_hashes, string_bytes
 from frostline.session import work_dir
 from frostline.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 24
-BLOCK_BYTES = 4 << 20
-SHARDS_PER_BLOCK = 0.5
+BLOCK_BYTES = 2 << 20
+SHARDS_PER_BLOCK = 0.25
 _LAST = np.iinfo(np.int64).max
 
 
@@ -200,22 +200,20 @@ def open_windows(s: Stretches, answers: list[dict]) -> tuple[np.ndarray, np.ndar
 
 def ask_stretches(blocks: DataFrame, shards: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                s = find_stretches(row)
-                yield as_batch(ask(row["block"], shards, s.suffix, s.whole, s.doc), ASKED)
+        for row in each_row(batches):
+            s = find_stretches(row)
+            yield as_batch(ask(row["block"], shards, s.suffix, s.whole, s.doc), ASKED)
 
     return blocks.mapInArrow(run, ASKED)
 
 
 def ask_windows(joined: DataFrame, shards: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                s = find_stretches(row)
-                _, windows, doc = open_windows(s, row["answers"])
-                hashes = span_hashes(s.sums, windows, windows + LENGTH)
-                yield as_batch(ask(row["block"], shards, hashes, np.zeros(len(hashes), np.uint64), doc), ASKED)
+        for row in each_row(batches):
+            s = find_stretches(row)
+            _, windows, doc = open_windows(s, row["answers"])
+            hashes = span_hashes(s.sums, windows, windows + LENGTH)
+            yield as_batch(ask(row["block"], shards, hashes, np.zeros(len(hashes), np.uint64), doc), ASKED)
 
     return joined.mapInArrow(run, ASKED)
 
@@ -225,26 +223,25 @@ KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 def cut_repeats(joined: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                s = find_stretches(row)
-                answers = row["answers"] or []
-                edge = np.zeros(len(s.data) + 1, np.int64)
-                if answers:
-                    settled, windows, doc = open_windows(s, answers)
-                    hashes = span_hashes(s.sums, windows, windows + LENGTH)
-                    first, _ = answered(answers, True, distinct(hashes)[1])
-                    found = windows[first < doc] if len(windows) else windows
-                    for start, end in ((s.first[settled], s.last[settled] + LENGTH), (found, found + LENGTH)):
-                        np.add.at(edge, start, 1)
-                        np.add.at(edge, end, -1)
-                removed = np.cumsum(edge)[:-1] > 0
-                rows = []
-                for doc_id, start, end in zip(s.ids.to_pylist(), s.at[:-1], s.at[1:]):
-                    own = removed[start:end]
-                    spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
-                    rows.append((doc_id, int(end - start), int(own.sum()), spans, s.data[start:end][~own].tobytes()))
-                yield as_batch(rows, KEPT)
+        for row in each_row(batches):
+            s = find_stretches(row)
+            answers = row["answers"] or []
+            edge = np.zeros(len(s.data) + 1, np.int64)
+            if answers:
+                settled, windows, doc = open_windows(s, answers)
+                hashes = span_hashes(s.sums, windows, windows + LENGTH)
+                first, _ = answered(answers, True, distinct(hashes)[1])
+                found = windows[first < doc] if len(windows) else windows
+                for start, end in ((s.first[settled], s.last[settled] + LENGTH), (found, found + LENGTH)):
+                    np.add.at(edge, start, 1)
+                    np.add.at(edge, end, -1)
+            removed = np.cumsum(edge)[:-1] > 0
+            rows = []
+            for doc_id, start, end in zip(s.ids.to_pylist(), s.at[:-1], s.at[1:]):
+                own = removed[start:end]
+                spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
+                rows.append((doc_id, int(end - start), int(own.sum()), spans, s.data[start:end][~own].tobytes()))
+            yield as_batch(rows, KEPT)
 
     return joined.mapInArrow(run, KEPT)
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.blocks import join_answers, open_block, pack, pack_sorted, shard_cuts, text_blocks, unpack, unpack_sorted
+from frostline.llm.blocks import each_row, join_answers, open_block, pack, pack_sorted, shard_cuts, text_blocks, unpack, unpack_sorted
 from frostline.llm.words import chunks, find_words, mix
 from frostline.session import work_dir
 from frostline.sources.tables import read_table
@@ -67,20 +67,19 @@ def ask_counts(blocks: DataFrame, shards: int) -> DataFrame:
     and how often its training texts have them."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, texts = open_block(row)
-                tokens = block_tokens(texts)
-                trains = ~held_out(ids)[tokens.text]
-                rows = []
-                for pairs, hashes in ((False, tokens.word), (True, tokens.pair)):
-                    distinct, place = np.unique(hashes, return_inverse=True)
-                    counts = np.bincount(place[trains], minlength=len(distinct)).astype(np.uint32)
-                    cuts = shard_cuts(distinct, shards)
-                    for shard in np.flatnonzero(np.diff(cuts)):
-                        own = slice(cuts[shard], cuts[shard + 1])
-                        rows.append((shard, pairs, row["block"], pack_sorted(distinct[own]), pack(counts[own])))
-                yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=fields)
+        for row in each_row(batches):
+            ids, texts = open_block(row)
+            tokens = block_tokens(texts)
+            trains = ~held_out(ids)[tokens.text]
+            rows = []
+            for pairs, hashes in ((False, tokens.word), (True, tokens.pair)):
+                distinct, place = np.unique(hashes, return_inverse=True)
+                counts = np.bincount(place[trains], minlength=len(distinct)).astype(np.uint32)
+                cuts = shard_cuts(distinct, shards)
+                for shard in np.flatnonzero(np.diff(cuts)):
+                    own = slice(cuts[shard], cuts[shard + 1])
+                    rows.append((shard, pairs, row["block"], pack_sorted(distinct[own]), pack(counts[own])))
+            yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=fields)
 
     names = ["shard", "pairs", "block", "hashes", "counts"]
     fields = pa.schema(zip(names, [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.binary()]))
@@ -156,15 +155,14 @@ def held_out_histogram(joined: DataFrame, tokens: int) -> DataFrame:
         return np.where(share > 0, 1 + np.round(-CELLS * np.log2(np.where(share > 0, share, 1))), 0).astype(np.int64)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                f = look_up(row)
-                own = ~held_out(f.ids)[f.tokens.text]
-                pair, word = shares(f.pair[own] - 1, f.context[own] - 1), shares(f.word[own] - 1, tokens - 1)
-                key = (buckets(f.context[own] - 1) << 40) + (cells(pair) << 20) + cells(word)
-                distinct, place = np.unique(key, return_inverse=True)
-                columns = [distinct >> 40, distinct & ((1 << 40) - 1), np.bincount(place), np.bincount(place, pair), np.bincount(place, word)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "cell", "n", "pair", "word"])
+        for row in each_row(batches):
+            f = look_up(row)
+            own = ~held_out(f.ids)[f.tokens.text]
+            pair, word = shares(f.pair[own] - 1, f.context[own] - 1), shares(f.word[own] - 1, tokens - 1)
+            key = (buckets(f.context[own] - 1) << 40) + (cells(pair) << 20) + cells(word)
+            distinct, place = np.unique(key, return_inverse=True)
+            columns = [distinct >> 40, distinct & ((1 << 40) - 1), np.bincount(place), np.bincount(place, pair), np.bincount(place, word)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "cell", "n", "pair", "word"])
 
     found = joined.mapInArrow(tally, "bucket long, cell long, n long, pair double, word double")
     return found.groupBy("bucket", "cell").agg(*[F.sum(c).alias(c) for c in ("n", "pair", "word")])
@@ -191,17 +189,16 @@ def learn_weights(histogram: pd.DataFrame, types: int, rounds: int = 100) -> np.
 
 def score_blocks(joined: DataFrame, weights: np.ndarray, types: int, tokens: int) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                f = look_up(row)
-                own = weights[buckets(f.context)]
-                chance = own[:, 0] * shares(f.pair, f.context) + own[:, 1] * shares(f.word, tokens) + own[:, 2] / (types + 1)
-                base = np.log10((f.word + 1) / (tokens + types + 1))
-                n = len(f.ids)
-                sums = [np.bincount(f.tokens.text, w, minlength=n) for w in (None, f.word > 0, base, np.log10(chance))]
-                columns = [f.ids, pa.array(held_out(f.ids)), pa.array(sums[0]), pa.array(sums[1].astype(np.int64))]
-                columns += [pa.array(np.full(n, tokens, np.int64)), pa.array(sums[2]), pa.array(sums[3])]
-                yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
+        for row in each_row(batches):
+            f = look_up(row)
+            own = weights[buckets(f.context)]
+            chance = own[:, 0] * shares(f.pair, f.context) + own[:, 1] * shares(f.word, tokens) + own[:, 2] / (types + 1)
+            base = np.log10((f.word + 1) / (tokens + types + 1))
+            n = len(f.ids)
+            sums = [np.bincount(f.tokens.text, w, minlength=n) for w in (None, f.word > 0, base, np.log10(chance))]
+            columns = [f.ids, pa.array(held_out(f.ids)), pa.array(sums[0]), pa.array(sums[1].astype(np.int64))]
+            columns += [pa.array(np.full(n, tokens, np.int64)), pa.array(sums[2]), pa.array(sums[3])]
+            yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return joined.mapInArrow(score, schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _M = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _M_INVERSE = pow(_M, -1, 1 << 64)
