@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from frostline.llm.words import Words, chunks, find_words, mix, word_ngrams
 from frostline.session import materialize, work_dir
@@ -35,6 +36,7 @@ WIDE_FRAGMENTS = 4
 BLOCK_SETS = 4_000
 #: Copies of a set that one task has met already are looked up once.
 REMEMBERED = 1_000_000
+FILTER_BITS = 1 << 26
 
 
 def most_difference(size: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -194,6 +196,26 @@ def candidate_pairs(groups: DataFrame, sets: DataFrame, percent: int, every: boo
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def possible_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``text_key`` may be among the wanted ones, so that few others are
+    shuffled to find out.  The filter is a bitmap of ``FILTER_BITS``, whatever the
+    number of keys; the more there are, the more it lets through."""
+    place = F.pmod("text_key", F.lit(FILTER_BITS)) + 1
+    parts = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.collect():
+        own = np.frombuffer(row.bits, np.uint8)
+        bitmap[(row.part - 1) * len(own) : row.part * len(own)] = own
+    shared = documents.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf(BooleanType())
+    def possible(keys: pa.Array) -> pa.Array:
+        place = np.mod(keys.to_numpy(), FILTER_BITS)
+        return pa.array((shared.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1)
+
+    return documents.filter(possible("text_key"))
+
+
 def wide_fragments(documents: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """``set_id, fragment, grams`` for the ``wanted`` sets, from one text of each."""
 
@@ -208,7 +230,7 @@ def wide_fragments(documents: DataFrame, wanted: DataFrame, n: int) -> DataFrame
                 yield pa.RecordBatch.from_arrays(columns, names=["set_id", "fragment", "grams"])
 
     keyed = documents.select(F.xxhash64("text").alias("text_key"), "text")
-    texts = keyed.join(wanted.select("set_id", "text_key"), "text_key").dropDuplicates(["set_id"])
+    texts = possible_texts(keyed, wanted).join(wanted.select("set_id", "text_key"), "text_key").dropDuplicates(["set_id"])
     return texts.select("set_id", "text").mapInArrow(cut, "set_id long, fragment int, grams array<long>")
 
 
