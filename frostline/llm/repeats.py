@@ -29,7 +29,7 @@ from frostline.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 24
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 SHARDS_PER_BLOCK = 0.25
 _LAST = np.iinfo(np.int64).max
 
