@@ -253,7 +253,7 @@ def request_model_rows(raw: DataFrame) -> DataFrame:
     t = F.col(EVENT_TIME)
     return grid.withColumns(
         {"YardVolume": F.col("YardVolume").cast("double"), "Hour": F.hour(t), "DayOfWeek": F.weekday(t), "Month": F.month(t)}
-    ).dropna(subset=REQUEST_INPUTS)
+    )
 
 
 def validate_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +274,7 @@ def score_requests(spark: SparkSession, requests: DataFrame, model_path: str) ->
 
 def score_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the six-input load model, save it, and score every request."""
-    rows = materialize(request_model_rows(readings(spark, data_dir)))
+    rows = materialize(gbt.fill_missing(request_model_rows(readings(spark, data_dir)), REQUEST_INPUTS))
     model = gbt.fit_regressor(rows, REQUEST_INPUTS, "AvPowerCons")
     path = work_dir(spark, "request_model")
     model.write().save(path)

@@ -19,6 +19,11 @@ from frostline.schema import EVENT_TIME, POWER, TERMINAL
 DEFAULT_KEYS = (TERMINAL,)
 
 
+CALENDAR = (
+    "hour", "dayofweek", "month", "dayofyear", "is_weekend", "hour_sin", "hour_cos", "doy_sin", "doy_cos",
+)
+
+
 def calendar_features(df: DataFrame, time_col: str = EVENT_TIME) -> DataFrame:
     """Hour, weekday (Monday = 0), month, day of year, weekend flag and
     cyclical encodings of hour (period 24) and day of year (period 365.25)."""
@@ -70,6 +75,15 @@ def _hour_range(keys: Sequence[str], time_col: str, start: int, end: int) -> Win
     )
 
 
+def lagged_weekly_std(
+    dense: DataFrame, col: str = POWER, keys: Sequence[str] = DEFAULT_KEYS, time_col: str = EVENT_TIME
+) -> DataFrame:
+    """Add ``power_roll_std_168``, the spread of the values behind ``power_roll_mean_168``."""
+    week = _hour_range(keys, time_col, -191, -24)
+    spread = F.when(F.count(col).over(week) >= 24, F.stddev_samp(col).over(week))
+    return dense.withColumn("power_roll_std_168", spread)
+
+
 def lagged_rolling_stats(
     dense: DataFrame,
     col: str = POWER,

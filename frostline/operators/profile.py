@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from frostline.operators.quantiles import SINGLE_TASK_ROWS, exact_quantiles, sketch_columns
+from frostline.operators.quantiles import exact_quantiles, sketch_columns
 from frostline.operators.ranking import row_number_by
 from frostline.session import materialize
 
@@ -98,14 +98,13 @@ def profile_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     )
 
 
-def value_counts(df: DataFrame, cols: Sequence[str], single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Frequencies of each non-missing value, ranked most frequent first
     (ties by value text).  Values are compared exactly as stored.
 
     Counts are combined map-side, so a value repeated in a third of the rows
-    costs one partial count per split.  Up to ``single_task_rows`` distinct
-    values are ranked with a window; beyond that the ranking is range
-    partitioned so no column's values sit in one task.
+    costs one partial count per split.  The ranking is range partitioned, so
+    no column's values sit in one task.
     """
     fields = {f.name: f for f in df.schema.fields}
 
@@ -122,13 +121,7 @@ def value_counts(df: DataFrame, cols: Sequence[str], single_task_rows: int = SIN
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    counts = materialize(counts)
-    order = [F.col("count").desc(), F.col("value").asc()]
-    if counts.count() > single_task_rows:
-        # A high-cardinality column would be one window partition in one task.
-        return row_number_by(counts, ["column_name"], order)
-    w = Window.partitionBy("column_name").orderBy(*order)
-    return counts.withColumn("rank", F.row_number().over(w))
+    return row_number_by(counts, ["column_name"], [F.col("count").desc(), F.col("value").asc()])
 
 
 def correlation_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -44,12 +44,17 @@ def validate_requests(requests: DataFrame, body_col: str = "body", id_col: str =
     """One row per request: ``is_valid``, the first failing field as
     ``error`` ('body' when the body is not a JSON object) and typed inputs
     for valid requests."""
-    parsed = requests.select(id_col, F.try_parse_json(body_col).alias("_v"))
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    # A repeated field keeps its last value instead of spoiling the body.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Inside a list, text after the object is an error or a second element.
+    listed = requests.select(id_col, F.try_parse_json(F.concat(F.lit("["), body_col, F.lit("]"))).alias("_list"))
+    second = F.try_variant_get("_list", "$[1]", "variant")
+    parsed = listed.select(id_col, F.try_variant_get("_list", "$[0]", "variant").alias("_v"), second.isNull().alias("_one"))
+    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT") & F.col("_one"), F.lit(False))
     values = {name: _field_value(F.col("_v"), name) for name, _ in REQUEST_FIELDS}
     parsed = parsed.select(id_col, is_object.alias("_obj"), *[v.alias(k) for k, v in values.items()])
     ok = {
-        name: F.col(name).isNotNull() & (F.col(name) == F.floor(name) if whole else F.lit(True))
+        name: F.col(name).isNotNull() & F.coalesce(F.col(name) == F.col(name).try_cast("int") if whole else F.lit(True), F.lit(False))
         for name, whole in REQUEST_FIELDS
     }
     error = F.when(~F.col("_obj"), F.lit("body"))
@@ -58,7 +63,7 @@ def validate_requests(requests: DataFrame, body_col: str = "body", id_col: str =
     checked = parsed.withColumn("error", error)
     valid = F.col("error").isNull()
     typed = [
-        F.when(valid, F.col(name).cast("int" if whole else "double")).alias(name)
+        F.when(valid, F.col(name).try_cast("int" if whole else "double")).alias(name)
         for name, whole in REQUEST_FIELDS
     ]
     return checked.select(id_col, valid.alias("is_valid"), "error", *typed)

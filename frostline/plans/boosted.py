@@ -20,7 +20,7 @@ from frostline.operators.clean import clean_readings
 from frostline.operators.metrics import contest_scores
 from frostline.operators.quantiles import grouped_quantile
 from frostline.operators.targets import parse_targets
-from frostline.plans.feature_frame import MAIN_FEATURES, feature_frame
+from frostline.plans.feature_frame import MAIN_FEATURES, model_frame
 from frostline.plans.training import chronological_split, trainable_rows
 from frostline.schema import EVENT_TIME, POWER, TERMINAL
 from frostline.session import materialize
@@ -57,7 +57,7 @@ def adjust_forecast(df: DataFrame, point: str = "_point", p90: str = "_p90") ->
 
 def main_training_rows(readings: DataFrame, val_days: int = 30) -> DataFrame:
     """Train side of the trainable hours, with ``y_kw`` in kW."""
-    split = chronological_split(trainable_rows(feature_frame(readings)), val_days)
+    split = chronological_split(trainable_rows(model_frame(readings)), val_days)
     return split.where(F.col("side") == "train").withColumn("y_kw", F.col(POWER) / 1000.0)
 
 
@@ -80,7 +80,7 @@ def forecast_targets(
         .agg((F.min("target_time") - F.make_dt_interval(hours=F.lit(24))).alias("_cut"))
     )
     history = readings.join(cut, TERMINAL).where(F.col(EVENT_TIME) < F.col("_cut")).drop("_cut")
-    frame = materialize(feature_frame(history, targets))
+    frame = materialize(model_frame(history, targets))
     train = trainable_rows(frame).withColumn("y_kw", F.col(POWER) / 1000.0)
     point, p90 = fit_point_and_p90(train, MAIN_FEATURES, rounds=rounds)
     point.save(spark, os.path.join(model_dir, "point"))
@@ -88,8 +88,11 @@ def forecast_targets(
     first_hour = (
         clean_readings(readings).groupBy(TERMINAL).agg(floor_hour(F.min(EVENT_TIME)).alias("_first"))
     )
-    rows = frame.join(
-        parsed.select(TERMINAL, F.col("target_hour").alias(EVENT_TIME)).dropDuplicates(), [TERMINAL, EVENT_TIME]
+    # A terminal without earlier readings has no frame; its hours keep their calendar inputs.
+    asked = parsed.where(F.col("target_time").isNotNull()).select(TERMINAL, F.col("target_hour").alias(EVENT_TIME))
+    known = [c for c in MAIN_FEATURES if c not in feat.CALENDAR]
+    rows = feat.calendar_features(asked.dropDuplicates()).join(
+        frame.select(TERMINAL, EVENT_TIME, *known), [TERMINAL, EVENT_TIME], "left"
     )
     scored = p90.predict_column(point.predict_column(rows, "_point"), "_p90")
     scored = adjust_forecast(scored).select(TERMINAL, F.col(EVENT_TIME).alias("target_hour"), "_point", "_p90")

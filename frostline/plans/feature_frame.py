@@ -36,12 +36,12 @@ MAIN_FEATURES = [
     "TemperatureSetPoint_lag_24", "TemperatureAmbient_lag_24",
     "TemperatureReturn_lag_24", "TemperatureSupply_lag_24",
     "container_count_lag_24", "visit_count_lag_24", "customer_count_lag_24",
-    "power_roll_mean_24", "power_roll_std_24", "power_roll_mean_168",
+    "power_roll_mean_24", "power_roll_std_24", "power_roll_mean_168", "power_roll_std_168",
     "temp_delta_lag_24",
 ]
-# The full 24-column input list of the main preset, including the label-
-# bearing difference column, kept for the training export.
-MAIN_PRESET_WITH_DIFF = MAIN_FEATURES[:22] + ["power_diff_24", "temp_delta_lag_24"]
+# The columns of the training export: the label-bearing difference stands in
+# for the weekly spread.
+MAIN_PRESET_WITH_DIFF = ["power_diff_24" if c == "power_roll_std_168" else c for c in MAIN_FEATURES]
 
 
 def clean_hourly(readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
@@ -105,3 +105,8 @@ def feature_frame(
             *keys, F.col("target_hour").alias("target_time")
         )
     return feature_frame_from_hourly(stored_clean_hourly(readings, keys), keys, until)
+
+
+def model_frame(readings: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """:func:`feature_frame` with every input of the main forecast models."""
+    return features.lagged_weekly_std(feature_frame(readings, targets))

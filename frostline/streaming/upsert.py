@@ -35,5 +35,10 @@ def apply_batch(spark: SparkSession, table: str, batch: DataFrame) -> str:
 
 def current_state(spark: SparkSession, table: str) -> DataFrame:
     """One row per key: its most recently delivered version, 16 columns."""
-    cur = versioned.read_current(spark, table, KEYS, order=[INGESTED])
+    cur = versioned.read_current(spark, table, KEYS, order=[INGESTED], order_first=True)
     return cur.select(*READING_COLUMNS)
+
+
+def compact(spark: SparkSession, table: str) -> str | None:
+    """Write the current state as one version that readers start from."""
+    return versioned.compact(spark, table, KEYS, order=[INGESTED], order_first=True)

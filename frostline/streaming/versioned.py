@@ -61,9 +61,13 @@ def commit(spark: SparkSession, table: str, rows: DataFrame, kind: str = "delta"
 
 
 def read_current(
-    spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str] = (), schema=None
+    spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str] = (), schema=None,
+    order_first: bool = False,
 ) -> DataFrame | None:
-    """Latest row per key over the visible versions (merge on read)."""
+    """Latest row per key over the visible versions (merge on read).
+
+    With ``order_first`` the greatest ``order`` wins whichever version has it,
+    so committing old rows again changes nothing."""
     done = committed(spark, table)
     base = max((i for i, r in enumerate(done) if r.kind == "base"), default=0)
     visible = done[base:]
@@ -77,16 +81,20 @@ def read_current(
     for p in parts[1:]:
         allrows = allrows.unionByName(p)
     cols = [c for c in allrows.columns if c not in keys and c != "_seq"]
-    rank = F.struct(F.col("_seq"), *[F.col(c) for c in order], F.xxhash64(*[F.col(c) for c in cols]).alias("_h"))
+    content = F.xxhash64(*[F.col(c) for c in cols]).alias("_h")
+    by_order = [F.col(c) for c in order]
+    rank = F.struct(*by_order, content) if order_first else F.struct(F.col("_seq"), *by_order, content)
     latest = allrows.groupBy(*keys).agg(F.max_by(F.struct(*cols), rank).alias("_row"))
     out = latest.select(*keys, "_row.*")
     return out if schema is None else out.select(*schema)
 
 
-def compact(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str] = ()) -> str | None:
+def compact(
+    spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str] = (), order_first: bool = False
+) -> str | None:
     """Write the current state as a base version; older versions stay on
     disk but are no longer read."""
-    cur = read_current(spark, table, keys, order)
+    cur = read_current(spark, table, keys, order, order_first=order_first)
     if cur is None:
         return None
     return commit(spark, table, cur, kind="base", high_water=high_water(spark, table))

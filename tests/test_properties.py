@@ -298,16 +298,15 @@ def test_boosting_distributed_quantiles_give_same_model(spark, planted, monkeypa
         assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
 
 
-def test_value_counts_distributed_ranking_matches_window(spark):
+def test_value_counts_rank_by_count_then_value(spark):
     rng = random.Random(3)
     # One value holds a third of the rows; the rest spread over many values.
     rows = [("x" if i % 3 == 0 else f"v{rng.randint(0, 400)}", rng.choice([None, 1.5, 2.5, float("nan")])) for i in range(3000)]
     df = spark.createDataFrame(rows, "a string, b double").repartition(5)
-    window = sorted(map(tuple, profile.value_counts(df, ["a", "b"]).collect()))
-    spread = sorted(map(tuple, profile.value_counts(df, ["a", "b"], single_task_rows=0).collect()))
-    assert spread == window
+    ranked = sorted(map(tuple, profile.value_counts(df, ["a", "b"]).collect()), key=lambda r: (r[0], r[3]))
+    assert ranked == sorted(ranked, key=lambda r: (r[0], -r[2], r[1]))
     ranks = {}
-    for col, value, count, rank in window:
+    for col, value, count, rank in ranked:
         ranks.setdefault(col, []).append(rank)
     assert all(sorted(r) == list(range(1, len(r) + 1)) for r in ranks.values())
 

@@ -165,6 +165,19 @@ def test_upsert_batches_equal_one_batch(spark, tmp_path, deliveries):
     assert latest[("v1", 0)] == 150.0
 
 
+def test_old_batch_applied_again_changes_nothing(spark, tmp_path, deliveries):
+    table = str(tmp_path / "again")
+    batches = [batch for _, batch in _slices(deliveries)]
+    for batch in batches:
+        upsert.apply_batch(spark, table, batch)
+    before = _norm(upsert.current_state(spark, table).collect())
+    upsert.apply_batch(spark, table, batches[0])
+    assert _norm(upsert.current_state(spark, table).collect()) == before
+    upsert.compact(spark, table)
+    upsert.apply_batch(spark, table, batches[0])
+    assert _norm(upsert.current_state(spark, table).collect()) == before
+
+
 def test_incremental_rollup_equals_full(spark, tmp_path, deliveries):
     table = str(tmp_path / "roll")
     for hi, _ in _slices(deliveries):
