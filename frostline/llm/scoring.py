@@ -29,7 +29,7 @@ from frostline.sources.tables import read_table
 
 HELD_OUT = 2
 FOLDS = 7
-BLOCKS_PER_SHARD = 2
+BLOCKS_PER_SHARD = 1
 #: Cells of the histogram per doubling of a relative frequency.
 CELLS = 4
 LEAST_WEIGHT = 1e-6
