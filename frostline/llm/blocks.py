@@ -80,6 +80,13 @@ def shard_cuts(hashes: np.ndarray, shards: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(hashes, bounds), [len(hashes)]])
 
 
+def by_shard(asked: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per shard with its questions as ``rows``; a shard is a bounded
+    range of hashes, so its size does not grow with the corpus."""
+    fields = [name for name in asked.columns if name not in keys]
+    return asked.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("rows"))
+
+
 def join_answers(blocks: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:
     """Blocks with ``answers``, a list of their rows of that table."""
     fields = [name for name in answers.columns if name != "block"]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.blocks import each_row, join_answers, open_block, pack, pack_sorted, shard_cuts, text_blocks, unpack, unpack_sorted
+from frostline.llm.blocks import by_shard, each_row, join_answers, open_block, pack, pack_sorted, shard_cuts, text_blocks, unpack, unpack_sorted
 from frostline.llm.words import mix, prefix_sums, span_hashes, string_bytes
 from frostline.session import work_dir
 from frostline.sources.tables import read_table
@@ -129,11 +129,11 @@ def first_docs(asked: DataFrame) -> DataFrame:
     """For each asked hash, in order: the first document that has it, and whether
     its suffix also begins other stretches."""
 
-    def scan(rows: pa.Table) -> pa.Table:
+    def scan(shard: int, rows: list[dict]) -> pa.RecordBatch:
         family, asked = Levels(), []
-        for suffix, whole, doc in zip(*(rows[c].to_pylist() for c in ("suffix", "whole", "doc"))):
-            asked.append((unpack_sorted(suffix), unpack(whole, np.uint64)))
-            family.add(*asked[-1], unpack(doc, np.int64))
+        for row in rows:
+            asked.append((unpack_sorted(row["suffix"]), unpack(row["whole"], np.uint64)))
+            family.add(*asked[-1], unpack(row["doc"], np.int64))
         suffix, whole, doc = family.merged()
         start = np.searchsorted(suffix, suffix)
         shared = np.searchsorted(suffix, suffix, side="right") - start > 1
@@ -143,20 +143,16 @@ def first_docs(asked: DataFrame) -> DataFrame:
         for own, stretch in asked:
             at = order[np.searchsorted(name, mix(own ^ mix(stretch)), sorter=order)]
             answers.append((pack(doc[at]), np.packbits(shared[at]).tobytes()))
-        n = len(answers)
-        return pa.table(
-            {
-                "block": rows["block"],
-                "shard": rows["shard"],
-                "first": pa.array([a[0] for a in answers], pa.binary()),
-                "shared": pa.array([a[1] for a in answers], pa.binary()),
-                "n": pa.array([len(a[0]) for a in asked][:n], pa.int64()),
-            }
-        )
+        return as_batch([(row["block"], shard, *a, len(own[0])) for row, a, own in zip(rows, answers, asked)], ANSWERED)
 
-    return asked.groupBy("shard").applyInArrow(scan, "block long, shard long, first binary, shared binary, n long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            yield scan(row["shard"], row["rows"])
+
+    return by_shard(asked, ["shard"]).mapInArrow(run, ANSWERED)
 
 
+ANSWERED = "block long, shard long, first binary, shared binary, n long"
 ASKED = "block long, shard long, suffix binary, whole binary, doc binary"
 
 

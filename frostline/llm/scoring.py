@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.blocks import each_row, join_answers, open_block, pack, pack_sorted, shard_cuts, text_blocks, unpack, unpack_sorted
+from frostline.llm.blocks import by_shard, each_row, join_answers, open_block, pack, pack_sorted, shard_cuts, text_blocks, unpack, unpack_sorted
 from frostline.llm.words import chunks, find_words, mix
 from frostline.session import work_dir
 from frostline.sources.tables import read_table
@@ -92,26 +92,23 @@ def sum_counts(asked: DataFrame) -> DataFrame:
     """Corpus counts in each request's order; per shard also a row without a
     block that has the numbers of distinct and of all words."""
 
-    def total(rows: pa.Table) -> pa.Table:
-        hashes = [unpack_sorted(h.as_py()) for h in rows["hashes"]]
-        counts = np.concatenate([unpack(c.as_py(), np.uint32) for c in rows["counts"]])
-        distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
-        sums = np.bincount(place, counts, minlength=len(distinct)).astype(np.uint32)
-        answers = [pack(part) for part in np.split(sums[place], np.cumsum([len(h) for h in hashes])[:-1])]
-        n, shard, pairs = len(hashes), rows["shard"][0].as_py(), rows["pairs"][0].as_py()
-        return pa.table(
-            {
-                "block": pa.array(rows["block"].to_pylist() + [None], pa.int64()),
-                "pairs": pa.array([pairs] * (n + 1)),
-                "shard": pa.array([shard] * (n + 1), pa.int64()),
-                "found": pa.array([*answers, None], pa.binary()),
-                "types": pa.array([0] * n + [int((sums > 0).sum())], pa.int64()),
-                "tokens": pa.array([0] * n + [int(sums.sum(dtype=np.int64))], pa.int64()),
-            }
-        )
-
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in each_row(batches):
+            rows = group["rows"]
+            hashes = [unpack_sorted(row["hashes"]) for row in rows]
+            counts = np.concatenate([unpack(row["counts"], np.uint32) for row in rows])
+            distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
+            sums = np.bincount(place, counts, minlength=len(distinct)).astype(np.uint32)
+            parts = np.split(sums[place], np.cumsum([len(h) for h in hashes])[:-1])
+            shard = {"pairs": group["pairs"], "shard": group["shard"], "types": 0, "tokens": 0}
+            answers = [shard | {"block": row["block"], "found": pack(part)} for row, part in zip(rows, parts)]
+            answers.append(shard | {"types": int((sums > 0).sum()), "tokens": int(sums.sum(dtype=np.int64))})
+            yield pa.RecordBatch.from_pylist(answers, schema=fields)
+
+    names = ["block", "pairs", "shard", "found", "types", "tokens"]
+    fields = pa.schema(zip(names, [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]))
     schema = "block long, pairs boolean, shard long, found binary, types long, tokens long"
-    return asked.groupBy("shard", "pairs").applyInArrow(total, schema)
+    return by_shard(asked, ["shard", "pairs"]).mapInArrow(total, schema)
 
 
 @dataclass
