@@ -82,7 +82,8 @@ def find_stretches(row: dict) -> Stretches:
     first, last = first[valid[first]], last[valid[first]]
     text = np.searchsorted(at, first, side="right") - 1
     at_anchor = anchor[first]
-    suffix = span_hashes(sums, at_anchor, at_anchor + ANCHOR)
+    # The least hashes of many are small numbers; mixed again, they spread over all shards.
+    suffix = mix(span_hashes(sums, at_anchor, at_anchor + ANCHOR))
     return Stretches(data, at, ids, sums, first, last, doc_numbers(ids)[text], suffix, span_hashes(sums, first, last + LENGTH))
 
 
