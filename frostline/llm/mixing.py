@@ -26,7 +26,7 @@ from frostline.sources.tables import read_table
 SOURCE_WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MOST_COPIES = 2
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 5_000
 
 
 def source_targets(
