@@ -281,14 +281,21 @@ def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT)
     wanted = signed.filter("counts is not null").join(grouped, "set_id", "left_semi").drop("keys").dropDuplicates(["set_id"])
     wanted.select("set_id", "text_key", "n_shingles", "counts").write.parquet(f"{folder}/wanted")
     wanted = spark.read.parquet(f"{folder}/wanted")
-    wide_fragments(documents, wanted, n).write.parquet(f"{folder}/fragments")
-    fragments = spark.read.parquet(f"{folder}/fragments")
 
     alone = wanted.withColumn("component", F.col("set_id"))
-    links = materialize(linked(candidate_pairs(groups, alone, percent, False), fragments, wanted, percent))
+    candidate_pairs(groups, alone, percent, False).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    # Every set with a possible partner is in one of these pairs, so no other text is needed.
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted.select("set_id", "text_key").join(paired, "set_id", "left_semi").write.parquet(f"{folder}/paired")
+    wide_fragments(documents, spark.read.parquet(f"{folder}/paired"), n).write.parquet(f"{folder}/fragments")
+    fragments = spark.read.parquet(f"{folder}/fragments")
+
+    links = materialize(linked(pairs, fragments, wanted, percent))
     found = components(links)
     joined = wanted.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    missed = linked(candidate_pairs(groups, joined, percent, True), fragments, wanted, percent)
+    candidate_pairs(groups, joined, percent, True).write.parquet(f"{folder}/missed")
+    missed = linked(spark.read.parquet(f"{folder}/missed"), fragments, wanted, percent)
     found = components(links.unionAll(missed))
 
     rows = signed.select("doc_id", "text_key", "n_shingles", "set_id").join(found, "set_id", "left")
