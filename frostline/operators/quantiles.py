@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.session import materialize
+from frostline.session import materialize, store
 
 
 def _valid(c: str):
@@ -109,6 +109,27 @@ def sketch_columns(value: str, levels: Sequence[float], accuracy: int = 10000) -
     return [F.count(v).alias("_n"), F.percentile_approx(v, _probes(levels, accuracy), accuracy).alias("_a")]
 
 
+def quantile_bands(sketch: DataFrame, keys: Sequence[str], levels: Sequence[float], accuracy: int) -> DataFrame:
+    """Per key and level, the value band ``_blo`` to ``_bhi`` that should hold
+    the quantile; a stored table of a few rows per key."""
+    probes = _probes(levels, accuracy)
+    margin = 3.0 / accuracy
+    index = {q: i for i, q in enumerate(probes)}
+    bands = []
+    for q in levels:
+        lo_i, hi_i = index[min(1.0, max(0.0, q - margin))], index[min(1.0, max(0.0, q + margin))]
+        bands.append(F.struct(F.lit(q).alias("q"), F.col("_a")[lo_i].alias("_blo"), F.col("_a")[hi_i].alias("_bhi")))
+    found = materialize(sketch.select(*keys, "_n", "_a"))
+    per_level = found.select(*keys, F.inline(F.array(*bands)))
+    return store(_positions(found, keys, levels).join(per_level, [*keys, "q"]), "quantile_bands")
+
+
+def values_up_to_band(vals: DataFrame, band: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Values (``_v``) not above their band; those below it become NULL."""
+    against = vals.join(band.select(*keys, "q", "_blo", "_bhi"), list(keys)).where(F.col("_v") <= F.col("_bhi"))
+    return against.select(*keys, "q", F.when(F.col("_v") >= F.col("_blo"), F.col("_v")).alias("_bv"))
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -136,27 +157,13 @@ def exact_quantiles(
     keys = list(keys)
     levels = [float(q) for q in levels]
     vals = df.where(_valid(value)).select(*keys, F.col(value).cast("double").alias("_v"))
-    margin = 3.0 / accuracy
-    probes = _probes(levels, accuracy)
     if sketch is None:
         sketch = df.groupBy(*keys).agg(*sketch_columns(value, levels, accuracy))
-    index = {q: i for i, q in enumerate(probes)}
-    bands = []
-    for q in levels:
-        lo_i, hi_i = index[min(1.0, max(0.0, q - margin))], index[min(1.0, max(0.0, q + margin))]
-        bands.append(F.struct(F.lit(q).alias("q"), F.col("_a")[lo_i].alias("_blo"), F.col("_a")[hi_i].alias("_bhi")))
-    # One row per key and level.  AQE broadcasts it when the checkpointed size
-    # is under the broadcast threshold and sort-merge joins it otherwise.
-    band = materialize(
-        _positions(sketch.select(*keys, "_n", "_a"), keys, levels)
-        .join(sketch.select(*keys, F.inline(F.array(*bands))), [*keys, "q"])
-    )
+    band = quantile_bands(sketch, keys, levels, accuracy)
     # One scan: values below a band fall into one NULL bucket per key and
     # level, values inside it are counted per distinct value, values above
     # are dropped.  Both combine map-side, so the stored table is small.
-    against = vals.join(band.select(*keys, "q", "_blo", "_bhi"), keys).where(F.col("_v") <= F.col("_bhi"))
-    tagged = against.select(*keys, "q", F.when(F.col("_v") >= F.col("_blo"), F.col("_v")).alias("_bv"))
-    bucketed = materialize(tagged.groupBy(*keys, "q", "_bv").agg(F.count(F.lit(1)).alias("_c")))
+    bucketed = materialize(values_up_to_band(vals, band, keys).groupBy(*keys, "q", "_bv").agg(F.count(F.lit(1)).alias("_c")))
     counts = bucketed.groupBy(*keys, "q").agg(
         F.sum(F.when(F.col("_bv").isNull(), F.col("_c")).otherwise(0)).alias("_below"),
         F.sum(F.when(F.col("_bv").isNotNull(), F.col("_c")).otherwise(0)).alias("_inside"),
@@ -212,42 +219,14 @@ def approx_quantiles(
     return agg.select(*keys, F.inline(pairs)).select(*keys, F.col("q"), F.col("value"))
 
 
-# Groups up to this many rows are small enough for Spark's ``percentile``,
-# which merges each group's distinct values in one task.
-SINGLE_TASK_ROWS = 2_000_000
-
+def pooled_quantile(df: DataFrame, value: str, q: float, weight: str | None = None) -> float | None:
+    """Exact, linearly interpolated ``q``-quantile of a whole column.
 
-def grouped_quantile(
-    df: DataFrame,
-    keys: Sequence[str],
-    value,
-    q: float,
-    weight: str | None = None,
-    rows: int | None = None,
-    single_task_rows: int | None = None,
-) -> DataFrame:
-    """Exact, linearly interpolated ``q``-quantile of ``value`` per key.
-
-    ``weight`` holds small non-negative whole numbers and counts a value
-    that many times.  ``rows`` is the input's row count when the caller
-    already knows it.  Up to ``single_task_rows`` rows (default
-    :data:`SINGLE_TASK_ROWS`), Spark's
-    ``percentile`` aggregate is used; beyond that bound the values go
-    through :func:`exact_quantiles`, whose range partitioning splits a hot
-    key over many tasks.  Both paths give the same result.  Output:
-    ``*keys, value`` (``keys`` may be empty for one pooled quantile).
+    ``weight`` holds small non-negative whole numbers and counts a value that
+    many times.  None when there is no value.
     """
-    keys = list(keys)
-    val = F.col(value) if isinstance(value, str) else value
-    if rows is None:
-        rows = df.count()
-    if rows <= (SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows):
-        agg = F.percentile(val, F.lit(q)) if weight is None else F.percentile(val, F.lit(q), F.col(weight).cast("long"))
-        return df.groupBy(*keys).agg(agg.alias("value"))
-    group = keys or ["_all"]
-    vals = df.select(*keys, F.lit(0).alias("_all"), val.cast("double").alias("_q"), *([weight] if weight else []))
-    vals = vals.where(F.col("_q").isNotNull())
+    rows = df.select(F.lit(0).alias("_all"), F.col(value).alias("_q"), *([weight] if weight else []))
     if weight:
-        vals = vals.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col(weight).cast("int"))))
-    out = exact_quantiles(vals, group, "_q", [q])
-    return out.select(*keys, "value")
+        rows = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(weight).cast("int"))))
+    found = exact_quantiles(rows, ["_all"], "_q", [q]).first()
+    return None if found is None else found["value"]

@@ -18,7 +18,7 @@ from frostline.ml.boosting import BoostedQuantileModel, fit_boosted_quantile
 from frostline.operators import features as feat
 from frostline.operators.clean import clean_readings
 from frostline.operators.metrics import contest_scores
-from frostline.operators.quantiles import grouped_quantile
+from frostline.operators.quantiles import pooled_quantile
 from frostline.operators.targets import parse_targets
 from frostline.plans.feature_frame import MAIN_FEATURES, model_frame
 from frostline.plans.training import chronological_split, trainable_rows
@@ -33,7 +33,7 @@ BOOST_RATE = 0.3
 
 def with_peak_weights(rows: DataFrame, label: str, q: float = 0.8) -> DataFrame:
     """Weight 2 where the label is at or above the pooled ``q`` quantile."""
-    thr = grouped_quantile(rows, [], label, q).first()["value"]
+    thr = pooled_quantile(rows, label, q)
     return rows.withColumn("weight", F.when(F.col(label) >= thr, F.lit(2)).otherwise(F.lit(1)))
 
 

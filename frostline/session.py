@@ -50,6 +50,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder as Parquet and read it back.
+
+    The planner then knows the table's true size, so a small one is broadcast
+    before the other side of a join is shuffled.  A checkpointed table keeps
+    the size estimate of the plan that made it.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def sql_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Set a SQL configuration for the duration of a block, then restore it."""

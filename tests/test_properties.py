@@ -271,31 +271,54 @@ def test_exact_quantiles_with_coarse_sketches(spark, skewed, accuracy):
                 assert got[(k, q)] == pytest.approx(_np_quantile(vals, q)), (k, q, accuracy)
 
 
-def test_grouped_quantile_paths_agree_with_brute_force(spark, skewed):
-    # Weights 0-3 count each value that many times; "hot" holds two thirds of the rows.
-    rows = skewed.where("v IS NOT NULL AND NOT isnan(v)").withColumn("w", (F.abs(F.hash("v")) % 4).cast("int"))
-    data = {}
-    for r in rows.collect():
-        data.setdefault(r.k, []).extend([r.v] * r.w)
+def test_pooled_quantile_matches_brute_force(spark, skewed):
+    # Weights 0-3 count each value that many times.
+    rows = skewed.withColumn("w", (F.abs(F.hash("v")) % 4).cast("int"))
+    values = [(r.v, r.w) for r in rows.collect() if r.v is not None and not math.isnan(r.v)]
     for q in (0.0, 0.5, 0.9, 1.0):
-        for bound in (None, 0):
-            got = {r.k: r.value for r in quantiles.grouped_quantile(rows, ["k"], "v", q, "w", single_task_rows=bound).collect()}
-            for k, vals in data.items():
-                if vals:
-                    assert got[k] == pytest.approx(_np_quantile(vals, q)), (k, q, bound)
-        pooled = [quantiles.grouped_quantile(rows, [], F.col("v") * 2, q, single_task_rows=b).first()["value"] for b in (None, 0)]
-        expect = _np_quantile([r.v * 2 for r in rows.collect()], q)
-        assert pooled == pytest.approx([expect, expect])
-
-
-def test_boosting_distributed_quantiles_give_same_model(spark, planted, monkeypatch):
-    args = (["x1", "x2"], "y", 0.5, "w")
-    small = boosting.fit_boosted_quantile(planted, *args, rounds=3, max_depth=3, rate=0.5)
-    monkeypatch.setattr(quantiles, "SINGLE_TASK_ROWS", 0)
-    large = boosting.fit_boosted_quantile(planted, *args, rounds=3, max_depth=3, rate=0.5)
-    assert large.init == pytest.approx(small.init)
-    for a, b in zip(small.leaf_values, large.leaf_values):
-        assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
+        assert quantiles.pooled_quantile(rows, "v", q) == pytest.approx(_np_quantile([v for v, _ in values], q))
+        repeated = [v for v, w in values for _ in range(w)]
+        assert quantiles.pooled_quantile(rows, "v", q, "w") == pytest.approx(_np_quantile(repeated, q))
+    assert quantiles.pooled_quantile(rows.where("v > 1e9"), "v", 0.5) is None
+
+
+@pytest.mark.parametrize("alpha", [0.5, 0.9])
+def test_leaf_steps_never_raise_the_loss(spark, alpha):
+    rng = random.Random(5)
+    # Leaf 0 has its quantile near 0, leaf 1 far from it, leaf 2 a single row, leaf 3 only ties.
+    rows = [(0.0, rng.gauss(0, 0.01), rng.randint(1, 2)) for _ in range(30_000)]
+    rows += [(1.0, rng.gauss(40, 5), rng.randint(1, 2)) for _ in range(500)]
+    rows += [(2.0, -3.0, 1)] + [(3.0, 7.0, 2)] * 50
+    df = spark.createDataFrame(rows, "_leaf double, r double, w int")
+    steps = boosting.leaf_steps(df, F.col("r"), alpha, "w")
+    assert set(steps) == {0.0, 1.0, 2.0, 3.0} and steps[2.0] == -3.0 and steps[3.0] == 7.0
+    for leaf, step in steps.items():
+        r = np.array([x for k, x, _ in rows if k == leaf])
+        w = np.array([x for k, _, x in rows if k == leaf])
+
+        def loss(f):
+            d = r - f
+            return (w * np.maximum(alpha * d, (alpha - 1) * d)).sum()
+
+        best = loss(np.quantile(np.repeat(r, w), alpha))
+        assert loss(step) <= loss(0.0)
+        assert loss(step) <= best * 1.01 + 1e-9
+
+
+def test_quantile_bands_are_broadcast_without_shuffling_readings(spark, small_dir):
+    from frostline.session import sql_conf
+
+    readings = spark.read.parquet(os.path.join(small_dir, "reefer_readings.parquet"))
+    keys, levels = ["terminal_code"], [0.5, 0.9]
+    sketch = readings.groupBy(*keys).agg(*quantiles.sketch_columns("AvPowerCons", levels))
+    band = quantiles.quantile_bands(sketch, keys, levels, 10000)
+    values = readings.select(*keys, F.col("AvPowerCons").alias("_v"))
+    # A limit below the size of the readings and above that of the bands.
+    with sql_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "20000"):
+        with sql_conf(spark, "spark.sql.adaptive.enabled", "false"):
+            joined = quantiles.values_up_to_band(values, band, keys)
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_value_counts_rank_by_count_then_value(spark):
