@@ -9,7 +9,9 @@ Plain files stay splittable: lines are read with Spark's text source and
 numbered exactly from per-split line counts (``_metadata.file_block_start``
 orders a file's splits), so no file has to fit in one task.  ZIP archives
 are not splittable, so each archive is one task (``binaryFile`` +
-``mapInPandas``) and lines are emitted in bounded batches.
+``mapInPandas``) and lines are unpacked and emitted in bounded batches.
+Either way the source is read once: its lines are stored as Parquet, which
+the header check, the readings and the quarantine then read.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions import decimal_comma_number, parse_utc_text
 from frostline.schema import FEED_COLUMNS
+from frostline.session import store
 
 # Output names of the 14 feed columns; both supply spellings map to the last.
 SUPPLY_SPELLINGS = ("RemperatureSupply", "TemperatureSupply")
@@ -44,16 +49,18 @@ class MissingHeaderError(ValueError):
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line)`` of every text file under ``path``
     (a folder or glob); line numbers are 1-based and exact."""
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
         F.col("value").alias("line"),
     )
+    # Stored with its split positions: a second read could be split differently.
+    raw = store(raw, "export_lines")
     blocks = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_mid0"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
-    numbered = raw.join(blocks, ["file_name", "_block"])
+    numbered = raw.join(store(blocks, "export_blocks"), ["file_name", "_block"])
     return numbered.select(
         "file_name",
         (F.col("_offset") + F.col("_mid") - F.col("_mid0") + 1).alias("line_no"),
@@ -61,24 +68,26 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _member_batches(member: BinaryIO) -> Iterator[tuple[int, list[str]]]:
+    """First line number and lines of each batch of an unpacked member."""
+    text = io.TextIOWrapper(member, encoding="utf-8-sig", errors="replace", newline="\n")
+    start = 1
+    while lines := [line.removesuffix("\n") for line in islice(text, LINE_BATCH)]:
+        yield start, lines
+        start += len(lines)
+    if start == 1:
+        yield 1, [""]
+
+
 def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for content in pdf["content"]:
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for member in archive.namelist():
-                    text = archive.read(member).decode("utf-8", errors="replace")
-                    if text.startswith("﻿"):
-                        text = text[1:]
-                    lines = text.split("\n")
-                    for start in range(0, len(lines), LINE_BATCH):
-                        chunk = lines[start:start + LINE_BATCH]
-                        yield pd.DataFrame(
-                            {
-                                "file_name": member,
-                                "line_no": range(start + 1, start + 1 + len(chunk)),
-                                "line": chunk,
-                            }
-                        )
+                for name in archive.namelist():
+                    with archive.open(name) as member:
+                        for start, lines in _member_batches(member):
+                            numbers = range(start, start + len(lines))
+                            yield pd.DataFrame({"file_name": name, "line_no": numbers, "line": lines})
 
 
 def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +95,8 @@ def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``folder``; byte-order marks are stripped and invalid UTF-8 becomes
     U+FFFD."""
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).select("content")
-    return archives.mapInPandas(_archive_lines, "file_name string, line_no long, line string")
+    lines = archives.mapInPandas(_archive_lines, "file_name string, line_no long, line string")
+    return store(lines, "archive_lines")
 
 
 def parse_export_lines(
@@ -105,7 +115,7 @@ def parse_export_lines(
         F.split(F.regexp_replace("line", "^﻿", ""), ";", -1), lambda n: F.trim(n)
     )
     names = F.transform(names, lambda n: F.when(n.isin(*SUPPLY_SPELLINGS), F.lit("TemperatureSupply")).otherwise(n))
-    headers = clean.where(F.col("line_no") == 1).select("file_name", names.alias("_names"))
+    headers = store(clean.where(F.col("line_no") == 1).select("file_name", names.alias("_names")), "export_headers")
     if check_header:
         missing = headers.select(
             "file_name",
@@ -166,8 +176,7 @@ def ingest_csv_exports_lenient(spark: SparkSession, path: str, out_dir: str) ->
 
 def ingest_archives(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Typed readings from every ZIP archive of ``folder``."""
-    lines = read_archive_lines(spark, folder).repartition("file_name")
-    return ingest_exports(spark, lines, out_dir)
+    return ingest_exports(spark, read_archive_lines(spark, folder), out_dir)
 
 
 def read_exports_untyped(spark: SparkSession, path: str) -> DataFrame:

@@ -10,24 +10,35 @@ micro-batch replayed after a failure writes the same values again.
 With ``late_hours`` set, a reading counts only if it was delivered before
 its hour's end plus that lateness; later readings are counted separately
 as ``dropped_late``.  The rule depends only on each row, so the result does
-not depend on how deliveries are grouped into micro-batches.
+not depend on how deliveries are grouped into micro-batches.  An hour closes
+when the newest delivery time reaches that limit; it is then published once,
+and later readings change only its ``dropped_late``.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions import floor_hour
 from frostline.schema import EVENT_TIME, INGESTED, POWER, READINGS_SCHEMA, TERMINAL
+from frostline.session import materialize
 from frostline.streaming import versioned
 
 KEYS = [TERMINAL, "hour"]
 
 
+def _closes(late_hours: int):
+    return F.col("hour") + F.make_dt_interval(hours=F.lit(late_hours + 1))
+
+
 def hourly_load_stream(readings: DataFrame, late_hours: int | None = None) -> DataFrame:
-    """Streaming (or batch) aggregation of valid power per terminal and hour."""
+    """Streaming (or batch) aggregation of valid power per terminal and hour.
+
+    With ``late_hours``, ``newest_delivery`` is the hour's latest delivery time."""
     p = F.col(POWER)
     valid = readings.where(F.col(EVENT_TIME).isNotNull() & p.isNotNull() & ~F.isnan(p))
     rows = valid.withColumn("hour", floor_hour(EVENT_TIME))
@@ -35,22 +46,40 @@ def hourly_load_stream(readings: DataFrame, late_hours: int | None = None) -> Da
         return rows.groupBy(*KEYS).agg(
             (F.sum(POWER) / 1000.0).alias("load_kw"), F.count(F.lit(1)).alias("readings")
         )
-    closes = F.col("hour") + F.make_dt_interval(hours=F.lit(late_hours + 1))
-    counted = F.col(INGESTED) < closes
+    counted = F.col(INGESTED) < _closes(late_hours)
     return rows.groupBy(*KEYS).agg(
         (F.coalesce(F.sum(F.when(counted, p)), F.lit(0.0)) / 1000.0).alias("load_kw"),
         F.count_if(counted).alias("readings"),
         F.count_if(~counted).alias("dropped_late"),
+        F.max(INGESTED).alias("newest_delivery"),
     )
 
 
+def _closed_table(table: str) -> str:
+    return os.path.join(table, "closed")
+
+
+def publish_closed_hours(spark: SparkSession, table: str, late_hours: int, seq: int) -> None:
+    """Publish the hours closed by now that are new or dropped more readings.
+
+    Publishing again after a failure adds nothing."""
+    clock = versioned.high_water(spark, table)
+    hours = versioned.read_current(spark, table, KEYS)
+    closed = hours.where(_closes(late_hours) <= F.lit(clock)).drop("newest_delivery")
+    published = versioned.read_current(spark, _closed_table(table), KEYS)
+    if published is not None:
+        closed = closed.join(published, [*KEYS, "readings", "dropped_late"], "left_anti")
+    versioned.commit(spark, _closed_table(table), closed, seq=seq)
+    versioned.compact_when_long(spark, _closed_table(table), KEYS)
+
+
 def start(
     spark: SparkSession,
     source_dir: str,
     table: str,
     checkpoint: str,
     late_hours: int | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 16,
 ) -> StreamingQuery:
     """Process every delivery file now in ``source_dir`` and stop
     (``availableNow``); call again later to resume from ``checkpoint``."""
@@ -62,7 +91,15 @@ def start(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        versioned.commit(batch.sparkSession, table, batch, seq=batch_id)
+        session = batch.sparkSession
+        if late_hours is None:
+            versioned.commit(session, table, batch, seq=batch_id)
+        else:
+            rows = materialize(batch)
+            newest = rows.agg(F.max("newest_delivery")).first()[0]
+            versioned.commit(session, table, rows, seq=batch_id, high_water=newest)
+            publish_closed_hours(session, table, late_hours, batch_id)
+        versioned.compact_when_long(session, table, KEYS)
 
     return (
         hourly_load_stream(stream, late_hours)
@@ -74,8 +111,17 @@ def start(
     )
 
 
+def read_closed_hours(spark: SparkSession, table: str) -> DataFrame | None:
+    """The published hours of a stream with a lateness limit."""
+    return versioned.read_current(spark, _closed_table(table), KEYS)
+
+
 def read_hourly_load(spark: SparkSession, table: str) -> DataFrame:
-    """The maintained table: the newest value of every terminal-hour."""
-    cur = versioned.read_current(spark, table, KEYS)
-    cols = ["load_kw", "readings"] + (["dropped_late"] if "dropped_late" in cur.columns else [])
-    return cur.select(*KEYS, *cols)
+    """The newest value of every terminal-hour: published hours and, where the
+    stream has a lateness limit, those still open."""
+    current = versioned.read_current(spark, table, KEYS)
+    closed = read_closed_hours(spark, table)
+    if closed is None:
+        return current.drop("newest_delivery")
+    still_open = current.drop("newest_delivery").join(closed, KEYS, "left_anti")
+    return closed.unionByName(still_open)

@@ -18,6 +18,7 @@ from frostline.functions import floor_hour
 from frostline.operators.clean import clean_readings
 from frostline.operators.rollup import hourly_rollup
 from frostline.schema import EVENT_TIME, INGESTED, TERMINAL
+from frostline.session import store
 from frostline.streaming import versioned
 
 KEYS = [TERMINAL, EVENT_TIME]
@@ -46,8 +47,9 @@ def run_once(spark: SparkSession, table: str, readings: DataFrame, upto=None) ->
     if stats["n"] == 0:
         return None
     # Terminal-hours that received rows: at most terminals x hours of the
-    # batch's time span, so the set is broadcast to the semi-join.
-    touched = new.select(TERMINAL, floor_hour(EVENT_TIME).alias("_hour")).dropDuplicates()
+    # batch's time span.  Stored, so that the planner sees its size and
+    # broadcasts a small set instead of shuffling the readings.
+    touched = store(new.select(TERMINAL, floor_hour(EVENT_TIME).alias("_hour")).dropDuplicates(), "touched_hours")
     # Every reading delivered so far in the touched hours (a repeat of an
     # earlier delivery is collapsed by the cleaning dedup).  The time-range
     # filter reaches the scan, so stored row groups or date partitions
@@ -59,7 +61,9 @@ def run_once(spark: SparkSession, table: str, readings: DataFrame, upto=None) ->
         touched, [TERMINAL, "_hour"], "left_semi"
     )
     rolled = hourly_rollup(clean_readings(affected.drop("_hour"))).select(*ROLLUP_COLUMNS)
-    return versioned.commit(spark, table, rolled, high_water=stats["hi"])
+    name = versioned.commit(spark, table, rolled, high_water=stats["hi"])
+    versioned.compact_when_long(spark, table, KEYS)
+    return name
 
 
 def current_rollup(spark: SparkSession, table: str) -> DataFrame:

@@ -30,7 +30,9 @@ def apply_batch(spark: SparkSession, table: str, batch: DataFrame) -> str:
     """Merge one delivered batch into the table at ``table``."""
     rows = batch.where(F.col(EVENT_TIME).isNotNull()).select(*READING_COLUMNS)
     high = rows.agg(F.max(INGESTED)).first()[0]
-    return versioned.commit(spark, table, latest_per_key(rows), high_water=high)
+    name = versioned.commit(spark, table, latest_per_key(rows), high_water=high)
+    versioned.compact_when_long(spark, table, KEYS, order=[INGESTED], order_first=True)
+    return name
 
 
 def current_state(spark: SparkSession, table: str) -> DataFrame:

@@ -8,8 +8,9 @@ A table is a folder of immutable *versions* plus *commit markers*:
 Only versions with a marker are visible, so a job that dies part-way leaves
 nothing behind that readers see, and rerunning it writes a fresh attempt.
 Readers keep, per key, the row of the newest committed version (ties by a
-row order the writer supplies).  A ``base`` version (a compaction) hides all
-older versions, bounding what a read has to scan.  Nothing is ever deleted.
+row order the writer supplies).  A ``base`` version (a compaction) holds the
+state up to its sequence number and hides every version up to it, bounding what
+a read has to scan.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -32,29 +33,33 @@ def commits(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
-def committed(spark: SparkSession, table: str) -> list:
-    """Committed versions ordered by sequence (a small list of markers)."""
-    c = commits(spark, table)
-    return [] if c is None else sorted(c.collect(), key=lambda r: (r.seq, r.name))
-
+def visible(spark: SparkSession, table: str) -> list:
+    """Markers of the newest base and of the versions after it, in order.
 
-def next_seq(spark: SparkSession, table: str) -> int:
-    done = committed(spark, table)
-    return (done[-1].seq + 1) if done else 0
+    Their number stays small where writers call :func:`compact_when_long`."""
+    c = commits(spark, table)
+    if c is None:
+        return []
+    base = c.where(F.col("kind") == "base").agg(F.max("seq")).first()[0]
+    if base is not None:
+        c = c.where((F.col("seq") > base) | ((F.col("seq") == base) & (F.col("kind") == "base")))
+    return sorted(c.collect(), key=lambda r: (r.seq, r.name))
 
 
 def high_water(spark: SparkSession, table: str):
     """The latest committed high-water mark (for example a delivery time)."""
-    marks = [r.high_water for r in committed(spark, table) if r.high_water is not None]
-    return max(marks) if marks else None
+    c = commits(spark, table)
+    return None if c is None else c.agg(F.max("high_water")).first()[0]
 
 
 def commit(spark: SparkSession, table: str, rows: DataFrame, kind: str = "delta", high_water=None, seq: int | None = None) -> str:
     """Write ``rows`` as a new version, then its marker; return its name."""
-    seq = next_seq(spark, table) if seq is None else seq
+    if seq is None:
+        done = visible(spark, table)
+        seq = done[-1].seq + 1 if done else 0
     name = f"{seq:012d}-{uuid.uuid4().hex[:8]}"
     path = os.path.join(table, "versions", name)
-    rows.write.mode("errorifexists").parquet(path)
+    rows.withColumn("_seq", F.lit(seq).cast("long")).write.mode("errorifexists").parquet(path)
     marker = spark.createDataFrame([(name, seq, kind, high_water, None)], COMMIT_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").parquet(os.path.join(table, "commits", name))
     return name
@@ -68,18 +73,10 @@ def read_current(
 
     With ``order_first`` the greatest ``order`` wins whichever version has it,
     so committing old rows again changes nothing."""
-    done = committed(spark, table)
-    base = max((i for i, r in enumerate(done) if r.kind == "base"), default=0)
-    visible = done[base:]
-    if not visible:
+    names = [r.name for r in visible(spark, table)]
+    if not names:
         return None
-    parts = []
-    for r in visible:
-        df = spark.read.parquet(os.path.join(table, "versions", r.name))
-        parts.append(df.withColumn("_seq", F.lit(r.seq)))
-    allrows = parts[0]
-    for p in parts[1:]:
-        allrows = allrows.unionByName(p)
+    allrows = spark.read.parquet(*[os.path.join(table, "versions", name) for name in names])
     cols = [c for c in allrows.columns if c not in keys and c != "_seq"]
     content = F.xxhash64(*[F.col(c) for c in cols]).alias("_h")
     by_order = [F.col(c) for c in order]
@@ -92,9 +89,19 @@ def read_current(
 def compact(
     spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str] = (), order_first: bool = False
 ) -> str | None:
-    """Write the current state as a base version; older versions stay on
-    disk but are no longer read."""
-    cur = read_current(spark, table, keys, order, order_first=order_first)
-    if cur is None:
+    """Write the current state as a base version; the versions that it covers
+    stay on disk but are no longer read."""
+    done = visible(spark, table)
+    if not done:
         return None
-    return commit(spark, table, cur, kind="base", high_water=high_water(spark, table))
+    cur = read_current(spark, table, keys, order, order_first=order_first)
+    return commit(spark, table, cur, kind="base", high_water=high_water(spark, table), seq=done[-1].seq)
+
+
+def compact_when_long(
+    spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str] = (), order_first: bool = False,
+    versions: int = 20,
+) -> None:
+    """Compact once a read would scan more than ``versions`` versions."""
+    if len(visible(spark, table)) > versions:
+        compact(spark, table, keys, order, order_first)

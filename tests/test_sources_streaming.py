@@ -204,8 +204,44 @@ def test_stream_restart_equals_batch(spark, tmp_path, deliveries, late):
     hourly_load.start(spark, src, table, ckpt, late).awaitTermination()
     hourly_load.start(spark, src, table, ckpt, late).awaitTermination()
     got = _norm(hourly_load.read_hourly_load(spark, table).collect())
-    want = _norm(hourly_load.hourly_load_stream(deliveries, late).collect())
+    want = _norm(hourly_load.hourly_load_stream(deliveries, late).drop("newest_delivery").collect())
     assert got == want
     if late is not None:
         t2 = {r.hour.hour: r for r in hourly_load.read_hourly_load(spark, table).where("terminal_code = 'T2'").collect()}
         assert t2[0].readings == 0 and t2[0].load_kw == 0.0 and t2[0].dropped_late == 1
+
+
+def test_hours_are_published_once_when_they_close(spark, tmp_path):
+    src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+
+    def deliver(name, *rows):
+        _readings(spark, list(rows)).write.parquet(os.path.join(src, name))
+        hourly_load.start(spark, src, table, ckpt, 6).awaitTermination()
+        closed = hourly_load.read_closed_hours(spark, table)
+        return {r.hour.hour: (r.load_kw, r.readings, r.dropped_late) for r in closed.collect()}
+
+    assert deliver("d0", _row("v1", 0, 100.0, 50)) == {}
+    assert deliver("d1", _row("v2", 0, 50.0, 300)) == {}
+    # A delivery at 08:30 closes hour 0, whose limit is 07:00; hour 8 stays open.
+    assert deliver("d2", _row("v1", 8, 300.0, 30)) == {0: (0.15, 2, 0)}
+    assert deliver("d3", _row("v3", 0, 70.0, 9 * 60)) == {0: (0.15, 2, 1)}
+    rows = {r.hour.hour: (r.load_kw, r.readings) for r in hourly_load.read_hourly_load(spark, table).collect()}
+    assert rows == {0: (0.15, 2), 8: (0.3, 1)}
+
+
+def test_reads_scan_few_versions_after_many_batches(spark, tmp_path):
+    table = str(tmp_path / "long")
+    for i in range(12):
+        rows = spark.createDataFrame([("all", i), (f"k{i}", i)], "k string, v int")
+        versioned.commit(spark, table, rows)
+        versioned.compact_when_long(spark, table, ["k"], versions=4)
+        assert len(versioned.visible(spark, table)) <= 5
+    got = {r.k: r.v for r in versioned.read_current(spark, table, ["k"]).collect()}
+    assert got == {"all": 11} | {f"k{i}": i for i in range(12)}
+
+
+def test_archive_members_keep_lone_carriage_returns_and_empty_members():
+    # Lines made up for the test: a byte-order mark, a lone carriage return and an invalid byte.
+    content = b"\xef\xbb\xbfa;b\n1\r2;3\r\nx\xff"
+    assert list(exports._member_batches(io.BytesIO(content))) == [(1, ["a;b", "1\r2;3\r", "x\ufffd"])]
+    assert list(exports._member_batches(io.BytesIO(b""))) == [(1, [""])]
