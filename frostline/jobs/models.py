@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.functions import format_utc
+from frostline.jobs.rollups import CLEAN_TELEMETRY_SQL
 from frostline.jobs.timeline import backtest_grid
 from frostline.ml import boosting, clustering, gbt, linear
 from frostline.operators import forecasts, rollup
@@ -37,6 +38,22 @@ def prepare_training_split(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
+# Train and validation hours per terminal: observed hours with an observed hour a week earlier.
+PREPARE_TRAINING_SPLIT_SQL = f"""
+WITH clean AS ({CLEAN_TELEMETRY_SQL}),
+hours AS (SELECT DISTINCT terminal_code, date_trunc('hour', EventTime)::TIMESTAMP AS h FROM clean),
+known AS (SELECT terminal_code FROM clean GROUP BY 1
+          HAVING count(TemperatureAmbient) > 0 AND count(TemperatureSetPoint) > 0),
+trainable AS (SELECT a.terminal_code, a.h FROM hours a
+              JOIN hours b ON a.terminal_code = b.terminal_code AND b.h = a.h - INTERVAL 168 HOUR
+              JOIN known k ON a.terminal_code = k.terminal_code),
+cut AS (SELECT terminal_code, max(h) - INTERVAL 30 DAY AS split_date FROM trainable GROUP BY 1)
+SELECT terminal_code, split_date, count(*) FILTER (WHERE h < split_date)::BIGINT AS train_rows,
+       count(*) FILTER (WHERE h >= split_date)::BIGINT AS validation_rows, 30::INTEGER AS validation_days
+FROM trainable JOIN cut USING (terminal_code) GROUP BY 1, 2
+"""
+
+
 def export_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the training export and the full feature frame; return the export."""
     out = out_dir or work_dir(spark, "feature_export")
