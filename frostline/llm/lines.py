@@ -4,8 +4,9 @@ The number of sites of each line is estimated with one HyperLogLog sketch per
 line hash, merged by aggregation.  Only lines whose estimate is close to the
 threshold have their sites counted exactly.
 
-A document made mostly of such lines is a copy rather than a page with
-boilerplate; it stays whole, for document-level deduplication to handle.
+A text copied to many sites does not make its lines boilerplate: each distinct
+text counts for one of its sites.  A document made of nothing but such lines
+stays whole.
 """
 
 from __future__ import annotations
@@ -17,17 +18,23 @@ from frostline.session import work_dir
 from frostline.sources.tables import read_table
 
 LEAST_SITES = 10
+WORD = r"[^\x20\x09-\x0D]"
 SKETCH_ERROR = 0.1
 
 
 def line_table(documents: DataFrame, site: str) -> DataFrame:
-    """``text_key, pos, line, site`` as hashes, for every line that has a word."""
+    """``text_key, pos, line, site`` as hashes, for every line that has a word.
+
+    Each distinct text is there once, with one of its sites picked by hash.
+    """
     lines = documents.select(
         F.xxhash64("text").alias("text_key"),
         F.xxhash64(F.col(site), F.col(site).isNull()).alias("site"),
         F.posexplode(F.split("text", "\n")).alias("pos", "line"),
     )
-    return lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("line", F.xxhash64("line"))
+    worded = lines.filter(F.col("line").rlike(WORD)).withColumn("line", F.xxhash64("line"))
+    one_site = F.min_by("site", F.xxhash64("text_key", "site")).alias("site")
+    return worded.groupBy("text_key", "pos", "line").agg(one_site)
 
 
 def widespread(lines: DataFrame, least_sites: int = LEAST_SITES, error: float = SKETCH_ERROR) -> DataFrame:
@@ -45,7 +52,8 @@ def strip_boilerplate(documents: DataFrame, site: str = "source", least_sites: i
     """``documents`` without widespread lines; adds ``n_lines`` and ``n_removed``.
 
     Lines are compared byte for byte.  Lines without a word are never removed,
-    a null site is a site of its own, and null texts stay null.
+    nor is anything where no word would be left.  A null site is a site of its
+    own, and null texts stay null.
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "lines")
@@ -60,7 +68,7 @@ def strip_boilerplate(documents: DataFrame, site: str = "source", least_sites: i
     joined = documents.select("text", own.alias("_row"), F.xxhash64("text").alias("_text_key")).join(
         dropped, F.col("_text_key") == F.col("_key"), "left"
     )
-    removes = F.col("_drop").isNotNull() & (2 * F.length(kept) >= F.length("text"))
+    removes = F.col("_drop").isNotNull() & kept.rlike(WORD)
     cleaned = joined.select(
         F.col("_row").withField("text", F.when(removes, kept).otherwise(F.col("text"))).alias("_row"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).alias("n_lines"),

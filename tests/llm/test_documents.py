@@ -98,6 +98,15 @@ def test_lines_on_many_sites_go(corpus, corpus_rows):
     assert got[33] == corpus_rows[33][1] and got[34] is None and got[35] == ""
 
 
+def test_short_pages_lose_their_menu_and_copies_stay(spark):
+    menu = "Home | About us | Contact | Terms of use | Privacy"
+    pages = [(i, f"{menu}\nNews {i}.", f"s{i}") for i in range(12)]
+    copies = [(20 + i, "A story told once.\nIt has two lines.", f"s{i}") for i in range(12)]
+    table = spark.createDataFrame([*pages, *copies, (40, menu, "s1")], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in lines.strip_boilerplate(table).collect()}
+    assert got == {i: f"News {i}." for i, _, _ in pages} | {i: text for i, text, _ in copies} | {40: menu}
+
+
 def test_ids_equal_the_models_own_and_decode_back(corpus):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
