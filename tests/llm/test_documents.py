@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -41,6 +42,19 @@ def test_gibberish_is_rejected_and_prose_kept(spark):
     assert not judged.pop(99) and all(judged.values())
 
 
+def test_small_languages_have_bands_of_their_own(spark):
+    rng = random.Random(3)
+    greek = str.maketrans("abcdefghiklmnoprstuwy", "αβψδεφγηικλμνοπρστυωχ")
+    words = ["the", "cat", "sat", "near", "mat", "house", "red", "walk", "fine", "day", "summer", "water", "under", "stone"]
+    prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    rows = [(i, prose(3000), "en") for i in range(80)] + [(100 + i, prose(250).translate(greek), "el") for i in range(40)]
+    # A made-up language whose letters are harder to guess.
+    rows += [(200 + i, " ".join("".join(rng.choices("bdfgjklmpqvxz", k=5)) for _ in range(250)), "xx") for i in range(5)]
+    rows += [(300, prose(200) + "\n" + prose(200).translate(greek), "en")]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).filter("doc_id >= 200")
+    assert {r.doc_id for r in judged.collect() if r.kept} == {200, 201, 202, 203, 204, 300}
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_similar_groups_equal_all_pairs(corpus, corpus_rows, n, percent):
     sets = []
