@@ -263,14 +263,9 @@ def components(links: DataFrame) -> DataFrame:
         state = state.drop("before")
 
 
-def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id`` for every row.
-
-    Words are compared with A-Z in lower case.  Two documents are linked if
-    ``100 * common >= percent * union`` of their n-gram sets; ``component_id`` is
-    the smallest ``doc_id`` that links reach.  A document without words is linked
-    with nothing.  Sets are told apart by 64-bit hashes.
-    """
+def linked_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component`` for every row; ``component`` is
+    the same for linked texts only, and null without words."""
     spark = documents.sparkSession
     folder = work_dir(spark, "similar")
     set_table(documents, n, percent).write.parquet(f"{folder}/sets")
@@ -299,7 +294,18 @@ def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT)
     found = components(links.unionAll(missed))
 
     rows = signed.select("doc_id", "text_key", "n_shingles", "set_id").join(found, "set_id", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "set_id"))
+    return rows.withColumn("component", F.coalesce("component", "set_id")).drop("set_id")
+
+
+def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id`` for every row.
+
+    Words are compared with A-Z in lower case.  Two documents are linked if
+    ``100 * common >= percent * union`` of their n-gram sets; ``component_id`` is
+    the smallest ``doc_id`` that links reach.  A document without words is linked
+    with nothing.  Sets are told apart by 64-bit hashes.
+    """
+    rows = linked_rows(documents, n, percent)
     smallest = rows.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     ids = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return rows.join(smallest, "component", "left").select("doc_id", "text_key", "n_shingles", ids.alias("component_id"))
@@ -307,13 +313,18 @@ def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT)
 
 def keep_one_of_each(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
     """``documents`` with one row of each similar group, that of its smallest
-    ``doc_id``; rows without words all stay."""
-    grouped = similar_groups(documents, n, percent)
-    own = (F.col("n_shingles") == 0) | F.col("doc_id").eqNullSafe(F.col("component_id"))
-    kept = grouped.filter(own).groupBy("doc_id").agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("_n"))
-    kept = kept.withColumnRenamed("doc_id", "_id").withColumnRenamed("text_key", "_key")
-    match = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    return documents.join(kept, match, "left_semi").dropDuplicates(["doc_id"])
+    ``doc_id``; rows without words all stay.
+
+    Ids may be null or repeated: rows are told apart by id and text.
+    """
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    kept = linked_rows(documents, n, percent).filter("component is not null").groupBy("component").agg(first)
+    kept = kept.select("first.*").select(F.xxhash64("doc_id", F.col("doc_id").isNull(), "text_key").alias("_row"))
+    # One key for the join and for equal rows, so that texts are shuffled once.
+    keyed = documents.filter(worded).withColumn("_row", F.xxhash64("doc_id", F.col("doc_id").isNull(), F.xxhash64("text")))
+    chosen = keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*documents.columns)
+    return chosen.unionAll(documents.filter(~worded))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,16 @@ def test_similar_groups_equal_all_pairs(corpus, corpus_rows, n, percent):
     assert ordered(got.collect()) == ordered((i, len(s), least[g]) for i, s, g in zip(ids, sets, group))
 
 
+def test_unlike_texts_with_null_or_repeated_ids_stay(spark):
+    unlike = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(8)]
+    rows = [(None if i < 4 else 7, text) for i, text in enumerate(unlike)]
+    copies = [(None, unlike[0]), (9, unlike[1]), (7, unlike[4]), (3, unlike[5] + " end")]
+    wordless = [(None, None), (None, None), (7, ""), (7, " ")]
+    table = spark.createDataFrame(rows + copies + wordless, "doc_id long, text string").repartition(3)
+    want = [row for i, row in enumerate(rows) if i not in (1, 5)] + [copies[1], copies[3]] + wordless
+    assert ordered(similar.keep_one_of_each(table).collect()) == ordered(want)
+
+
 def test_repeats_equal_every_window(corpus, corpus_rows):
     last = 1 << 62
     texts = [(last if row[0] is None else row[0], (row[1] or "").encode()) for row in corpus_rows]
