@@ -126,6 +126,22 @@ def word_ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total), first
 
 
+def join_kept(data: np.ndarray, at: np.ndarray, words: Words, kept: np.ndarray) -> pa.Array:
+    """The ``kept`` words of each text, joined by one space."""
+    start, end, text = words.start[kept], words.end[kept], words.text[kept]
+    edge = np.zeros(len(data) + 1, np.int8)
+    edge[start] += 1
+    edge[end] -= 1
+    stays = np.cumsum(edge[:-1], dtype=np.int8).astype(bool)
+    # The byte after a word that is not its text's last is a separator.
+    joints = end[:-1][text[1:] == text[:-1]]
+    joined = data.copy()
+    joined[joints] = 32
+    stays[joints] = True
+    sizes = np.concatenate([[0], np.cumsum(stays)])
+    return pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(sizes[at]), pa.py_buffer(joined[stays])]).cast(pa.string())
+
+
 def count_words(texts: pa.Array) -> np.ndarray:
     """Number of words of each text; nulls have none."""
     counts = np.zeros(len(texts), np.int64)
