@@ -27,10 +27,11 @@ from frostline.sources.tables import read_table
 
 LENGTH = 20
 ANCHOR = 6
+LETTERS = 2
 BLOCK_BYTES = 1 << 20
 _LAST = np.iinfo(np.int64).max
 
-PHRASE = ["block", "place", "size", "first_doc", "first_start"]
+PHRASE = ["block", "place", "size", "times", "first_doc", "first_start"]
 PLACED = "block long, place int, size int, doc long, start int, times int, anchor long, hash long"
 KEPT = "doc_id long, n_words long, n_removed long, kept string"
 
@@ -112,26 +113,55 @@ def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield Block(row).placed(row["block"], place, np.full(len(place), LENGTH), np.zeros(len(place), np.int64))
 
 
-def compile_phrases(ids: list[int], listed: dict[str, np.ndarray]) -> ahocorasick.Automaton:
-    """An automaton over word numbers that names the phrases it meets."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+def spell(hashes: np.ndarray) -> str:
+    """Each word as ``LETTERS`` letters, the place in the word being part of a letter.
+
+    The automaton looks through all continuations of a state, so a few letters are
+    much faster than one number for each word of the block.
+    """
+    numbers = np.unique(hashes, return_inverse=True)[1]
+    base = int(np.ceil((numbers.max(initial=0) + 1) ** (1 / LETTERS)))
+    letters = [numbers // base**k % base + k * base + 1 for k in range(LETTERS)]
+    return np.stack(letters, axis=1).astype("<u4").tobytes().decode("utf-32-le")
+
+
+def join_neighbours(listed: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Phrases whose windows follow each other both here and where they occur first,
+    as one.  Those that occur again in the same block stay apart, for the other place
+    may hold only some of them."""
+    order = np.argsort(listed["place"])
+    place, size, times, doc, start = (listed[name][order].astype(np.int64) for name in PHRASE[1:])
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (place[1:] != place[:-1] + size[:-1] - LENGTH + 1) | (times[1:] > 1) | (times[:-1] > 1)
+    new[1:] |= (doc[1:] != doc[:-1]) | (np.diff(start) != np.diff(place))
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(order)) - 1
+    return {"place": place[first], "size": place[last] + size[last] - place[first], "first_doc": doc[first], "first_start": start[first]}
+
+
+def compile_phrases(spelled: str, listed: dict[str, np.ndarray]) -> ahocorasick.Automaton:
+    """An automaton that names the phrases it meets."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     # Of equal phrases the one with the earliest first occurrence is added last and stays.
-    for i in np.lexsort((listed["first_start"], listed["first_doc"]))[::-1].tolist():
-        place = listed["place"][i]
-        automaton.add_word(tuple(ids[place : place + listed["size"][i]]), i)
+    order = np.lexsort((listed["first_start"], listed["first_doc"]))[::-1]
+    begin = LETTERS * listed["place"][order]
+    end = begin + LETTERS * listed["size"][order]
+    for i, start, stop in zip(order.tolist(), begin.tolist(), end.tolist()):
+        automaton.add_word(spelled[start:stop], i)
     automaton.make_automaton()
     return automaton
 
 
 def later_words(block: Block, listed: dict[str, np.ndarray]) -> np.ndarray:
     """Which words lie in an occurrence of a phrase that is not its first."""
-    ids = np.unique(block.words.hash, return_inverse=True)[1].tolist()
-    automaton = compile_phrases(ids, listed)
-    edge = np.zeros(len(ids) + 1, np.int64)
+    spelled, listed = spell(block.words.hash), join_neighbours(listed)
+    automaton = compile_phrases(spelled, listed)
+    edge = np.zeros(len(block.words.hash) + 1, np.int64)
     for text, (start, end) in enumerate(zip(block.first[:-1].tolist(), block.first[1:].tolist())):
-        met = list(automaton.iter(tuple(ids[start:end]))) if end - start >= LENGTH else []
+        met = list(automaton.iter(spelled, LETTERS * start, LETTERS * end)) if end - start >= LENGTH else []
         if met:
             last, phrase = np.array(met).T
+            last = last // LETTERS - start
             begin = last + 1 - listed["size"][phrase]
             doc, first_doc = block.docs[text], listed["first_doc"][phrase]
             later = (first_doc < doc) | (first_doc == doc) & (listed["first_start"][phrase] < begin)
