@@ -26,6 +26,8 @@ _FOLD[65:91] += 32
 _FOLDED_CODES = _CODES[_FOLD]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Every ASCII character but letters and digits.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers = {_M: np.ones(1, np.uint64), _M_INVERSE: np.ones(1, np.uint64)}
 
 
@@ -97,10 +99,11 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * powers(_M_INVERSE, len(sums))[start] + (end - start).astype(np.uint64))
 
 
-def find_words(data: np.ndarray, at: np.ndarray, fold_case: bool = True) -> Words:
-    """Words of the texts with boundaries ``at``; ``fold_case`` lower-cases A-Z."""
+def find_words(data: np.ndarray, at: np.ndarray, fold_case: bool = True, separators: np.ndarray = _IS_SPACE) -> Words:
+    """Words of the texts with boundaries ``at``; ``fold_case`` lower-cases A-Z.
+    ``separators`` says for each byte whether it stands between words."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~separators[data]
     begins = inside[1:-1] & ~inside[:-2]
     cuts = at[1:-1]
     cuts = cuts[cuts < len(data)]
