@@ -5,14 +5,16 @@ in fewer n-grams than there are fragments agree on at least one whole fragment,
 so a set is looked up by its fragments' hashes.  A passage that many documents
 share fills no fragment of a different document and brings up no pairs.
 
-Sets that agree on a fragment are compared by how many n-grams each has in 256
+Sets that agree on a fragment are compared by how many n-grams each has in many
 narrow fragments: the summed differences bound the true difference from below.
 Pairs that pass are counted exactly: the overlap of each wide fragment is counted
 on its own and the counts are summed per pair.
 
-Within a group only enough pairs are taken to connect it.  A second round takes
-every pair that passes the bound and is still unconnected, so no link that would
-join two groups is lost, however large a group of copies is.
+Within a group only enough pairs are taken to connect it.  In a second round the sets
+that may still be similar to one of another group are put into clusters, and all
+pairs of a cluster are counted where its sets lie.  Only links that join groups
+leave the task, so pages that share a template and little else make no table of
+pairs, and no link that would join two groups is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +39,11 @@ BLOCK_SETS = 4_000
 #: Copies of a set that one task has met already are looked up once.
 REMEMBERED = 1_000_000
 FILTER_BITS = 1 << 26
+#: What a task holds of a cluster; larger ones are cut into blocks that meet in pairs.
+CLUSTER_SETS = 2_000
+CLUSTER_GRAMS = 500_000
+#: N-grams in fewer sets are counted pair by pair, others as columns of a matrix.
+FREQUENT = 32
 
 
 def most_difference(size: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -133,10 +140,18 @@ def set_table(documents: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def narrow_counts(grams: np.ndarray) -> np.ndarray:
-    counts = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256)
+    """How many n-grams are in each of 2**k narrow fragments, up to eight on average."""
+    bits = max(8, (max(len(grams), 1) - 1).bit_length() - 3)
+    counts = np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
     return np.minimum(counts, 255).astype(np.uint8)
 
 
+def halved(counts: np.ndarray) -> np.ndarray:
+    """The counts of fragments twice as wide."""
+    wide = counts[..., ::2].astype(np.uint16) + counts[..., 1::2]
+    return np.minimum(wide, 255).astype(np.uint8)
+
+
 def lookup_groups(sets: DataFrame) -> DataFrame:
     """Distinct groups of sets that share a key, as ``members``; large groups are
     cut into blocks that meet in pairs."""
@@ -150,48 +165,59 @@ def lookup_groups(sets: DataFrame) -> DataFrame:
     return placed.agg(F.sort_array(F.collect_set("set_id")).alias("members")).select("members").distinct()
 
 
-def connecting_pairs(sets: np.ndarray, sizes: np.ndarray, counts: np.ndarray, group: np.ndarray, percent: int, every: bool) -> tuple[list, list]:
-    """Pairs that may be similar and are in different groups: enough to connect
-    the members, or ``every`` one."""
-    counts = counts.astype(np.int16)
+def connecting_pairs(sets: np.ndarray, sizes: np.ndarray, counts: list[bytes], group: np.ndarray, percent: int) -> tuple[list, list]:
+    """Pairs that may be similar and are in different groups, enough to connect all
+    members that such pairs connect."""
+    width = np.array([len(c) for c in counts])
+    # Similar sets have equal widths, or one has twice the other's.
+    tables = {}
+    for w in np.unique(width).tolist():
+        same, double = np.flatnonzero(width == w), np.flatnonzero(width == 2 * w)
+        alike, finer = (np.frombuffer(b"".join(counts[i] for i in own), np.uint8) for own in (same, double))
+        tables[w] = np.concatenate([same, double]), np.concatenate([alike, halved(finer)]).reshape(-1, w)
     a, b = [], []
-    left = np.arange(len(sets))
-    queue: list[int] = []
-    while len(left):
-        if every or not queue:
-            at, left = left[0], left[1:]
-        else:
+    waiting = np.ones(len(sets), dtype=bool)
+    for first in range(len(sets)):
+        queue = [first] if waiting[first] else []
+        waiting[first] = False
+        while queue:
             at = queue.pop()
-        apart = np.abs(counts[left] - counts[at]).sum(1, dtype=np.int64)
-        near = (apart <= most_difference(sizes[left] + sizes[at], percent)) & (group[left] != group[at])
-        a += [sets[at]] * int(near.sum())
-        b += sets[left[near]].tolist()
-        if not every:
-            queue += left[near].tolist()
-            left = left[~near]
+            own = np.frombuffer(counts[at], np.uint8)
+            for w, row in ((len(own), own), (len(own) // 2, halved(own))):
+                if w not in tables:
+                    continue
+                members, table = tables[w]
+                left = np.flatnonzero(waiting[members] & (group[members] != group[at]))
+                other = members[left]
+                apart = (np.maximum(table[left], row) - np.minimum(table[left], row)).sum(1, dtype=np.int64)
+                near = other[apart <= most_difference(sizes[other] + sizes[at], percent)]
+                waiting[near] = False
+                a += [sets[at]] * len(near)
+                b += sets[near].tolist()
+                queue += near.tolist()
     return a, b
 
 
-def candidate_pairs(groups: DataFrame, sets: DataFrame, percent: int, every: bool) -> DataFrame:
-    """``a, b`` pairs of set ids; ``sets`` has ``set_id, n_shingles, counts, component``."""
+def candidate_pairs(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` pairs of set ids that connect all sets of different components that
+    may be similar; ``sets`` has ``set_id, n_shingles, counts, component``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [], []
             for row in batch["members"]:
                 m = row.values
-                counts = np.frombuffer(b"".join(m.field("counts").to_pylist()), np.uint8).reshape(-1, 256)
-                columns = [m.field(name).to_numpy() for name in ("set_id", "n_shingles")]
-                found = connecting_pairs(*columns, counts, m.field("component").to_numpy(), percent, every)
+                columns = [m.field(name).to_numpy() for name in ("set_id", "n_shingles", "component")]
+                found = connecting_pairs(*columns[:2], m.field("counts").to_pylist(), columns[2], percent)
                 a += found[0]
                 b += found[1]
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    placed = groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("set_id")).join(sets, "set_id")
+    placed = groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("set_id"))
+    components = placed.join(sets.select("set_id", "component"), "set_id").groupBy("group")
+    mixed = components.agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("group")
     member = F.struct("set_id", "n_shingles", "counts", "component")
-    listed = placed.groupBy("group").agg(F.sort_array(F.collect_list(member)).alias("members"))
-    if every:
-        listed = listed.filter(F.size(F.array_distinct("members.component")) > 1)
+    listed = placed.join(mixed, "group", "left_semi").join(sets, "set_id").groupBy("group").agg(F.sort_array(F.collect_list(member)).alias("members"))
     pairs = listed.select("members").mapInArrow(compare, "a long, b long")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -246,6 +272,82 @@ def linked(pairs: DataFrame, fragments: DataFrame, sizes: DataFrame, percent: in
     return common.filter(100 * F.col("common") >= percent * union).select("a", "b")
 
 
+def common_grams(grams: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """How many n-grams each two of ``count`` sets share."""
+    order = np.argsort(grams, kind="stable")
+    grams, owner = grams[order], owner[order]
+    new = np.flatnonzero(np.diff(grams, prepend=grams[:1] - 1))
+    times = np.diff(np.append(new, len(grams)))
+    number, often = np.repeat(np.arange(len(new)), times), np.repeat(times, times) >= FREQUENT
+    common = np.zeros(count * count, np.int64)
+    rare_number, rare_owner = number[~often], owner[~often]
+    for apart in range(1, FREQUENT - 1):
+        same = np.flatnonzero(rare_number[:-apart] == rare_number[apart:])
+        if not len(same):
+            break
+        np.add.at(common, rare_owner[same] * count + rare_owner[same + apart], 1)
+    common = common.reshape(count, count)
+    common += common.T
+    column = np.unique(number[often], return_inverse=True)[1]
+    for start in range(0, int(column.max(initial=-1)) + 1, 4096):
+        own = (column >= start) & (column < start + 4096)
+        table = np.zeros((count, 4096), np.float32)
+        table[owner[often][own], column[own] - start] = 1
+        common += (table @ table.T).astype(np.int64)
+    return common
+
+
+def joining_links(sets: np.ndarray, component: np.ndarray, parts: list[tuple[np.ndarray, np.ndarray]], percent: int) -> tuple[list, list]:
+    """Links between different components, enough to connect what they connect.
+    ``parts`` has the n-grams of each fragment and the set that each is in."""
+    sizes, common = np.zeros(len(sets), np.int64), np.zeros((len(sets), len(sets)), np.int64)
+    for grams, owner in parts:
+        sizes += np.bincount(owner, minlength=len(sets))
+        common += common_grams(grams, owner, len(sets))
+    similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    similar &= component[:, None] != component
+    a, b, waiting = [], [], np.ones(len(sets), dtype=bool)
+    for first in range(len(sets)):
+        queue = [first] if waiting[first] else []
+        waiting[first] = False
+        while queue:
+            at = queue.pop()
+            met = np.flatnonzero(similar[at] & waiting)
+            waiting[met] = False
+            a += [sets[at]] * len(met)
+            b += sets[met].tolist()
+            queue += met.tolist()
+    return a, b
+
+
+def links_in_clusters(clusters: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` links between the components of each cluster; ``clusters`` has
+    ``set_id, cluster, n_shingles, component``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch["members"]:
+                m = row.values
+                sets, first, owner = np.unique(m.field("set_id").to_numpy(), return_index=True, return_inverse=True)
+                grams = m.field("grams")
+                parts, fragment = [], m.field("fragment").to_numpy()
+                for f in range(WIDE_FRAGMENTS):
+                    own = np.flatnonzero(fragment == f)
+                    lists = grams.take(pa.array(own))
+                    parts.append((lists.flatten().to_numpy(), np.repeat(owner[own], lists.value_lengths().to_numpy())))
+                links = joining_links(sets, m.field("component").to_numpy()[first], parts, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in links], names=["a", "b"])
+
+    blocks = F.greatest(F.count("*") / CLUSTER_SETS, F.sum("n_shingles") / CLUSTER_GRAMS)
+    sized = clusters.groupBy("cluster").agg(F.ceil(blocks).alias("blocks"))
+    own = clusters.join(sized, "cluster").withColumn("own", F.pmod("set_id", "blocks"))
+    placed = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = placed.select("set_id", "component", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    member = F.struct("set_id", "component", "fragment", "grams")
+    listed = placed.join(fragments, "set_id").groupBy("cluster", "i", "j").agg(F.collect_list(member).alias("members"))
+    return listed.select("members").mapInArrow(count, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``set_id, component``: the smallest id that each linked node reaches."""
     both = materialize(links.unionAll(links.select("b", "a")).toDF("set_id", "next"))
@@ -278,7 +380,7 @@ def linked_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
     wanted = spark.read.parquet(f"{folder}/wanted")
 
     alone = wanted.withColumn("component", F.col("set_id"))
-    candidate_pairs(groups, alone, percent, False).write.parquet(f"{folder}/pairs")
+    candidate_pairs(groups, alone, percent).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     # Every set with a possible partner is in one of these pairs, so no other text is needed.
     paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -289,9 +391,10 @@ def linked_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
     links = materialize(linked(pairs, fragments, wanted, percent))
     found = components(links)
     joined = wanted.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    candidate_pairs(groups, joined, percent, True).write.parquet(f"{folder}/missed")
-    missed = linked(spark.read.parquet(f"{folder}/missed"), fragments, wanted, percent)
-    found = components(links.unionAll(missed))
+    open_pairs = candidate_pairs(groups, joined, percent)
+    clusters = components(open_pairs).withColumnRenamed("component", "cluster")
+    clusters = clusters.join(joined.select("set_id", "n_shingles", "component"), "set_id")
+    found = components(links.unionAll(links_in_clusters(clusters, fragments, percent)))
 
     rows = signed.select("doc_id", "text_key", "n_shingles", "set_id").join(found, "set_id", "left")
     return rows.withColumn("component", F.coalesce("component", "set_id")).drop("set_id")

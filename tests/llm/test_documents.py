@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -174,3 +175,26 @@ def test_empty_tables(empty):
         mixing.mix_copies(empty),
     ):
         assert result.collect() == []
+
+
+def test_pages_of_one_template_make_few_pairs(spark):
+    """400 pages just under the threshold, and one that is above it with another."""
+    template = [f"t{i}" for i in range(340)]
+    own = [[f"p{i}x{k}" for k in range(44)] for i in range(401)]
+    pages = [" ".join(template + words) for words in own[:400]] + [" ".join(template + own[7][:40] + own[400][:4])]
+    table = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string").repartition(4)
+    linked = similar.similar_groups(table).filter("component_id <> doc_id")
+    assert [tuple(row) for row in linked.select("doc_id", "component_id").collect()] == [(400, 7)]
+
+
+@pytest.mark.parametrize("sizes", [(300, 300), (500, 530), (6000, 6500)])
+def test_pairs_only_connect(sizes):
+    rng = np.random.default_rng(1)
+    shared = rng.integers(0, 1 << 63, sizes[0], np.uint64)
+    sets = [np.sort(np.append(shared, rng.integers(0, 1 << 63, size // 10, np.uint64))) for size in sizes * 30]
+    unlike = [np.sort(rng.integers(0, 1 << 63, sizes[0], np.uint64)) for _ in range(5)]
+    counts = [similar.narrow_counts(grams).tobytes() for grams in sets + unlike]
+    ids, count = np.arange(len(counts)), np.array([len(grams) for grams in sets + unlike])
+    assert len(similar.connecting_pairs(ids, count, counts, ids, 80)[0]) == len(sets) - 1
+    common = similar.common_grams(np.concatenate(sets), np.repeat(np.arange(len(sets)), count[: len(sets)]), len(sets))
+    assert [common[0, i] for i in range(1, len(sets))] == [len(np.intersect1d(sets[0], other)) for other in sets[1:]]
