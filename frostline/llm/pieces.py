@@ -15,15 +15,16 @@ sum of piece scores would not.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
@@ -31,8 +32,13 @@ from frostline.llm.words import chunks, prefix_sums, span_hashes
 from frostline.sources.tables import read_table
 
 MARK = "▁"
-#: A worker forgets its encoded words beyond this number.
+#: A worker forgets its encoded words beyond so many words or ids (some 16 MB each),
+#: and which pieces follow each other beyond so many pairs (some 30 MB).
 MOST_WORDS = 500_000
+MOST_IDS = 4_000_000
+MOST_PAIRS = 400_000
+#: Above all code points and below the sum of them and any number of pieces.
+PAIR = 1 << 22
 
 
 def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -47,11 +53,12 @@ class Pieces:
 
     def __init__(self, model: bytes):
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.codes: dict[str, tuple[int, ...]] = {}
+        self.size = len(vocabulary)
+        self.number: dict[str, int] = {}
         self.score: dict[str, float] = {}
         self.text: list[bytes] = []
         self.byte = [0] * 256
-        for i in range(len(vocabulary)):
+        for i in range(self.size):
             piece = vocabulary.id_to_piece(i)
             if vocabulary.is_byte(i):
                 self.byte[int(piece[3:5], 16)] = i
@@ -59,16 +66,16 @@ class Pieces:
             elif vocabulary.is_control(i) or vocabulary.is_unknown(i):
                 self.text.append(b"")
             else:
-                self.codes[piece] = (i,)
+                self.number[piece] = i
                 self.score[piece] = vocabulary.get_score(i)
                 self.text.append(piece.replace(MARK, " ").encode())
         if any(MARK in piece.lstrip(MARK) for piece in self.score):
             raise ValueError("the model has pieces that reach over a word's beginning")
-        # Beginnings of pieces that are no pieces themselves have no ids.
+        # Beginnings of pieces that are no pieces themselves have no number.
         for piece in self.score:
             for end in range(1, len(piece)):
-                self.codes.setdefault(piece[:end], ())
-        self.follows: dict[tuple[str, str], bool] = {}
+                self.number.setdefault(piece[:end], -1)
+        self.follows: dict[int, bool] = {}
 
     def merge(self, text: str) -> list[str]:
         """BPE by definition: join the best-scored neighbours, leftmost first."""
@@ -80,21 +87,18 @@ class Pieces:
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
         return parts
 
-    def may_follow(self, before: str, piece: str) -> bool:
-        key = (before, piece)
-        known = self.follows.get(key)
-        if known is None:
-            if len(self.follows) > 2 * MOST_WORDS:
-                self.follows.clear()
-            known = self.follows[key] = self.merge(before + piece) == ([before, piece] if before else [piece])
+    def may_follow(self, pair: int, before: str, piece: str) -> bool:
+        if len(self.follows) > MOST_PAIRS:
+            self.follows.clear()
+        known = self.follows[pair] = self.merge(before + piece) == ([before, piece] if before else [piece])
         return known
 
-    def encode_words(self, words: list[str]) -> Iterator[tuple[int, ...]]:
+    def encode_words(self, words: list[str]) -> Iterator[list[int]]:
         """Ids of each of the sorted ``words``."""
-        codes, follows = self.codes, self.follows
-        # For each prefix of the word at hand: the last piece of its encoding, all its
-        # ids, and where a piece may begin that reaches beyond the prefix.
-        last, encoded, open_starts = [""], [()], [()]
+        numbers, follows, size = self.number, self.follows, self.size
+        # For each prefix of the word at hand: the last piece of its encoding, where that
+        # begins, and where a piece may begin that reaches beyond the prefix.
+        last, begins, open_starts = [-1], [0], [()]
         previous = ""
         for word in words:
             shared = 0
@@ -102,26 +106,38 @@ class Pieces:
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :], encoded[shared + 1 :], open_starts[shared + 1 :]
+            del last[shared + 1 :], begins[shared + 1 :], open_starts[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 found, still_open = None, []
                 for start in (*open_starts[-1], end - 1):
                     piece = word[start:end]
-                    code = codes.get(piece)
-                    if code is None:
-                        if start < end - 1:
-                            continue
-                        code = tuple(self.byte[b] for b in piece.encode())
+                    number = numbers.get(piece)
+                    if start == end - 1 and (number is None or number < 0):
+                        number = size + ord(piece)  # a character that is spelled in bytes
+                    elif number is None:
+                        continue
                     still_open.append(start)
-                    if found is None and (code or start == end - 1):
-                        known = follows.get((last[start], piece))
-                        if known or (known is None and self.may_follow(last[start], piece)):
-                            found = piece, encoded[start] + (code or tuple(self.byte[b] for b in piece.encode()))
+                    if found is None and number >= 0:
+                        pair = last[start] * PAIR + number
+                        known = follows.get(pair)
+                        if known or (known is None and self.may_follow(pair, word[begins[start] : start], piece)):
+                            found = number, start
                 last.append(found[0])
-                encoded.append(found[1])
+                begins.append(found[1])
                 open_starts.append(still_open)
             previous = word
-            yield encoded[-1]
+            yield self.trace(last, begins)
+
+    def trace(self, last: list[int], begins: list[int]) -> list[int]:
+        """The ids of the whole word, read from its end."""
+        ids, end = [], len(last) - 1
+        while end:
+            if last[end] < self.size:
+                ids.append(last[end])
+            else:
+                ids += [self.byte[b] for b in reversed(chr(last[end] - self.size).encode())]
+            end = begins[end]
+        return ids[::-1]
 
 
 class Encoder:
@@ -130,10 +146,14 @@ class Encoder:
     def __init__(self, model: bytes):
         self.pieces = Pieces(model)
         self.forget()
+        self.spelling = np.frombuffer(b"".join(self.pieces.text), np.uint8)
+        self.length = np.array([len(t) for t in self.pieces.text])
+        self.start = np.cumsum(self.length) - self.length
 
     def forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.pool: list[tuple[int, ...]] = []
+        """Start anew: sorted hashes of words, where their ids begin, how many, and all ids."""
+        self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.count, self.pool = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         texts = pc.replace_substring(pc.fill_null(texts, ""), MARK, " ")
@@ -146,6 +166,24 @@ class Encoder:
         offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
 
+    def learn(self, new: dict[str, int]) -> None:
+        """Encode the words of ``new``, which has their hashes."""
+        words = sorted(new)
+        hashes = np.fromiter((new[word] for word in words), np.uint64, len(words))
+        ids = array("i")
+        ends = []
+        for own in self.pieces.encode_words(words):
+            ids.extend(own)
+            ends.append(len(ids))
+        ends = np.array(ends, np.int64)
+        count = np.diff(ends, prepend=0)
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        self.place = np.insert(self.place, at, (len(self.pool) + ends - count)[order])
+        self.count = np.insert(self.count, at, count[order])
+        self.known = np.insert(self.known, at, hashes[order])
+        self.pool = np.concatenate([self.pool, np.frombuffer(ids, np.int32)])
+
     def encode_chunk(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(at) - 1, np.int64)
@@ -156,29 +194,19 @@ class Encoder:
         start = np.flatnonzero(begins)
         end = np.append(start[1:], len(data))
         hashes, first, word = np.unique(span_hashes(prefix_sums(data), start, end), return_index=True, return_inverse=True)
-        if len(self.place) > MOST_WORDS:
-            self.forget()
         raw = data.tobytes()
-        new = {raw[start[i] : end[i]].decode().replace(" ", MARK): h for h, i in zip(hashes.tolist(), first) if h not in self.place}
-        ordered = sorted(new)
-        for text, ids in zip(ordered, self.pieces.encode_words(ordered)):
-            self.place[new[text]] = len(self.pool)
-            self.pool.append(ids)
-        own = [self.pool[self.place[h]] for h in hashes.tolist()]
-        sizes = np.fromiter(map(len, own), np.int64, len(own))
-        flat = np.fromiter(chain.from_iterable(own), np.int32, int(sizes.sum()))
-        places = np.cumsum(sizes) - sizes
-        found = flat[gather(places[word], sizes[word])]
-        total = np.concatenate([[0], np.cumsum(sizes[word])])
-        cut = total[np.searchsorted(start, at)]
-        return found, np.diff(cut)
+        if len(self.known) > MOST_WORDS or len(self.pool) > MOST_IDS:
+            self.forget()
+        missing = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
+        self.learn({raw[start[first[i]] : end[first[i]]].decode().replace(" ", MARK): hashes[i] for i in missing})
+        own = np.searchsorted(self.known, hashes)
+        sizes = self.count[own][word].astype(np.int64)
+        found = self.pool[gather(self.place[own][word], sizes)]
+        total = np.concatenate([[0], np.cumsum(sizes)])
+        return found, np.diff(total[np.searchsorted(start, at)])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Texts of the id lists, without the space that encoding puts first."""
-        if not hasattr(self, "spelling"):
-            self.spelling = np.frombuffer(b"".join(self.pieces.text), np.uint8)
-            self.length = np.array([len(t) for t in self.pieces.text])
-            self.start = np.cumsum(self.length) - self.length
         texts = []
         for row in ids:
             own = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
@@ -221,10 +249,25 @@ def decode_texts(encoded: DataFrame, model_path: str, tokens: str = "tokens", ou
     return encoded.withColumn(out, decode(tokens))
 
 
+def encode_and_restore(text: str | Column, model: Broadcast) -> Column:
+    """Column function: ``tokens`` of a text and ``restored``, whether decoding them
+    gives the text back.  One worker does both, with one vocabulary."""
+
+    @F.arrow_udf("struct<tokens:array<int>,restored:boolean>")
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = task_encoder(model.value)
+        for texts in parts:
+            ids = encoder.encode(texts)
+            restored = pc.equal(encoder.decode(ids), pc.fill_null(texts, ""))
+            yield pa.StructArray.from_arrays([ids, restored], names=["tokens", "restored"])
+
+    return run(text)
+
+
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Ids of all ``documents``, and whether decoding them restores the text."""
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_texts(encode_texts(documents, path), path)
-    restored = F.coalesce("text", F.lit("")) == F.col("decoded")
-    return decoded.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), restored.alias("restored"))
+    with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = spark.sparkContext.broadcast(file.read())
+    documents = read_table(spark, data_dir, "documents")
+    encoded = documents.select("doc_id", encode_and_restore("text", model).alias("encoded"))
+    return encoded.select("doc_id", "encoded.tokens", F.size("encoded.tokens").alias("n_tokens"), "encoded.restored")

@@ -6,10 +6,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -140,6 +142,29 @@ def test_ids_equal_the_models_own_and_decode_back(corpus):
         assert row.decoded == (row.text or "").replace("▁", " ")
 
 
+def test_a_very_long_word_takes_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    rng = random.Random(9)
+    word = "".join(rng.choice("abcdeé日") for _ in range(40_000))
+    encoder = pieces.Encoder(model)
+    tracemalloc.start()
+    ids = encoder.encode(pa.array([word, "short " + word[:50]]))
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+    assert ids.to_pylist() == sentencepiece.SentencePieceProcessor(model_proto=model).encode([word, "short " + word[:50]])
+
+
+def test_forgetting_words_changes_no_ids(monkeypatch, corpus_rows):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    texts = [row[1] or "" for row in corpus_rows]
+    monkeypatch.setattr(pieces, "MOST_WORDS", 50)
+    monkeypatch.setattr(pieces, "MOST_PAIRS", 20)
+    encoder, own = pieces.Encoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    assert [encoder.encode(pa.array([text])).to_pylist()[0] for text in texts] == own.encode(texts)
+
+
 def test_mix_meets_targets(corpus):
     rows = mixing.mix_copies(corpus).collect()
     taken, target = Counter(), {}
