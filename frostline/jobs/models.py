@@ -67,35 +67,31 @@ def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(boosted.main_training_rows(readings(spark, data_dir)))
 
 
-def fit_point_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def fit_point_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, trees: int = boosted.TREES
+) -> DataFrame:
     """Peak-weighted absolute-error boosted trees; in-sample predictions."""
     train = materialize(boosted.with_peak_weights(_train_rows(spark, data_dir), "y_kw"))
-    model = boosting.fit_boosted_quantile(
-        train, MAIN_FEATURES, "y_kw", 0.5, "weight", boosted.BOOST_ROUNDS, boosted.BOOST_DEPTH, boosted.BOOST_RATE
-    )
+    model = boosting.fit_boosted_quantile(train, MAIN_FEATURES, "y_kw", 0.5, "weight", trees, boosted.LEAVES)
     model.save(spark, model_dir or work_dir(spark, "point_model"))
     return model.predict_column(train, "pred_kw").select(TERMINAL, EVENT_TIME, "y_kw", "pred_kw")
 
 
-def fit_p90_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def fit_p90_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, trees: int = boosted.TREES
+) -> DataFrame:
     """Pinball-loss (0.9) boosted trees; in-sample P90 predictions."""
     train = _train_rows(spark, data_dir)
-    model = boosting.fit_boosted_quantile(
-        train, MAIN_FEATURES, "y_kw", 0.9, None, boosted.BOOST_ROUNDS, boosted.BOOST_DEPTH, boosted.BOOST_RATE
-    )
+    model = boosting.fit_boosted_quantile(train, MAIN_FEATURES, "y_kw", 0.9, None, trees, boosted.LEAVES)
     model.save(spark, model_dir or work_dir(spark, "p90_model"))
     return model.predict_column(train, "p90_kw").select(TERMINAL, EVENT_TIME, "y_kw", "p90_kw")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, trees: int = boosted.TREES) -> DataFrame:
     """Inputs of the point model ranked by share of loss reduction."""
     train = materialize(boosted.with_peak_weights(_train_rows(spark, data_dir), "y_kw"))
-    model = boosting.fit_boosted_quantile(
-        train, MAIN_FEATURES, "y_kw", 0.5, "weight", boosted.BOOST_ROUNDS, boosted.BOOST_DEPTH, boosted.BOOST_RATE
-    )
-    path = work_dir(spark, "point_model")
-    model.save(spark, path)
-    stats = boosting.split_statistics(spark, path, model)
+    model = boosting.fit_boosted_quantile(train, MAIN_FEATURES, "y_kw", 0.5, "weight", trees, boosted.LEAVES)
+    stats = materialize(boosting.split_statistics(spark, model))
     total = stats.select(F.sum("gain")).scalar()
     share = F.when(total > 0, F.col("gain") / total).otherwise(F.lit(0.0))
     ranked = stats.withColumn("gain_share", share)
@@ -105,11 +101,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumn("rank", F.row_number().over(order).cast("int")).select("feature", "gain_share", "splits", "rank")
 
 
-def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_and_reload_model(spark: SparkSession, data_dir: str, trees: int = boosted.TREES) -> DataFrame:
     """Save both models, reload them and rescore the training rows; every
     row shows both predictions and whether they are identical."""
     train = materialize(boosted.with_peak_weights(_train_rows(spark, data_dir), "y_kw"))
-    point, p90 = boosted.fit_point_and_p90(train, MAIN_FEATURES)
+    point, p90 = boosted.fit_point_and_p90(train, MAIN_FEATURES, trees=trees)
     root = work_dir(spark, "models")
     point.save(spark, os.path.join(root, "point"))
     p90.save(spark, os.path.join(root, "p90"))

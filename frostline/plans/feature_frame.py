@@ -13,6 +13,7 @@ per series and hour.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,6 +108,23 @@ def feature_frame(
     return feature_frame_from_hourly(stored_clean_hourly(readings, keys), keys, until)
 
 
+def frame_for_run(hourly: DataFrame, cut: datetime, until: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Inputs of the main forecast models up to the ``until`` hours.
+
+    Hours before ``cut`` are cleaned and filled with each other's help.  Later ones
+    only take values that were known by then, so the inputs of an hour, which are a
+    day old or more, never depend on what came after.
+    """
+    known = filled_grid(hourly.where(F.col(EVENT_TIME) < cut), keys, until)
+    filled = [*TEMPERATURES, *FILLED_COLUMNS]
+    later = hourly.where(F.col(EVENT_TIME) >= cut).select(*keys, EVENT_TIME, F.struct(POWER, *filled).alias("_later"))
+    is_known = F.col(EVENT_TIME) < cut
+    dense = known.join(later, [*keys, EVENT_TIME], "left").withColumns(
+        {c: F.when(is_known, F.col(c)).otherwise(F.col(f"_later.{c}")) for c in [POWER, *filled]}
+    )
+    return features.lagged_weekly_std(add_features(timeline.fill_forward(dense.drop("_later"), filled, keys), keys))
+
+
 def model_frame(readings: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """:func:`feature_frame` with every input of the main forecast models."""
     return features.lagged_weekly_std(feature_frame(readings, targets))

@@ -217,17 +217,17 @@ def _pinball(y, q, a):
 
 
 def test_boosted_p90_laws(spark, planted):
-    model = boosting.fit_boosted_quantile(planted, ["x1", "x2"], "y", 0.9, None, rounds=8, max_depth=3, rate=0.5)
+    model = boosting.fit_boosted_quantile(planted, ["x1", "x2"], "y", 0.9, None, rounds=8, leaves=8, rate=0.5)
     out = model.predict_column(planted, "p").select("y", "p").toPandas()
     y, p = out.y.to_numpy(), out.p.to_numpy()
     assert _pinball(y, p, 0.9) <= _pinball(y, np.quantile(y, 0.9), 0.9)
     assert 0.85 <= (y <= p).mean() <= 0.95
-    again = boosting.fit_boosted_quantile(planted, ["x1", "x2"], "y", 0.9, None, rounds=8, max_depth=3, rate=0.5)
+    again = boosting.fit_boosted_quantile(planted, ["x1", "x2"], "y", 0.9, None, rounds=8, leaves=8, rate=0.5)
     assert np.array_equal(again.predict_column(planted, "p").select("p").toPandas().p.to_numpy(), p)
 
 
 def test_boosted_point_weighted_absolute_error(spark, planted, tmp_path):
-    model = boosting.fit_boosted_quantile(planted, ["x1", "x2"], "y", 0.5, "w", rounds=6, max_depth=3, rate=0.5)
+    model = boosting.fit_boosted_quantile(planted, ["x1", "x2"], "y", 0.5, "w", rounds=6, leaves=8, rate=0.5)
     out = model.predict_column(planted, "p").select("y", "w", "p").toPandas()
     y, w, p = out.y.to_numpy(), out.w.to_numpy(), out.p.to_numpy()
     rep = np.repeat(y, w)
@@ -237,13 +237,36 @@ def test_boosted_point_weighted_absolute_error(spark, planted, tmp_path):
     model.save(spark, path)
     back = boosting.BoostedQuantileModel.load(spark, path)
     assert np.array_equal(back.predict_column(planted, "p").select("p").toPandas().p.to_numpy(), p)
-    stats = {r.feature: (r.gain, r.splits) for r in boosting.split_statistics(spark, path, model).collect()}
+    stats = {r.feature: (r.gain, r.splits) for r in boosting.split_statistics(spark, model).collect()}
     assert set(stats) == {"x1", "x2"} and stats["x1"][1] > 0 and all(g >= 0 for g, _ in stats.values())
 
 
+def test_boosting_over_several_tasks(spark, planted):
+    fits = [boosting.fit_boosted_quantile(planted, ["x1", "x2"], "y", 0.9, None, rounds=30, leaves=8, rate=0.3, task_rows=n) for n in (2000, 500, 500)]
+    rows = planted
+    for i, model in enumerate(fits):
+        rows = model.predict_column(rows, f"p{i}")
+    out = rows.toPandas()
+    assert (out.p1 == out.p2).all()
+    for column in ("p0", "p1"):
+        assert 0.85 <= (out.y <= out[column]).mean() <= 0.95
+    assert _pinball(out.y, out.p1, 0.9) == pytest.approx(_pinball(out.y, out.p0, 0.9), rel=0.1)
+
+
+def test_trees_split_the_best_leaf_first():
+    rng = np.random.default_rng(3)
+    inputs = np.round(rng.uniform(0, 9, (400, 2)))
+    label = np.where(inputs[:, 0] > 4, 50.0, 0) + np.where((inputs[:, 0] > 4) & (inputs[:, 1] > 6), 9.0, 0) + rng.normal(0, 0.1, 400)
+    table = boosting.Rows(inputs, label, np.ones(400), lambda values: [values])
+    nodes = [n for n in boosting.boost(table, 0.5, 60, 3, 0.5, 5)]
+    assert max(sum(t == tree and f < 0 for t, _, f, *_ in nodes) for tree in range(1, 61)) == 3
+    first = [n for n in nodes if n[0] == 1]
+    assert first[0][2] == 0 and first[0][3] == 5.0
+
+
 def test_boosting_without_rows_predicts_zero(spark, planted):
     model = boosting.fit_boosted_quantile(planted.where("y < -1"), ["x1", "x2"], "y", 0.5)
-    assert model.init == 0.0 and not model.trees
+    assert model.trees == 0
     assert {r.p for r in model.predict_column(planted.limit(5), "p").collect()} == {0.0}
 
 
@@ -283,16 +306,17 @@ def test_pooled_quantile_matches_brute_force(spark, skewed):
 
 
 @pytest.mark.parametrize("alpha", [0.5, 0.9])
-def test_leaf_steps_never_raise_the_loss(spark, alpha):
+def test_leaf_steps_never_raise_the_loss(alpha):
     rng = random.Random(5)
     # Leaf 0 has its quantile near 0, leaf 1 far from it, leaf 2 a single row, leaf 3 only ties.
     rows = [(0.0, rng.gauss(0, 0.01), rng.randint(1, 2)) for _ in range(30_000)]
     rows += [(1.0, rng.gauss(40, 5), rng.randint(1, 2)) for _ in range(500)]
     rows += [(2.0, -3.0, 1)] + [(3.0, 7.0, 2)] * 50
-    df = spark.createDataFrame(rows, "_leaf double, r double, w int")
-    steps = boosting.leaf_steps(df, F.col("r"), alpha, "w")
-    assert set(steps) == {0.0, 1.0, 2.0, 3.0} and steps[2.0] == -3.0 and steps[3.0] == 7.0
-    for leaf, step in steps.items():
+    leaf, residual, weight = np.array(rows).T
+    table = boosting.Rows(np.zeros((len(rows), 1)), residual, weight, lambda values: [values])
+    steps = boosting.steps(table, leaf.astype(int), 4, residual, alpha)
+    assert steps[2] == -3.0 and steps[3] == 7.0
+    for leaf, step in enumerate(steps):
         r = np.array([x for k, x, _ in rows if k == leaf])
         w = np.array([x for k, _, x in rows if k == leaf])
 
