@@ -27,7 +27,7 @@ def _supply_column(df: DataFrame) -> Column:
     )
 
 
-def _valid_power(df: DataFrame) -> DataFrame:
+def valid_power(df: DataFrame) -> DataFrame:
     p = F.col(POWER)
     return df.where(F.col(EVENT_TIME).isNotNull() & p.isNotNull() & ~F.isnan(p))
 
@@ -97,7 +97,7 @@ def hourly_load_kw(raw: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFr
     row (unlike :func:`hourly_rollup`, which reports 0).
     """
     return (
-        _valid_power(raw)
+        valid_power(raw)
         .groupBy(*keys, floor_hour(EVENT_TIME).alias("hour"))
         .agg((F.sum(POWER) / 1000.0).alias("load_kw"))
     )
@@ -106,7 +106,7 @@ def hourly_load_kw(raw: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFr
 def hourly_load_with_counts(raw: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """:func:`hourly_load_kw` plus the number of readings used."""
     return (
-        _valid_power(raw)
+        valid_power(raw)
         .groupBy(*keys, floor_hour(EVENT_TIME).alias("hour"))
         .agg(
             (F.sum(POWER) / 1000.0).alias("load_kw"),
@@ -122,7 +122,7 @@ def hourly_load_by_customer(raw: DataFrame) -> DataFrame:
     sums and counts are pre-aggregated on the map side.
     """
     return (
-        _valid_power(raw)
+        valid_power(raw)
         .where(F.col(CUSTOMER).isNotNull())
         .groupBy(CUSTOMER, floor_hour(EVENT_TIME).alias("hour"))
         .agg(
@@ -141,7 +141,7 @@ def normalize_hardware(c: Column | str = HARDWARE) -> Column:
 def hourly_load_by_hardware(raw: DataFrame) -> DataFrame:
     """Load in kW and readings per terminal, normalized controller model and hour."""
     return (
-        _valid_power(raw)
+        valid_power(raw)
         .where(F.col(HARDWARE).isNotNull())
         .groupBy(
             TERMINAL,
@@ -202,7 +202,7 @@ def hourly_load_by_size_and_tier(raw: DataFrame) -> DataFrame:
     """Load in kW and readings per terminal, container size, rack tier and
     hour; a missing size or tier forms its own group."""
     return (
-        _valid_power(raw)
+        valid_power(raw)
         .groupBy(
             TERMINAL,
             F.when(~F.isnan("ContainerSize"), F.col("ContainerSize")).alias("container_size"),
