@@ -4,9 +4,10 @@ The number of sites of each line is estimated with one HyperLogLog sketch per
 line hash, merged by aggregation.  Only lines whose estimate is close to the
 threshold have their sites counted exactly.
 
-A text copied to many sites does not make its lines boilerplate: each distinct
-text counts for one of its sites.  A document made of nothing but such lines
-stays whole.
+A story that many sites carry does not make its lines boilerplate: near copies of a
+text, and copies of it, count as one site.  To find them, texts that share a good part
+of their lines with many sites are joined by their word n-grams.  A document made of
+nothing but widespread lines stays whole.
 """
 
 from __future__ import annotations
@@ -14,16 +15,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.session import work_dir
+from frostline.llm.similar import linked_rows
+from frostline.session import store, work_dir
 from frostline.sources.tables import read_table
 
 LEAST_SITES = 10
 WORD = r"[^\x20\x09-\x0D]"
 SKETCH_ERROR = 0.1
+#: Word n-grams and the percentage they share that make texts near copies.
+NGRAM, PERCENT = 5, 80
+#: Near copies have at least this part of their text in widespread lines.
+SHARED_PART = 0.25
+#: Shorter texts that look alike are pages around one menu, not copies of a story.
+LEAST_NGRAMS = 50
 
 
 def line_table(documents: DataFrame, site: str) -> DataFrame:
-    """``text_key, pos, line, site`` as hashes, for every line that has a word.
+    """``text_key, pos, line, site`` as hashes and ``size``, for every line that has a word.
 
     Each distinct text is there once, with one of its sites picked by hash.
     """
@@ -32,9 +40,9 @@ def line_table(documents: DataFrame, site: str) -> DataFrame:
         F.xxhash64(F.col(site), F.col(site).isNull()).alias("site"),
         F.posexplode(F.split("text", "\n")).alias("pos", "line"),
     )
-    worded = lines.filter(F.col("line").rlike(WORD)).withColumn("line", F.xxhash64("line"))
+    worded = lines.filter(F.col("line").rlike(WORD)).withColumns({"line": F.xxhash64("line"), "size": F.octet_length("line")})
     one_site = F.min_by("site", F.xxhash64("text_key", "site")).alias("site")
-    return worded.groupBy("text_key", "pos", "line").agg(one_site)
+    return worded.groupBy("text_key", "pos", "line", "size").agg(one_site)
 
 
 def widespread(lines: DataFrame, least_sites: int = LEAST_SITES, error: float = SKETCH_ERROR) -> DataFrame:
@@ -48,36 +56,51 @@ def widespread(lines: DataFrame, least_sites: int = LEAST_SITES, error: float =
     return clear.unionAll(exact.filter(F.col("sites") >= least_sites).select("line"))
 
 
-def strip_boilerplate(documents: DataFrame, site: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
-    """``documents`` without widespread lines; adds ``n_lines`` and ``n_removed``.
+def near_copies(documents: DataFrame, lines: DataFrame, marked: DataFrame) -> DataFrame:
+    """``text_key, copied``: which group of near copies a text belongs to, if any."""
+    shared = marked.groupBy("text_key").agg(F.sum("size").alias("shared"))
+    sizes = lines.groupBy("text_key").agg(F.sum("size").alias("size"))
+    keys = sizes.join(shared, "text_key").filter(F.col("shared") >= SHARED_PART * F.col("size")).select("text_key")
+    texts = documents.select(F.lit(None).cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    texts = store(texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"]), "copied-texts")
+    linked = linked_rows(texts, NGRAM, PERCENT).filter(F.col("n_shingles") >= LEAST_NGRAMS)
+    rows = store(linked.select("text_key", F.col("component").alias("copied")), "copies")
+    groups = rows.groupBy("copied").agg(F.count("*").alias("texts")).filter("texts > 1")
+    return rows.join(groups, "copied", "left_semi")
 
-    Lines are compared byte for byte.  Lines without a word are never removed,
-    nor is anything where no word would be left.  A null site is a site of its
-    own, and null texts stay null.
+
+def strip_boilerplate(documents: DataFrame, site: str = "source", least_sites: int = LEAST_SITES, counts: bool = False) -> DataFrame:
+    """``documents`` without widespread lines.
+
+    ``counts`` adds ``n_lines`` and ``n_removed``, in place of columns of that name.
+    Lines are compared byte for byte.  Lines without a word are never removed, nor is
+    anything where no word would be left.  A null site is a site of its own, and null
+    texts stay null.
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "lines")
-    line_table(documents, site).write.parquet(folder)
-    lines = spark.read.parquet(folder)
-    marked = lines.join(widespread(lines, least_sites), "line", "left_semi")
-    dropped = marked.groupBy("text_key").agg(F.collect_set("pos").alias("_drop")).withColumnRenamed("text_key", "_key")
-    parts = F.split("text", "\n")
+    line_table(documents, site).write.parquet(f"{folder}/all")
+    lines = spark.read.parquet(f"{folder}/all")
+    lines.join(widespread(lines, least_sites), "line", "left_semi").write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    copied = near_copies(documents, lines, found)
+    counted = found.join(copied, "text_key", "left").withColumn("site", F.coalesce("copied", "site"))
+    marked = found.join(widespread(counted, least_sites), "line", "left_semi")
+    dropped = marked.groupBy(F.col("text_key").alias("key")).agg(F.collect_set("pos").alias("drop"))
+
+    parts = F.split("row.text", "\n")
     all_places = F.sequence(F.lit(0), F.size(parts) - 1)
-    kept = F.array_join(F.transform(F.array_except(all_places, "_drop"), lambda i: F.get(parts, i)), "\n")
-    own = F.struct(*documents.columns)
-    joined = documents.select("text", own.alias("_row"), F.xxhash64("text").alias("_text_key")).join(
-        dropped, F.col("_text_key") == F.col("_key"), "left"
-    )
-    removes = F.col("_drop").isNotNull() & kept.rlike(WORD)
-    cleaned = joined.select(
-        F.col("_row").withField("text", F.when(removes, kept).otherwise(F.col("text"))).alias("_row"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).alias("n_lines"),
-        F.when(removes, F.size("_drop")).otherwise(0).alias("n_removed"),
-    )
-    return cleaned.select("_row.*", "n_lines", "n_removed")
+    kept = F.array_join(F.transform(F.array_except(all_places, "drop"), lambda i: F.get(parts, i)), "\n")
+    joined = documents.select(F.struct(*documents.columns).alias("row"), F.xxhash64("text").alias("key")).join(dropped, "key", "left")
+    removes = F.col("drop").isNotNull() & kept.rlike(WORD)
+    cleaned = F.col("row").withField("text", F.when(removes, kept).otherwise(F.col("row.text")))
+    if counts:
+        cleaned = cleaned.withField("n_lines", F.when(F.col("row.text").isNull(), 0).otherwise(F.size(parts)))
+        cleaned = cleaned.withField("n_removed", F.when(removes, F.size("drop")).otherwise(0))
+    return joined.select(cleaned.alias("row")).select("row.*")
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ``documents`` without boilerplate lines, with the counts."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return strip_boilerplate(documents)
+    return strip_boilerplate(documents, counts=True)

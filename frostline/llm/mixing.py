@@ -141,12 +141,9 @@ def mix_copies(documents: DataFrame, base: Column | None = None) -> DataFrame:
 def repeat_documents(documents: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it."""
     copies = mix_copies(documents).groupBy("row_key").agg(F.sum("copies").alias("_copies")).filter("_copies > 0")
-    keyed = documents.withColumn("row_key", F.xxhash64("doc_id", "text", "source")).dropDuplicates(["row_key"])
-    return (
-        keyed.join(copies, "row_key")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*documents.columns)
-    )
+    row = F.struct(*documents.columns).alias("row")
+    keyed = documents.select(row, F.xxhash64("doc_id", "text", "source").alias("row_key")).dropDuplicates(["row_key"])
+    return keyed.join(copies, "row_key").select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:

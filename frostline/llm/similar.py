@@ -423,10 +423,11 @@ def keep_one_of_each(documents: DataFrame, n: int = NGRAM, percent: int = PERCEN
     worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
     kept = linked_rows(documents, n, percent).filter("component is not null").groupBy("component").agg(first)
-    kept = kept.select("first.*").select(F.xxhash64("doc_id", F.col("doc_id").isNull(), "text_key").alias("_row"))
+    kept = kept.select("first.*").select(F.xxhash64("doc_id", F.col("doc_id").isNull(), "text_key").alias("key"))
     # One key for the join and for equal rows, so that texts are shuffled once.
-    keyed = documents.filter(worded).withColumn("_row", F.xxhash64("doc_id", F.col("doc_id").isNull(), F.xxhash64("text")))
-    chosen = keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*documents.columns)
+    key = F.xxhash64("doc_id", F.col("doc_id").isNull(), F.xxhash64("text")).alias("key")
+    keyed = documents.filter(worded).select(F.struct(*documents.columns).alias("row"), key)
+    chosen = keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
     return chosen.unionAll(documents.filter(~worded))
 
 

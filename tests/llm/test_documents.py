@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from frostline.llm import lines, mixing, pieces, quality, repeats, scoring, similar
@@ -134,6 +135,17 @@ def test_short_pages_lose_their_menu_and_copies_stay(spark):
     assert got == {i: f"News {i}." for i, _, _ in pages} | {i: text for i, text, _ in copies} | {40: menu}
 
 
+def test_a_story_on_many_sites_stays(spark):
+    """Near copies under other bylines count as one site; a menu on as many goes."""
+    story = [f"Line {i} tells what happened on day {i} of the long journey to port {i * 7}." for i in range(20)]
+    rows = [(i, "\n".join([*story, f"By reporter {i}."]), f"s{i}", "x") for i in range(12)]
+    rows += [(20 + i, f"Home | News | Contact\nThis page is about subject {i} and has its own words w{i} v{i}.", f"s{i}", "y") for i in range(12)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, n_lines string")
+    got = {r.doc_id: r for r in lines.strip_boilerplate(table).collect()}
+    assert all(got[i].text == rows[i][1] for i in range(12))
+    assert all(got[20 + i].text == rows[12 + i][1].split("\n")[1] for i in range(12)) and got[20].n_lines == "y"
+
+
 def test_ids_equal_the_models_own_and_decode_back(corpus):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -180,6 +192,8 @@ def test_mix_meets_targets(corpus):
 
 
 def test_stages_take_odd_and_empty_tables(spark, corpus, empty, tmp_path):
+    names = ["language", "text_key", "n_lines", "n_removed", "row_key", "_row", "row", "key", "component", "copies", "block"]
+    corpus = corpus.withColumns({name: F.lit(name) for name in names})
     for name, start in (("odd", corpus), ("empty", empty)):
         docs = start
         for place, (_, stage) in enumerate(corpus_pipeline.STAGES):
@@ -187,6 +201,7 @@ def test_stages_take_odd_and_empty_tables(spark, corpus, empty, tmp_path):
             stage(spark, docs, "").write.parquet(path)
             docs = spark.read.parquet(path)
             assert docs.columns[: len(start.columns)] == start.columns
+            assert name == "empty" or docs.filter(" OR ".join(f"{n} <> '{n}'" for n in names)).isEmpty()
         assert docs.count() > 0 or name == "empty"
 
 
