@@ -98,16 +98,17 @@ def sum_counts(asked: DataFrame) -> DataFrame:
             hashes = [unpack_sorted(row["hashes"]) for row in rows]
             counts = np.concatenate([unpack(row["counts"], np.uint32) for row in rows])
             distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
-            sums = np.bincount(place, counts, minlength=len(distinct)).astype(np.uint32)
-            parts = np.split(sums[place], np.cumsum([len(h) for h in hashes])[:-1])
-            shard = {"pairs": group["pairs"], "shard": group["shard"], "types": 0, "tokens": 0}
+            sums = np.bincount(place, counts, minlength=len(distinct)).astype(np.int64)
+            wide = bool(sums.max(initial=0) >> 32)
+            parts = np.split(sums.astype(np.uint64 if wide else np.uint32)[place], np.cumsum([len(h) for h in hashes])[:-1])
+            shard = {"pairs": group["pairs"], "shard": group["shard"], "wide": wide, "types": 0, "tokens": 0}
             answers = [shard | {"block": row["block"], "found": pack(part)} for row, part in zip(rows, parts)]
-            answers.append(shard | {"types": int((sums > 0).sum()), "tokens": int(sums.sum(dtype=np.int64))})
+            answers.append(shard | {"types": int((sums > 0).sum()), "tokens": int(sums.sum())})
             yield pa.RecordBatch.from_pylist(answers, schema=fields)
 
-    names = ["block", "pairs", "shard", "found", "types", "tokens"]
-    fields = pa.schema(zip(names, [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]))
-    schema = "block long, pairs boolean, shard long, found binary, types long, tokens long"
+    names = ["block", "pairs", "shard", "found", "wide", "types", "tokens"]
+    fields = pa.schema(zip(names, [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.bool_(), pa.int64(), pa.int64()]))
+    schema = "block long, pairs boolean, shard long, found binary, wide boolean, types long, tokens long"
     return by_shard(asked, ["shard", "pairs"]).mapInArrow(total, schema)
 
 
@@ -128,7 +129,7 @@ def look_up(row: dict) -> Frequencies:
     answers = sorted(row["answers"], key=lambda a: (a["pairs"], a["shard"]))
     counts = []
     for pairs, hashes in ((False, tokens.word), (True, tokens.pair)):
-        known = np.concatenate([unpack(a["found"], np.uint32) for a in answers if a["pairs"] == pairs])
+        known = np.concatenate([unpack(a["found"], np.uint64 if a["wide"] else np.uint32) for a in answers if a["pairs"] == pairs])
         counts.append(known[np.unique(hashes, return_inverse=True)[1]].astype(np.int64))
     word, pair = counts
     # The context of a text's first word is the end of a text.
@@ -217,7 +218,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     counts = spark.read.parquet(f"{folder}/counts")
     types, tokens = counts.filter("block is null and not pairs").agg(F.sum("types"), F.sum("tokens")).first()
     types, tokens = types or 0, tokens or 0
-    joined = join_answers(blocks, counts.filter("block is not null").select("block", "pairs", "shard", "found"))
+    joined = join_answers(blocks, counts.filter("block is not null").select("block", "pairs", "shard", "found", "wide"))
     weights = learn_weights(held_out_histogram(joined, tokens).toPandas(), types)
     return score_blocks(joined, weights, types, tokens)
 
