@@ -4,7 +4,6 @@ from frostline.functions.numbers import (
     decimal_comma_number,
     nan_to_null,
     plain_number,
-    strict_number_text,
 )
 from frostline.functions.time import (
     floor_hour,
@@ -22,6 +21,5 @@ __all__ = [
     "nan_to_null",
     "parse_utc_text",
     "plain_number",
-    "strict_number_text",
     "strip_ws",
 ]

@@ -24,11 +24,6 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(x), x)
 
 
-def strict_number_text(c: Column | str) -> Column:
-    """True when the trimmed text is a plain decimal number."""
-    return F.coalesce(strip_ws(c).rlike(PLAIN_NUMBER_PATTERN), F.lit(False))
-
-
 def plain_number(c: Column | str) -> Column:
     """Trimmed plain decimal text as DOUBLE; anything else is NULL."""
     s = strip_ws(c)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.operators import clean, rollup
@@ -166,12 +164,6 @@ def approx_hourly_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.approx_hourly_visit_counts(readings(spark, data_dir))
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as Parquet at a new ``path`` and return the path."""
-    df.write.mode("errorifexists").parquet(path)
-    return os.path.abspath(path) if "://" not in path else path
-
-
 # Load per terminal, container size, rack tier and hour.
 HOURLY_LOAD_BY_SIZE_AND_TIER_SQL = f"""
 SELECT terminal_code, {nan_null('ContainerSize')} AS container_size, {nan_null('stack_tier')} AS stack_tier,
