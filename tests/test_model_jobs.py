@@ -46,7 +46,7 @@ def test_feature_export_writes_trainable_hours(spark, mid_dir, tmp_path):
 
 def test_backtest_scores_add_up(spark, mid_dir):
     readings = spark.read.parquet(os.path.join(mid_dir, "reefer_readings.parquet"))
-    rows = boosted.backtest(readings, rounds=2).collect()
+    rows = boosted.backtest(readings, trees=20).collect()
     assert rows
     for r in rows:
         assert 0 < r.n_hours <= 721
