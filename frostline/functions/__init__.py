@@ -11,6 +11,7 @@ from frostline.functions.time import (
     hour_index,
     parse_utc_text,
     strip_ws,
+    wall_clock,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "parse_utc_text",
     "plain_number",
     "strip_ws",
+    "wall_clock",
 ]

@@ -6,6 +6,8 @@ none of these expressions depend on the session time zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +66,12 @@ def floor_hour(c: Column | str) -> Column:
     )
 
 
+def wall_clock(value: datetime | None) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal; ``F.lit`` would convert the value between
+    the time zones of Python and the session."""
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
+
+
 def hour_index(c: Column | str) -> Column:
     """Whole hours since 1970-01-01 00:00 (a BIGINT ordering key for windows)."""
     return F.timestamp_diff("HOUR", F.lit(EPOCH).cast("timestamp_ntz"), _col(c))

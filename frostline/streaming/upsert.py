@@ -1,11 +1,11 @@
 """Current state of readings: the most recently delivered version of each
 (visit, reading time), kept under batches of deliveries.
 
-Each batch is reduced to its latest row per key and committed as a version
-of a merge-on-read table; the current state takes, per key, the row with
-the greatest delivery time over all versions.  The result after many
-batches equals one batch holding everything, and reapplying a batch changes
-nothing (exact repeats collapse; ties on delivery time break by a row hash).
+Each batch is reduced to its latest row per key and stored as one partition.
+The current state takes, per key, the row with the greatest delivery time over
+all partitions, whichever batch brought it.  The result after many batches
+therefore equals one batch holding everything, and applying a batch again, under
+its own number or a new one, changes nothing.
 """
 
 from __future__ import annotations
@@ -13,34 +13,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.schema import EVENT_TIME, INGESTED, READING_COLUMNS, VISIT
-from frostline.streaming import versioned
+from frostline.schema import EVENT_TIME, INGESTED, READING_COLUMNS, READINGS_SCHEMA, VISIT
+from frostline.streaming.batches import newest_rows, read_batches, replace_batch
 
 KEYS = [VISIT, EVENT_TIME]
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
-    """Per (visit, reading time), the row with the greatest delivery time."""
+    """Per (visit, reading time), the row with the greatest delivery time;
+    a hash of the row decides between equal times."""
     others = [c for c in rows.columns if c not in KEYS]
-    rank = F.struct(F.col(INGESTED), F.xxhash64(*[F.col(c) for c in others]).alias("_h"))
-    return rows.groupBy(*KEYS).agg(F.max_by(F.struct(*others), rank).alias("_r")).select(*KEYS, "_r.*")
+    return newest_rows(rows, KEYS, F.struct(F.col(INGESTED), F.xxhash64(*others)))
 
 
-def apply_batch(spark: SparkSession, table: str, batch: DataFrame) -> str:
-    """Merge one delivered batch into the table at ``table``."""
-    rows = batch.where(F.col(EVENT_TIME).isNotNull()).select(*READING_COLUMNS)
-    high = rows.agg(F.max(INGESTED)).first()[0]
-    name = versioned.commit(spark, table, latest_per_key(rows), high_water=high)
-    versioned.compact_when_long(spark, table, KEYS, order=[INGESTED], order_first=True)
-    return name
+def apply_batch(table: str, batch: int, rows: DataFrame) -> None:
+    """Merge one delivered batch into the table at ``table``.
 
+    ``batch`` numbers the delivery: other rows under the same number replace it."""
+    timed = rows.where(F.col(EVENT_TIME).isNotNull()).select(*READING_COLUMNS)
+    replace_batch(latest_per_key(timed), table, batch)
 
-def current_state(spark: SparkSession, table: str) -> DataFrame:
-    """One row per key: its most recently delivered version, 16 columns."""
-    cur = versioned.read_current(spark, table, KEYS, order=[INGESTED], order_first=True)
-    return cur.select(*READING_COLUMNS)
 
+def current_state(spark: SparkSession, table: str) -> DataFrame:
+    """One row per key: its most recently delivered version, 16 columns.
 
-def compact(spark: SparkSession, table: str) -> str | None:
-    """Write the current state as one version that readers start from."""
-    return versioned.compact(spark, table, KEYS, order=[INGESTED], order_first=True)
+    To shorten a long history, apply this as the first batch of a new table."""
+    stored = read_batches(spark, table, READINGS_SCHEMA)
+    return latest_per_key(stored.select(*READING_COLUMNS)).select(*READING_COLUMNS)

@@ -1,5 +1,5 @@
-"""Export ingest, merge-on-read tables, upsert, incremental rollup and the
-streaming hourly load, on small made-up files and rows."""
+"""Export ingest, batch tables, upsert, incremental rollup, the streaming hourly
+load and its alerts, on small made-up files and rows."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from frostline.operators.clean import clean_readings
 from frostline.operators.rollup import hourly_rollup
 from frostline.schema import READINGS_SCHEMA
 from frostline.sources import exports
-from frostline.streaming import hourly_load, incremental, upsert, versioned
+from frostline.streaming import batches, hourly_load, incremental, load_alerts, upsert
 
 HEADER = (
     "container_visit_uuid;customer_uuid;container_uuid;HardwareType;EventTime;AvPowerCons;"
@@ -139,25 +139,28 @@ def _slices(df, n=3):
         lo = hi
 
 
-def test_commit_markers_gate_visibility(spark, tmp_path):
-    table = str(tmp_path / "t")
-    df = spark.createDataFrame([("a", 1)], "k string, v int")
-    assert versioned.read_current(spark, table, ["k"]) is None
-    df.write.parquet(os.path.join(table, "versions", "orphan"))
-    assert versioned.read_current(spark, table, ["k"]) is None
-    versioned.commit(spark, table, df)
-    versioned.commit(spark, table, spark.createDataFrame([("a", 2), ("b", 3)], "k string, v int"))
-    versioned.compact(spark, table, ["k"])
-    assert sorted(map(tuple, versioned.read_current(spark, table, ["k"]).collect())) == [("a", 2), ("b", 3)]
+def test_a_batch_replaces_only_itself(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), "k string, v int"
+
+    def current():
+        return sorted(map(tuple, batches.newest_rows(batches.read_batches(spark, table, schema), ["k"]).collect()))
+
+    assert current() == []
+    batches.replace_batch(spark.createDataFrame([], schema), table, 0)
+    assert current() == []
+    batches.replace_batch(spark.createDataFrame([("a", 1), ("c", 1)], schema), table, 1)
+    for value in (2, 3):
+        batches.replace_batch(spark.createDataFrame([("a", value), ("b", value)], schema), table, 2)
+    assert current() == [("a", 3, 2), ("b", 3, 2), ("c", 1, 1)]
 
 
 def test_upsert_batches_equal_one_batch(spark, tmp_path, deliveries):
     one = str(tmp_path / "one")
-    upsert.apply_batch(spark, one, deliveries)
+    upsert.apply_batch(one, 0, deliveries)
     many = str(tmp_path / "many")
-    for _, batch in _slices(deliveries):
-        upsert.apply_batch(spark, many, batch)
-        upsert.apply_batch(spark, many, batch)
+    for i, (_, batch) in enumerate(_slices(deliveries)):
+        upsert.apply_batch(many, i, batch)
+        upsert.apply_batch(many, i, batch)
     a = _norm(upsert.current_state(spark, one).collect())
     b = _norm(upsert.current_state(spark, many).collect())
     assert a == b and len(a) == 6
@@ -167,15 +170,18 @@ def test_upsert_batches_equal_one_batch(spark, tmp_path, deliveries):
 
 def test_old_batch_applied_again_changes_nothing(spark, tmp_path, deliveries):
     table = str(tmp_path / "again")
-    batches = [batch for _, batch in _slices(deliveries)]
-    for batch in batches:
-        upsert.apply_batch(spark, table, batch)
+    parts = [batch for _, batch in _slices(deliveries)]
+    for i, batch in enumerate(parts):
+        upsert.apply_batch(table, i, batch)
     before = _norm(upsert.current_state(spark, table).collect())
-    upsert.apply_batch(spark, table, batches[0])
+    upsert.apply_batch(table, 0, parts[0])
     assert _norm(upsert.current_state(spark, table).collect()) == before
-    upsert.compact(spark, table)
-    upsert.apply_batch(spark, table, batches[0])
+    upsert.apply_batch(table, len(parts), parts[0])
     assert _norm(upsert.current_state(spark, table).collect()) == before
+    shortened = str(tmp_path / "shortened")
+    upsert.apply_batch(shortened, 0, upsert.current_state(spark, table))
+    upsert.apply_batch(shortened, 1, parts[0])
+    assert _norm(upsert.current_state(spark, shortened).collect()) == before
 
 
 def test_incremental_rollup_equals_full(spark, tmp_path, deliveries):
@@ -193,6 +199,17 @@ def test_incremental_rollup_equals_full(spark, tmp_path, deliveries):
             assert (x is None and y is None) or x == pytest.approx(y)
 
 
+def test_late_row_joins_later_readings_of_its_hour(spark, tmp_path):
+    table = str(tmp_path / "late")
+    early, late = _row("v1", 0, 100.0, 55), _row("v2", 0, 50.0, 600)
+    at_half_past = (*early[:4], dt.datetime(2025, 1, 1, 0, 30), *early[5:])
+    readings = _readings(spark, [at_half_past, late])
+    first = incremental.run_once(spark, table, readings, dt.datetime(2025, 1, 1, 1))
+    assert first == dt.datetime(2025, 1, 1, 0, 55)
+    assert incremental.run_once(spark, table, readings) == dt.datetime(2025, 1, 1, 10)
+    assert [r.AvPowerCons for r in incremental.current_rollup(spark, table).collect()] == [150.0]
+
+
 @pytest.mark.parametrize("late", [None, 6])
 def test_stream_restart_equals_batch(spark, tmp_path, deliveries, late):
     src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
@@ -203,11 +220,11 @@ def test_stream_restart_equals_batch(spark, tmp_path, deliveries, late):
     parts[2][1].write.parquet(os.path.join(src, "d2"))
     hourly_load.start(spark, src, table, ckpt, late).awaitTermination()
     hourly_load.start(spark, src, table, ckpt, late).awaitTermination()
-    got = _norm(hourly_load.read_hourly_load(spark, table).collect())
+    got = _norm(hourly_load.read_hourly_load(spark, table, late).collect())
     want = _norm(hourly_load.hourly_load_stream(deliveries, late).drop("newest_delivery").collect())
     assert got == want
     if late is not None:
-        t2 = {r.hour.hour: r for r in hourly_load.read_hourly_load(spark, table).where("terminal_code = 'T2'").collect()}
+        t2 = {r.hour.hour: r for r in hourly_load.read_hourly_load(spark, table, late).where("terminal_code = 'T2'").collect()}
         assert t2[0].readings == 0 and t2[0].load_kw == 0.0 and t2[0].dropped_late == 1
 
 
@@ -229,15 +246,27 @@ def test_hours_are_published_once_when_they_close(spark, tmp_path):
     assert rows == {0: (0.15, 2), 8: (0.3, 1)}
 
 
-def test_reads_scan_few_versions_after_many_batches(spark, tmp_path):
-    table = str(tmp_path / "long")
-    for i in range(12):
-        rows = spark.createDataFrame([("all", i), (f"k{i}", i)], "k string, v int")
-        versioned.commit(spark, table, rows)
-        versioned.compact_when_long(spark, table, ["k"], versions=4)
-        assert len(versioned.visible(spark, table)) <= 5
-    got = {r.k: r.v for r in versioned.read_current(spark, table, ["k"]).collect()}
-    assert got == {"all": 11} | {f"k{i}": i for i in range(12)}
+def test_late_readings_raise_change_and_withdraw_alerts(spark, tmp_path):
+    src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+
+    def at(day, power, delivered):
+        time = dt.datetime(2025, 1, day, 5)
+        return ("v", "u", "c", "ML3", time, power, *[0.0] * 8, "T1", dt.datetime(2025, 1, delivered))
+
+    def deliver(name, *rows):
+        _readings(spark, list(rows)).write.parquet(os.path.join(src, name))
+        load_alerts.start(spark, src, table, ckpt).awaitTermination()
+        alerts = load_alerts.read_alerts(spark, table).collect()
+        return {r.hour.day: (r.load_kw, pytest.approx(r.expected_kw), r.direction) for r in alerts}
+
+    assert deliver("d0", at(1, 1000.0, 2)) == {}
+    assert deliver("d1", at(2, 2000.0, 3)) == {2: (2.0, 1.0, "high")}
+    # A late reading doubles the first day: the second day is as expected.
+    assert deliver("d2", at(1, 1000.0, 4)) == {}
+    # The eighth day rests on the first alone, then on the late seventh as well.
+    assert deliver("d3", at(8, 1000.0, 9)) == {8: (1.0, 2.0, "low")}
+    assert deliver("d4", at(7, 3000.0, 10)) == {8: (1.0, 2.7, "low")}
+    assert deliver("d5", at(7, -2500.0, 11)) == {}
 
 
 def test_archive_members_keep_lone_carriage_returns_and_empty_members():
