@@ -249,10 +249,10 @@ def cluster_hourly_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean (centroid) silhouette of the three-state clustering."""
+    """Mean silhouette of the three-state clustering, with its error bound."""
     points = materialize(_state_points(readings(spark, data_dir)))
     labelled = materialize(clustering.cluster_states(points, STATE_FEATURES, 3, 42))
-    return clustering.centroid_silhouette(labelled, STATE_FEATURES)
+    return clustering.silhouette(labelled, STATE_FEATURES)
 
 
 # --- scoring requests ----------------------------------------------------------------

@@ -197,10 +197,42 @@ def test_kmeans_fixed_point(spark):
     for r in lab:
         d = {c: math.dist((r.x, r.y), centre[c]) for c in centre}
         assert d[r.cluster] <= min(d.values()) + 1e-9
-    s = clustering.centroid_silhouette(clustering.cluster_states(df, ["x", "y"], 3, 42), ["x", "y"]).first()
+    s = clustering.silhouette(clustering.cluster_states(df, ["x", "y"], 3, 42), ["x", "y"]).first()
     assert s.points == 240 and 0.5 < s.silhouette <= 1
 
 
+def _all_pairs_silhouette(points, labels):
+    distance = np.linalg.norm(points[:, None] - points[None], axis=2)
+    scores = []
+    for i, own in enumerate(labels):
+        if (labels == own).sum() == 1:
+            scores.append(0.0)
+            continue
+        a = distance[i][labels == own].sum() / ((labels == own).sum() - 1)
+        b = min(distance[i][labels == other].mean() for other in set(labels) - {own})
+        scores.append((b - a) / max(a, b))
+    return float(np.mean(scores))
+
+
+@pytest.mark.parametrize("parts, bound", [(4, 1.0), (32, 0.05), (256, 0.001)])
+def test_silhouette_is_within_its_bound_of_all_pairs(spark, parts, bound):
+    rng = np.random.default_rng(8)
+    points = np.vstack([rng.normal(c, 2.0, size=(n, 2)) for c, n in (((0, 0), 300), ((6, 3), 150), ((-5, 8), 50), ((40, 40), 1))])
+    # The lone far point widens the cells, and twenty points are repeated.
+    points = np.vstack([points, points[:20]])
+    labels = np.repeat([0, 1, 2, 3, 0], [300, 150, 50, 1, 20])
+    df = spark.createDataFrame([(float(x), float(y), int(c)) for (x, y), c in zip(points, labels)], "x double, y double, cluster int")
+    got = clustering.silhouette(df, ["x", "y"], parts=parts).first()
+    assert (got.points, got.clusters) == (521, 4)
+    assert abs(got.silhouette - _all_pairs_silhouette(points, labels)) <= got.error_bound <= bound
+
+
+def test_silhouette_of_one_cluster_and_of_no_points(spark):
+    df = spark.createDataFrame([(1.0, 0), (1.0, 0), (3.0, 0)], "x double, cluster int")
+    assert tuple(clustering.silhouette(df, ["x"]).first()) == (3, 1, 0.0, 0.0)
+    assert tuple(clustering.silhouette(df.where("x > 5"), ["x"]).first()) == (0, 0, None, None)
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     rng = np.random.default_rng(11)
