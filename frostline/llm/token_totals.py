@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,15 +28,29 @@ from pyspark.sql.types import LongType
 from pyspark.sql.utils import AnalysisException
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A long run of white space, without its last character if text follows: the part
+# that SPLIT takes as one piece.  Its own matcher overflows on a million of them.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_SPACE = re.compile(f"((?<![{SPACE}])[{SPACE}]{{10000,}}(?![^{SPACE}]))")
 GROUP = ["source", "lang", "tokenizer"]
 DELTAS = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string"
 
 
-@lru_cache(maxsize=2)
-def load_ranks(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def load_ranks(ranks: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     lines = (line.split() for line in ranks.splitlines())
     table = {base64.b64decode(piece): int(rank) for piece, rank in lines}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=table, special_tokens={})
+
+
+def text_tokens(text: str, ranks: bytes) -> int:
+    """The number of tokens of a text, however long its runs of white space are."""
+    encoding = load_ranks(ranks)
+    first, *rest = LONG_SPACE.split(text)
+    count = len(encoding.encode_ordinary(first))
+    for space, following in zip(rest[::2], rest[1::2]):
+        count += len(load_ranks(ranks, r"\s+").encode_ordinary(space)) + len(encoding.encode_ordinary(following))
+    return count
 
 
 def count_tokens(documents: DataFrame, ranks_path: str) -> DataFrame:
@@ -45,9 +60,8 @@ def count_tokens(documents: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf(LongType())
     def count(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = load_ranks(ranks.value)
         for texts in parts:
-            yield pa.array(np.fromiter((len(encoding.encode_ordinary(t.as_py() or "")) for t in texts), np.int64, len(texts)))
+            yield pa.array(np.fromiter((text_tokens(t.as_py() or "", ranks.value) for t in texts), np.int64, len(texts)))
 
     return documents.withColumn("tokens", count("text"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from frostline.llm import chat, neighbours, token_totals
 
@@ -50,3 +51,27 @@ def test_batches_count_once(spark, tmp_path):
     applied = [token_totals.apply_batch(spark, table, name, rows, "v1", ranks) for name, rows in (("load", load), ("revise", revise), ("load", load))]
     assert applied == [True, True, False]
     assert [tuple(r) for r in token_totals.token_totals(spark, table).collect()] == [("a", "en", "v1", 2, 5)]
+
+
+@pytest.mark.parametrize("space", [" ", "\n", " \n"])
+def test_long_white_space_counts_as_the_encoding_does(space):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    encoding = token_totals.load_ranks(ranks)
+    for length in (9999, 10000, 10001, 25000):
+        run = (space * length)[:length]
+        for text in (run, "one" + run, run + "!", f"one{run}2\x1c{run} two"):
+            assert token_totals.text_tokens(text, ranks) == len(encoding.encode_ordinary(text))
+    assert token_totals.text_tokens("one" + space * 1_500_000 + "two", ranks) > 1000
+
+
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    ranks, tokenizer = (os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert neighbours.nearest(vectors, vectors, k=7).count() == 0
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.format_conversations(turns, tokenizer).count() == 0
+    changes = spark.createDataFrame([], "sign int, source string, lang string, text string")
+    assert token_totals.token_totals(spark, str(tmp_path / "totals")).count() == 0
+    token_totals.apply_batch(spark, str(tmp_path / "totals"), "none", changes, "v1", ranks)
+    assert token_totals.token_totals(spark, str(tmp_path / "totals")).count() == 0
