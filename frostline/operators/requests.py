@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.numbers import PLAIN_NUMBER_PATTERN
 from frostline.functions.time import strip_ws
+from frostline.session import sql_conf
 
 # Request fields in checking order, and whether each must be whole.
 REQUEST_FIELDS = [
@@ -44,10 +45,12 @@ def validate_requests(requests: DataFrame, body_col: str = "body", id_col: str =
     """One row per request: ``is_valid``, the first failing field as
     ``error`` ('body' when the body is not a JSON object) and typed inputs
     for valid requests."""
-    # A repeated field keeps its last value instead of spoiling the body.
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Inside a list, text after the object is an error or a second element.
-    listed = requests.select(id_col, F.try_parse_json(F.concat(F.lit("["), body_col, F.lit("]"))).alias("_list"))
+    body = F.try_parse_json(F.concat(F.lit("["), body_col, F.lit("]")))
+    # A repeated field keeps its last value instead of spoiling the body.  The
+    # setting is read when the expression is analysed.
+    with sql_conf(requests.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        listed = requests.select(id_col, body.alias("_list"))
     second = F.try_variant_get("_list", "$[1]", "variant")
     parsed = listed.select(id_col, F.try_variant_get("_list", "$[0]", "variant").alias("_v"), second.isNull().alias("_one"))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT") & F.col("_one"), F.lit(False))

@@ -27,3 +27,10 @@ def test_first_error(spark, body, error):
     rows = spark.createDataFrame([(1, body)], "request_id long, body string")
     row = validate_requests(rows).first()
     assert (row.error, row.is_valid) == (error, error is None)
+
+
+def test_session_settings_stay_as_they_were(spark):
+    rows = spark.createDataFrame([(1, "{}")], "request_id long, body string")
+    before = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    assert validate_requests(rows).first().error == "TempAmbient"
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == before == "false"
