@@ -70,3 +70,13 @@ def test_requests_are_refused_by_a_model_with_other_inputs(spark, mid_dir, tmp_p
     gbt.fit_regressor(gbt.fill_missing(rows, ["x"]), ["x"], "y").write().save(path)
     with pytest.raises(ValueError, match="differ from the request fields"):
         models.score_requests(spark, scoring_requests(spark, mid_dir), path)
+
+
+def test_valid_requests_are_scored_and_others_keep_their_error(spark, mid_dir):
+    scored = models.score_scoring_requests(spark, mid_dir).toPandas()
+    checked = models.validate_scoring_requests(spark, mid_dir).toPandas().set_index("request_id")
+    assert sorted(scored.request_id) == sorted(checked.index)
+    valid = checked.is_valid.loc[scored.request_id].to_numpy()
+    assert valid.any() and not valid.all()
+    assert (scored.predicted_power_load.notna() == valid).all() and (scored.error.isna() == valid).all()
+    assert np.isfinite(scored.predicted_power_load[valid]).all()
