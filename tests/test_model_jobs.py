@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from frostline.jobs import models, timeline
 from frostline.ml import gbt
+from frostline.operators.targets import valid_targets
 from frostline.plans import boosted, training
-from frostline.sources.tables import scoring_requests
+from frostline.sources.tables import scoring_requests, targets
 from tests.oracle import assert_same_rows
 
 
@@ -80,3 +81,13 @@ def test_valid_requests_are_scored_and_others_keep_their_error(spark, mid_dir):
     assert valid.any() and not valid.all()
     assert (scored.predicted_power_load.notna() == valid).all() and (scored.error.isna() == valid).all()
     assert np.isfinite(scored.predicted_power_load[valid]).all()
+
+
+def test_last_state_forecast_covers_every_valid_target_alike_on_reruns(spark, mid_dir):
+    def forecast():
+        return sorted(map(tuple, models.forecast_from_last_state(spark, mid_dir).collect()))
+
+    rows = forecast()
+    assert len(rows) == valid_targets(targets(spark, mid_dir)).count() > 0
+    assert all(np.isfinite(power) for *_, power in rows)
+    assert forecast() == rows
