@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from frostline.jobs import models, timeline
 from frostline.ml import gbt
+from frostline.operators import rollup
 from frostline.operators.targets import valid_targets
 from frostline.plans import boosted, training
-from frostline.sources.tables import scoring_requests, targets
+from frostline.sources.tables import readings, scoring_requests, targets
 from tests.oracle import assert_same_rows
 
 
@@ -91,3 +92,12 @@ def test_last_state_forecast_covers_every_valid_target_alike_on_reruns(spark, mi
     assert len(rows) == valid_targets(targets(spark, mid_dir)).count() > 0
     assert all(np.isfinite(power) for *_, power in rows)
     assert forecast() == rows
+
+
+def test_early_stopped_model_beats_the_training_mean(spark, mid_dir):
+    found = models.early_stopped_model(spark, mid_dir).first()
+    rows = models.sparse_training_rows(rollup.hourly_rollup_compact(readings(spark, mid_dir))).toPandas()
+    held_out = rows.is_validation
+    assert (found.train_rows, found.validation_rows) == ((~held_out).sum(), held_out.sum())
+    by_mean = (rows.total_power[held_out] - rows.total_power[~held_out].mean()).abs().mean()
+    assert 1 <= found.trees <= 1000 and found.validation_mae < by_mean
