@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.operators import clean, rollup
+from frostline.schema import VISIT
 from frostline.session import work_dir
 from frostline.sources.tables import readings
 from frostline.sqltext import floor_hour, nan_null
@@ -19,9 +20,12 @@ FROM (SELECT DISTINCT * FROM reefer_readings WHERE EventTime IS NOT NULL)
 
 
 def clean_telemetry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the readings and store them as Parquet; return the stored table."""
+    """Clean the readings and store them as Parquet; return the stored table.
+
+    Readings are dealt by visit: the texts that they share then lie close together
+    and take little room in the shuffle and in the stored files."""
     out = out_dir or work_dir(spark, "clean_readings")
-    clean.clean_readings(readings(spark, data_dir)).write.mode("errorifexists").parquet(out)
+    clean.clean_readings(readings(spark, data_dir).repartition(VISIT)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
