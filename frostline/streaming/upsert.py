@@ -21,9 +21,12 @@ KEYS = [VISIT, EVENT_TIME]
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """Per (visit, reading time), the row with the greatest delivery time;
-    a hash of the row decides between equal times."""
+    a hash of the row decides between equal times.
+
+    Rows are dealt by visit: texts that a visit's readings share then lie close
+    together and take little room in the shuffle and in the stored files."""
     others = [c for c in rows.columns if c not in KEYS]
-    return newest_rows(rows, KEYS, F.struct(F.col(INGESTED), F.xxhash64(*others)))
+    return newest_rows(rows.repartition(VISIT), KEYS, F.struct(F.col(INGESTED), F.xxhash64(*others)))
 
 
 def apply_batch(table: str, batch: int, rows: DataFrame) -> None:

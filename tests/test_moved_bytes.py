@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from frostline.jobs import rollups
 from frostline.session import sql_conf
+from frostline.sources.tables import readings
+from frostline.streaming import upsert
 
 
 def test_cleaned_readings_of_a_visit_are_stored_together(spark, small_dir):
@@ -12,3 +14,12 @@ def test_cleaned_readings_of_a_visit_are_stored_together(spark, small_dir):
     files = stored.select("container_visit_uuid", "_metadata.file_path").distinct()
     assert files.select("file_path").distinct().count() > 1
     assert files.groupBy("container_visit_uuid").count().where("count > 1").isEmpty()
+
+
+def test_current_readings_of_a_visit_are_stored_together(spark, small_dir, tmp_path):
+    table = str(tmp_path / "current")
+    with sql_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        upsert.apply_batch(table, 0, readings(spark, small_dir))
+    files = spark.read.parquet(table).select("container_visit_uuid", "_metadata.file_path").distinct()
+    assert files.select("file_path").distinct().count() > 1
+    assert files.groupBy("container_visit_uuid").count().where("count > 1").isEmpty()
