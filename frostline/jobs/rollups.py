@@ -60,7 +60,7 @@ FROM clean GROUP BY ALL
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned readings rolled up per terminal and hour."""
-    return rollup.hourly_rollup(clean.clean_readings(readings(spark, data_dir)))
+    return rollup.hourly_rollup(clean.clean_readings(rollup.rollup_inputs(readings(spark, data_dir))))
 
 
 # Uncleaned backtest rollup per terminal and hour.
