@@ -47,7 +47,7 @@ MAIN_PRESET_WITH_DIFF = ["power_diff_24" if c == "power_roll_std_168" else c for
 
 def clean_hourly(readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Hourly rollup of cleaned readings (observed hours only)."""
-    return rollup.hourly_rollup(clean.clean_readings(readings), keys)
+    return rollup.hourly_rollup(clean.clean_readings(rollup.rollup_inputs(readings, keys)), keys)
 
 
 def stored_clean_hourly(readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from frostline.jobs import rollups
+from frostline.jobs import rollups, timeline
 from frostline.operators import rollup
 from frostline.operators.clean import clean_readings
 from frostline.schema import READINGS_SCHEMA
@@ -16,6 +16,7 @@ from frostline.streaming import upsert
 
 HOURLY_JOBS = [
     rollups.hourly_rollup,
+    timeline.calendar_features,
 ]
 
 
