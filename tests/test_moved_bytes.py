@@ -17,6 +17,7 @@ from frostline.streaming import upsert
 HOURLY_JOBS = [
     rollups.hourly_rollup,
     timeline.calendar_features,
+    timeline.densify_hourly,
 ]
 
 
