@@ -18,6 +18,7 @@ HOURLY_JOBS = [
     rollups.hourly_rollup,
     timeline.calendar_features,
     timeline.densify_hourly,
+    timeline.seasonal_diff_24,
 ]
 
 
