@@ -19,6 +19,7 @@ HOURLY_JOBS = [
     timeline.calendar_features,
     timeline.densify_hourly,
     timeline.seasonal_diff_24,
+    timeline.lagged_rolling_stats,
 ]
 
 
