@@ -20,6 +20,7 @@ HOURLY_JOBS = [
     timeline.densify_hourly,
     timeline.seasonal_diff_24,
     timeline.lagged_rolling_stats,
+    timeline.winsorize_temperatures,
 ]
 
 
