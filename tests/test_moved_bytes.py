@@ -21,6 +21,7 @@ HOURLY_JOBS = [
     timeline.seasonal_diff_24,
     timeline.lagged_rolling_stats,
     timeline.winsorize_temperatures,
+    timeline.fill_counts,
 ]
 
 
