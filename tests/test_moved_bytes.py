@@ -22,6 +22,7 @@ HOURLY_JOBS = [
     timeline.lagged_rolling_stats,
     timeline.winsorize_temperatures,
     timeline.fill_counts,
+    timeline.temperature_delta,
 ]
 
 
