@@ -23,6 +23,7 @@ HOURLY_JOBS = [
     timeline.winsorize_temperatures,
     timeline.fill_counts,
     timeline.temperature_delta,
+    timeline.interpolate_temperatures,
 ]
 
 
