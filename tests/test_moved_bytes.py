@@ -24,6 +24,7 @@ HOURLY_JOBS = [
     timeline.fill_counts,
     timeline.temperature_delta,
     timeline.interpolate_temperatures,
+    timeline.hourly_lag_features,
 ]
 
 
