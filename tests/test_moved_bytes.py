@@ -25,6 +25,7 @@ HOURLY_JOBS = [
     timeline.temperature_delta,
     timeline.interpolate_temperatures,
     timeline.hourly_lag_features,
+    timeline.build_feature_frame,
 ]
 
 
