@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from frostline.jobs import rollups, timeline
+from frostline.jobs import models, rollups, timeline
 from frostline.operators import rollup
 from frostline.operators.clean import clean_readings
 from frostline.schema import READINGS_SCHEMA
@@ -26,6 +26,7 @@ HOURLY_JOBS = [
     timeline.interpolate_temperatures,
     timeline.hourly_lag_features,
     timeline.build_feature_frame,
+    models.export_feature_tables,
 ]
 
 
