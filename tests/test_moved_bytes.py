@@ -27,6 +27,7 @@ HOURLY_JOBS = [
     timeline.hourly_lag_features,
     timeline.build_feature_frame,
     models.export_feature_tables,
+    models.feature_importance,
 ]
 
 
