@@ -28,6 +28,7 @@ HOURLY_JOBS = [
     timeline.build_feature_frame,
     models.export_feature_tables,
     models.feature_importance,
+    models.fit_p90_model,
 ]
 
 
