@@ -29,6 +29,7 @@ HOURLY_JOBS = [
     models.export_feature_tables,
     models.feature_importance,
     models.fit_p90_model,
+    models.fit_point_model,
 ]
 
 
