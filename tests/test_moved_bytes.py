@@ -30,6 +30,7 @@ HOURLY_JOBS = [
     models.feature_importance,
     models.fit_p90_model,
     models.fit_point_model,
+    models.prepare_training_split,
 ]
 
 
