@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions import floor_hour, wall_clock
 from frostline.operators.clean import clean_readings
-from frostline.operators.rollup import hourly_rollup
+from frostline.operators.rollup import hourly_rollup, rollup_inputs
 from frostline.schema import EVENT_TIME, INGESTED, TERMINAL
 from frostline.session import store
 from frostline.streaming.batches import BATCH, newest_rows, read_batches, replace_batch
@@ -68,7 +68,7 @@ def run_once(spark: SparkSession, table: str, readings: DataFrame, upto: datetim
     span = (F.col(EVENT_TIME) >= wall_clock(stats["first_hour"])) & (F.col(EVENT_TIME) < wall_clock(end))
     known = delivered.where((F.col(INGESTED) <= wall_clock(stats["newest"])) & span)
     affected = known.withColumn("_hour", floor_hour(EVENT_TIME)).join(touched, [TERMINAL, "_hour"], "left_semi")
-    rolled = hourly_rollup(clean_readings(affected.drop("_hour"))).select(*ROLLUP_COLUMNS)
+    rolled = hourly_rollup(clean_readings(rollup_inputs(affected.drop("_hour")))).select(*ROLLUP_COLUMNS)
     replace_batch(rolled, table, (stats["newest"] - EPOCH) // timedelta(microseconds=1))
     return stats["newest"]
 

@@ -12,7 +12,7 @@ from frostline.operators.clean import clean_readings
 from frostline.schema import READINGS_SCHEMA
 from frostline.session import sql_conf
 from frostline.sources.tables import readings
-from frostline.streaming import upsert
+from frostline.streaming import incremental, upsert
 
 HOURLY_JOBS = [
     rollups.hourly_rollup,
@@ -79,3 +79,13 @@ def test_current_readings_of_a_visit_are_stored_together(spark, small_dir, tmp_p
     files = spark.read.parquet(table).select("container_visit_uuid", "_metadata.file_path").distinct()
     assert files.select("file_path").distinct().count() > 1
     assert files.groupBy("container_visit_uuid").count().where("count > 1").isEmpty()
+
+
+def test_incremental_rollup_moves_only_what_it_uses(spark, small_dir, tmp_path, monkeypatch):
+    def stop(clean, *_):
+        raise Reached(clean.columns)
+
+    monkeypatch.setattr(incremental, "hourly_rollup", stop)
+    with pytest.raises(Reached) as reached:
+        incremental.run_once(spark, str(tmp_path / "rollup"), readings(spark, small_dir))
+    assert not {"container_uuid", "HardwareType", "TtlEnergyCons", "ingested_at"} & set(reached.value.args[0])
