@@ -19,12 +19,12 @@ pairs, and no link that would join two groups is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -222,24 +222,25 @@ def candidate_pairs(groups: DataFrame, sets: DataFrame, percent: int) -> DataFra
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def possible_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows whose ``text_key`` may be among the wanted ones, so that few others are
-    shuffled to find out.  The filter is a bitmap of ``FILTER_BITS``, whatever the
-    number of keys; the more there are, the more it lets through."""
+def key_filter(wanted: DataFrame) -> Callable[[str], Column]:
+    """Column function: whether a text's key may be one of the ``wanted`` text keys,
+    so that few other rows are shuffled to find out.  The filter is a bitmap of
+    ``FILTER_BITS``, whatever the number of keys; the more there are, the more it
+    lets through."""
     place = F.pmod("text_key", F.lit(FILTER_BITS)) + 1
     parts = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in parts.collect():
         own = np.frombuffer(row.bits, np.uint8)
         bitmap[(row.part - 1) * len(own) : row.part * len(own)] = own
-    shared = documents.sparkSession.sparkContext.broadcast(bitmap)
+    shared = wanted.sparkSession.sparkContext.broadcast(bitmap)
 
     @F.arrow_udf(BooleanType())
     def possible(keys: pa.Array) -> pa.Array:
         place = np.mod(keys.to_numpy(), FILTER_BITS)
         return pa.array((shared.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1)
 
-    return documents.filter(possible("text_key"))
+    return possible
 
 
 def wide_fragments(documents: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -256,7 +257,7 @@ def wide_fragments(documents: DataFrame, wanted: DataFrame, n: int) -> DataFrame
                 yield pa.RecordBatch.from_arrays(columns, names=["set_id", "fragment", "grams"])
 
     keyed = documents.select(F.xxhash64("text").alias("text_key"), "text")
-    texts = possible_texts(keyed, wanted).join(wanted.select("set_id", "text_key"), "text_key").dropDuplicates(["set_id"])
+    texts = keyed.filter(key_filter(wanted)("text_key")).join(wanted.select("set_id", "text_key"), "text_key").dropDuplicates(["set_id"])
     return texts.select("set_id", "text").mapInArrow(cut, "set_id long, fragment int, grams array<long>")
 
 
@@ -394,7 +395,13 @@ def linked_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
     open_pairs = candidate_pairs(groups, joined, percent)
     clusters = components(open_pairs).withColumnRenamed("component", "cluster")
     clusters = clusters.join(joined.select("set_id", "n_shingles", "component"), "set_id")
-    found = components(links.unionAll(links_in_clusters(clusters, fragments, percent)))
+    # The links that are left join whole components, so only those are followed further.
+    named = joined.select("set_id", "component")
+    further = links_in_clusters(clusters, fragments, percent)
+    for side in ("a", "b"):
+        further = further.join(named.toDF(side, f"{side}_component"), side)
+    merged = components(further.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")).distinct())
+    found = named.join(merged.toDF("component", "merged"), "component", "left").select("set_id", F.coalesce("merged", "component").alias("component"))
 
     rows = signed.select("doc_id", "text_key", "n_shingles", "set_id").join(found, "set_id", "left")
     return rows.withColumn("component", F.coalesce("component", "set_id")).drop("set_id")

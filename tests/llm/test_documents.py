@@ -227,6 +227,21 @@ def test_pages_of_one_template_make_few_pairs(spark):
     assert [tuple(row) for row in linked.select("doc_id", "component_id").collect()] == [(400, 7)]
 
 
+def test_links_within_a_group_are_followed_once(spark, monkeypatch):
+    """The second search for groups sees only links between those of the first."""
+    followed, components = [], similar.components
+
+    def count(links):
+        followed.append(links.count())
+        return components(links)
+
+    monkeypatch.setattr(similar, "components", count)
+    story = " ".join(f"w{i}" for i in range(200))
+    table = spark.createDataFrame([(i, f"{story} end{i}") for i in range(20)], "doc_id long, text string")
+    assert {row.component_id for row in similar.similar_groups(table).collect()} == {0}
+    assert followed[0] >= 19 and followed[1:] == [0, 0]
+
+
 @pytest.mark.parametrize("sizes", [(300, 300), (500, 530), (6000, 6500)])
 def test_pairs_only_connect(sizes):
     rng = np.random.default_rng(1)
