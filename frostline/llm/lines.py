@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.similar import linked_rows
+from frostline.llm.similar import key_filter, linked_rows
+from frostline.llm.words import word_count
 from frostline.session import store, work_dir
 from frostline.sources.tables import read_table
 
@@ -60,9 +61,10 @@ def near_copies(documents: DataFrame, lines: DataFrame, marked: DataFrame) -> Da
     """``text_key, copied``: which group of near copies a text belongs to, if any."""
     shared = marked.groupBy("text_key").agg(F.sum("size").alias("shared"))
     sizes = lines.groupBy("text_key").agg(F.sum("size").alias("size"))
-    keys = sizes.join(shared, "text_key").filter(F.col("shared") >= SHARED_PART * F.col("size")).select("text_key")
+    keys = store(sizes.join(shared, "text_key").filter(F.col("shared") >= SHARED_PART * F.col("size")).select("text_key"), "shared")
     texts = documents.select(F.lit(None).cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    texts = store(texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"]), "copied-texts")
+    texts = texts.filter(key_filter(keys)("text_key")).join(keys, "text_key", "left_semi")
+    texts = store(texts.dropDuplicates(["text_key"]), "copied-texts").filter(word_count("text") >= LEAST_NGRAMS + NGRAM - 1)
     linked = linked_rows(texts, NGRAM, PERCENT).filter(F.col("n_shingles") >= LEAST_NGRAMS)
     rows = store(linked.select("text_key", F.col("component").alias("copied")), "copies")
     groups = rows.groupBy("copied").agg(F.count("*").alias("texts")).filter("texts > 1")
@@ -86,12 +88,16 @@ def strip_boilerplate(documents: DataFrame, site: str = "source", least_sites: i
     copied = near_copies(documents, lines, found)
     counted = found.join(copied, "text_key", "left").withColumn("site", F.coalesce("copied", "site"))
     marked = found.join(widespread(counted, least_sites), "line", "left_semi")
-    dropped = marked.groupBy(F.col("text_key").alias("key")).agg(F.collect_set("pos").alias("drop"))
+    dropped = store(marked.groupBy("text_key").agg(F.collect_set("pos").alias("drop")), "dropped")
 
     parts = F.split("row.text", "\n")
     all_places = F.sequence(F.lit(0), F.size(parts) - 1)
     kept = F.array_join(F.transform(F.array_except(all_places, "drop"), lambda i: F.get(parts, i)), "\n")
-    joined = documents.select(F.struct(*documents.columns).alias("row"), F.xxhash64("text").alias("key")).join(dropped, "key", "left")
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.xxhash64("text").alias("text_key"))
+    # Texts that surely keep all their lines stay where they are.
+    possible = key_filter(dropped)("text_key")
+    whole = rows.filter(~possible).select("row", F.lit(None).cast("array<int>").alias("drop"))
+    joined = rows.filter(possible).join(dropped, "text_key", "left").select("row", "drop").unionAll(whole)
     removes = F.col("drop").isNotNull() & kept.rlike(WORD)
     cleaned = F.col("row").withField("text", F.when(removes, kept).otherwise(F.col("row.text")))
     if counts:

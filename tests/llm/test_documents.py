@@ -146,6 +146,22 @@ def test_a_story_on_many_sites_stays(spark):
     assert all(got[20 + i].text == rows[12 + i][1].split("\n")[1] for i in range(12)) and got[20].n_lines == "y"
 
 
+def test_only_texts_as_long_as_a_story_are_compared(spark, monkeypatch):
+    """Pages around one menu are too short to be copies of a story, however alike."""
+    compared = []
+
+    def linked_rows(texts, *sizes):
+        compared.extend(row.text for row in texts.collect())
+        return similar.linked_rows(texts, *sizes)
+
+    monkeypatch.setattr(lines, "linked_rows", linked_rows)
+    story = "\n".join(f"Line {i} tells what happened on day {i} of the journey." for i in range(12))
+    rows = [(i, f"{story}\nBy reporter {i}.", f"s{i}") for i in range(12)]
+    rows += [(20 + i, f"Home | News | Contact\nPage {i}.", f"s{i}") for i in range(12)]
+    lines.strip_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(compared) == sorted(text for _, text, _ in rows[:12])
+
+
 def test_ids_equal_the_models_own_and_decode_back(corpus):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
