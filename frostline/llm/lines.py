@@ -12,10 +12,15 @@ nothing but widespread lines stays whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from frostline.llm.similar import key_filter, linked_rows
+from frostline.llm.similar import in_bits, key_bits, key_filter, linked_rows
 from frostline.llm.words import word_count
 from frostline.session import store, work_dir
 from frostline.sources.tables import read_table
@@ -71,6 +76,22 @@ def near_copies(documents: DataFrame, lines: DataFrame, marked: DataFrame) -> Da
     return rows.join(groups, "copied", "left_semi")
 
 
+def line_finder(wanted: DataFrame) -> Callable[[Column], Column]:
+    """Column function: places of the lines that may be ``wanted`` ones, from the
+    hashes of a text's lines."""
+    shared = wanted.sparkSession.sparkContext.broadcast(key_bits(wanted, "line"))
+
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def find(hashes: pa.Array) -> pa.Array:
+        sizes = hashes.value_lengths().fill_null(0).to_numpy()
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        found = np.flatnonzero(in_bits(hashes.flatten().to_numpy(), shared.value))
+        places = found - at[np.searchsorted(at, found, side="right") - 1]
+        return pa.ListArray.from_arrays(np.searchsorted(found, at).astype(np.int32), places.astype(np.int32))
+
+    return find
+
+
 def strip_boilerplate(documents: DataFrame, site: str = "source", least_sites: int = LEAST_SITES, counts: bool = False) -> DataFrame:
     """``documents`` without widespread lines.
 
@@ -87,18 +108,24 @@ def strip_boilerplate(documents: DataFrame, site: str = "source", least_sites: i
     found = spark.read.parquet(f"{folder}/found")
     copied = near_copies(documents, lines, found)
     counted = found.join(copied, "text_key", "left").withColumn("site", F.coalesce("copied", "site"))
-    marked = found.join(widespread(counted, least_sites), "line", "left_semi")
-    dropped = store(marked.groupBy("text_key").agg(F.collect_set("pos").alias("drop")), "dropped")
+    boilerplate = store(widespread(counted, least_sites), "boilerplate")
 
     parts = F.split("row.text", "\n")
     all_places = F.sequence(F.lit(0), F.size(parts) - 1)
     kept = F.array_join(F.transform(F.array_except(all_places, "drop"), lambda i: F.get(parts, i)), "\n")
     rows = documents.select(F.struct(*documents.columns).alias("row"), F.xxhash64("text").alias("text_key"))
-    # Texts that surely keep all their lines stay where they are.
-    possible = key_filter(dropped)("text_key")
-    whole = rows.filter(~possible).select("row", F.lit(None).cast("array<int>").alias("drop"))
-    joined = rows.filter(possible).join(dropped, "text_key", "left").select("row", "drop").unionAll(whole)
-    removes = F.col("drop").isNotNull() & kept.rlike(WORD)
+    # Most texts stay where they are and look their lines up in a bitmap.  Those with a
+    # line that it takes for another one are joined with their own places instead.
+    mistaken = lines.filter(key_filter(boilerplate, "line")("line")).select("line").distinct().join(boilerplate, "line", "left_anti")
+    doubtful = store(lines.join(mistaken, "line", "left_semi").select("text_key").distinct(), "doubtful")
+    places = found.join(doubtful, "text_key", "left_semi").join(boilerplate, "line", "left_semi")
+    dropped = places.groupBy("text_key").agg(F.collect_set("pos").alias("drop"))
+    in_doubt = key_filter(doubtful)("text_key")
+    looked_up = line_finder(boilerplate)(F.transform(parts, lambda line: F.xxhash64(line)))
+    sure = rows.filter(~in_doubt).select("row", looked_up.alias("drop"))
+    sure = sure.withColumn("drop", F.filter("drop", lambda i: F.get(parts, i).rlike(WORD)))
+    joined = rows.filter(in_doubt).join(dropped, "text_key", "left").select("row", "drop").unionAll(sure)
+    removes = (F.size("drop") > 0) & kept.rlike(WORD)
     cleaned = F.col("row").withField("text", F.when(removes, kept).otherwise(F.col("row.text")))
     if counts:
         cleaned = cleaned.withField("n_lines", F.when(F.col("row.text").isNull(), 0).otherwise(F.size(parts)))

@@ -222,23 +222,31 @@ def candidate_pairs(groups: DataFrame, sets: DataFrame, percent: int) -> DataFra
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def key_filter(wanted: DataFrame) -> Callable[[str], Column]:
-    """Column function: whether a text's key may be one of the ``wanted`` text keys,
-    so that few other rows are shuffled to find out.  The filter is a bitmap of
-    ``FILTER_BITS``, whatever the number of keys; the more there are, the more it
-    lets through."""
-    place = F.pmod("text_key", F.lit(FILTER_BITS)) + 1
+def key_bits(wanted: DataFrame, key: str) -> np.ndarray:
+    """Bitmap of ``FILTER_BITS`` with the places of all ``wanted`` keys, whatever
+    their number."""
+    place = F.pmod(key, F.lit(FILTER_BITS)) + 1
     parts = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in parts.collect():
         own = np.frombuffer(row.bits, np.uint8)
         bitmap[(row.part - 1) * len(own) : row.part * len(own)] = own
-    shared = wanted.sparkSession.sparkContext.broadcast(bitmap)
+    return bitmap
+
+
+def in_bits(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    place = np.mod(keys, 8 * len(bitmap))
+    return (bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
+def key_filter(wanted: DataFrame, key: str = "text_key") -> Callable[[str], Column]:
+    """Column function: whether a key may be one of the ``wanted`` keys, so that few
+    other rows are shuffled to find out.  The more there are, the more it lets through."""
+    shared = wanted.sparkSession.sparkContext.broadcast(key_bits(wanted, key))
 
     @F.arrow_udf(BooleanType())
     def possible(keys: pa.Array) -> pa.Array:
-        place = np.mod(keys.to_numpy(), FILTER_BITS)
-        return pa.array((shared.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1)
+        return pa.array(in_bits(keys.to_numpy(), shared.value))
 
     return possible
 

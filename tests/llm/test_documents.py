@@ -146,6 +146,25 @@ def test_a_story_on_many_sites_stays(spark):
     assert all(got[20 + i].text == rows[12 + i][1].split("\n")[1] for i in range(12)) and got[20].n_lines == "y"
 
 
+def test_texts_that_lose_a_menu_are_not_shuffled(spark, monkeypatch):
+    """Only texts with a line that the bitmap takes for the menu are; with few bits there are some."""
+    shuffled = []
+
+    def key_filter(wanted, key="text_key"):
+        shuffled.extend(wanted.select(key).collect() if key == "text_key" else [])
+        return similar.key_filter(wanted, key)
+
+    monkeypatch.setattr(lines, "key_filter", key_filter)
+    rows = [(i, "\n".join(["Home | News | Contact", *[f"Line {k} of page {i}." for k in range(4_000)]]), f"s{i}") for i in range(12)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = {i: text.split("\n", 1)[1] for i, text, _ in rows}
+    assert {r.doc_id: r.text for r in lines.strip_boilerplate(table).collect()} == want
+    assert not shuffled
+    monkeypatch.setattr(similar, "FILTER_BITS", 1 << 15)
+    assert {r.doc_id: r.text for r in lines.strip_boilerplate(table).collect()} == want
+    assert shuffled
+
+
 def test_only_texts_as_long_as_a_story_are_compared(spark, monkeypatch):
     """Pages around one menu are too short to be copies of a story, however alike."""
     compared = []
