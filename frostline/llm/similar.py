@@ -288,7 +288,7 @@ def common_grams(grams: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray
     new = np.flatnonzero(np.diff(grams, prepend=grams[:1] - 1))
     times = np.diff(np.append(new, len(grams)))
     number, often = np.repeat(np.arange(len(new)), times), np.repeat(times, times) >= FREQUENT
-    common = np.zeros(count * count, np.int64)
+    common = np.zeros(count * count, np.int32)
     rare_number, rare_owner = number[~often], owner[~often]
     for apart in range(1, FREQUENT - 1):
         same = np.flatnonzero(rare_number[:-apart] == rare_number[apart:])
@@ -302,26 +302,26 @@ def common_grams(grams: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray
         own = (column >= start) & (column < start + 4096)
         table = np.zeros((count, 4096), np.float32)
         table[owner[often][own], column[own] - start] = 1
-        common += (table @ table.T).astype(np.int64)
+        np.add(common, table @ table.T, out=common, casting="unsafe")
     return common
 
 
 def joining_links(sets: np.ndarray, component: np.ndarray, parts: list[tuple[np.ndarray, np.ndarray]], percent: int) -> tuple[list, list]:
     """Links between different components, enough to connect what they connect.
     ``parts`` has the n-grams of each fragment and the set that each is in."""
-    sizes, common = np.zeros(len(sets), np.int64), np.zeros((len(sets), len(sets)), np.int64)
+    sizes, common = np.zeros(len(sets), np.int64), np.zeros((len(sets), len(sets)), np.int32)
     for grams, owner in parts:
         sizes += np.bincount(owner, minlength=len(sets))
         common += common_grams(grams, owner, len(sets))
-    similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    similar &= component[:, None] != component
     a, b, waiting = [], [], np.ones(len(sets), dtype=bool)
     for first in range(len(sets)):
         queue = [first] if waiting[first] else []
         waiting[first] = False
         while queue:
             at = queue.pop()
-            met = np.flatnonzero(similar[at] & waiting)
+            own = common[at].astype(np.int64)
+            similar = 100 * own >= percent * (sizes + sizes[at] - own)
+            met = np.flatnonzero(similar & waiting & (component != component[at]))
             waiting[met] = False
             a += [sets[at]] * len(met)
             b += sets[met].tolist()

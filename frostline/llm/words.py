@@ -16,7 +16,10 @@ import pyarrow as pa
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
-CHUNK_BYTES = 1 << 20
+#: Text that is hashed at once; its arrays take over a hundred times this much memory.
+CHUNK_BYTES = 1 << 18
+#: Longest table of powers that is kept for later chunks.
+KEPT_POWERS = 1 << 22
 
 _M = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _M_INVERSE = pow(_M, -1, 1 << 64)
@@ -37,7 +40,7 @@ def powers(base: int, n: int) -> np.ndarray:
         steps = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
         steps[0] = 1
         table = np.cumprod(steps, dtype=np.uint64)
-        if n > 4 * CHUNK_BYTES:
+        if n > KEPT_POWERS:
             return table[:n]
         _powers[base] = table
     return _powers[base][:n]

@@ -277,6 +277,17 @@ def test_links_within_a_group_are_followed_once(spark, monkeypatch):
     assert followed[0] >= 19 and followed[1:] == [0, 0]
 
 
+def test_comparing_a_cluster_takes_little_memory():
+    """At most 20 bytes for each two of its sets."""
+    count, grams = 1_000, np.arange(100, dtype=np.int64)
+    parts = [(np.tile(grams, count), np.repeat(np.arange(count), len(grams)))]
+    tracemalloc.start()
+    links = similar.joining_links(np.arange(count), np.arange(count), parts, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links[0]) == count - 1 and peak < 20 * count**2 + (1 << 24)
+
+
 @pytest.mark.parametrize("sizes", [(300, 300), (500, 530), (6000, 6500)])
 def test_pairs_only_connect(sizes):
     rng = np.random.default_rng(1)
