@@ -37,6 +37,8 @@ MARK = "▁"
 MOST_WORDS = 500_000
 MOST_IDS = 4_000_000
 MOST_PAIRS = 400_000
+#: Text of a batch that is encoded at once; its ids take up to six times this much memory.
+SLICE_BYTES = 1 << 20
 #: Above all code points and below the sum of them and any number of pieces.
 PAIR = 1 << 22
 
@@ -215,6 +217,13 @@ class Encoder:
         return pa.array(texts, pa.string())
 
 
+def slices(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The texts of all batches, some at a time, so that only their ids are held."""
+    for texts in parts:
+        for first, _, at in chunks(texts, SLICE_BYTES):
+            yield texts.slice(first, len(at) - 1)
+
+
 @lru_cache(maxsize=1)
 def task_encoder(model: bytes) -> Encoder:
     """One encoder per worker process, so its tasks share the words met."""
@@ -229,7 +238,7 @@ def encode_texts(documents: DataFrame, model_path: str, text: str = "text", out:
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = task_encoder(model.value)
-        for texts in parts:
+        for texts in slices(parts):
             yield encoder.encode(texts)
 
     return documents.withColumn(out, encode(text))
@@ -256,7 +265,7 @@ def encode_and_restore(text: str | Column, model: Broadcast) -> Column:
     @F.arrow_udf("struct<tokens:array<int>,restored:boolean>")
     def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = task_encoder(model.value)
-        for texts in parts:
+        for texts in slices(parts):
             ids = encoder.encode(texts)
             restored = pc.equal(encoder.decode(ids), pc.fill_null(texts, ""))
             yield pa.StructArray.from_arrays([ids, restored], names=["tokens", "restored"])

@@ -212,6 +212,13 @@ def test_forgetting_words_changes_no_ids(monkeypatch, corpus_rows):
     assert [encoder.encode(pa.array([text])).to_pylist()[0] for text in texts] == own.encode(texts)
 
 
+def test_large_batches_are_encoded_some_texts_at_a_time(corpus_rows):
+    texts = [row[1] for row in corpus_rows] * 200
+    parts = list(pieces.slices(iter([pa.array(texts), pa.array([], pa.string()), pa.array(texts[:3])])))
+    assert pa.chunked_array(parts).to_pylist() == texts + texts[:3]
+    assert len(parts) > 2 and all(sum(len((t or "").encode()) for t in part.to_pylist()) <= pieces.SLICE_BYTES for part in parts)
+
+
 def test_mix_meets_targets(corpus):
     rows = mixing.mix_copies(corpus).collect()
     taken, target = Counter(), {}
