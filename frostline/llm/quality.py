@@ -1,10 +1,11 @@
 """Quality rules: word and repetition counts, and n-gram perplexity bands.
 
-A modified Kneser-Ney model of letter trigrams is counted for each language, a
-null language being one of its own.  Letters are the 128 ASCII codes, with other
-bytes folded onto the control codes, so a model has at most 2**21 trigrams
-however large the corpus is.  Texts are dealt into blocks of one language and
-meet their model in a join, so there may be any number of languages.
+A modified Kneser-Ney model of letter n-grams is counted for each language, a
+null language being one of its own.  Letters are the bytes of the text.  A model
+keeps its n-grams of all lengths as one sorted array of hashes with their costs
+beside it, and another of the contexts with what backing off from them costs.
+Texts are dealt into blocks of one language and meet their model in a join, so
+there may be any number of languages.
 
 A document is rejected if its bits per letter lie outside its language's band,
 above for gibberish, markup and shouting, below for repetition.  The band is
@@ -16,6 +17,7 @@ suits it best, so one that quotes another language is not rejected for it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,30 +30,45 @@ from frostline.llm.words import chunks, find_words, mix, prefix_sums, span_hashe
 from frostline.session import store
 from frostline.sources.tables import read_table
 
-LETTERS = 128
+#: Letters of the longest n-grams.  Models with 4 or 5 told labelled poor texts from good ones less well.
+ORDER = 3
+#: Bits of a letter that its language does not have.
+LETTER_BITS = 8
 #: Bytes of text that are read with one copy of a model.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 23
 #: Half-width of the band in standard deviations, and the variance in bits of one letter's cost.
 BAND = 3.0
 LETTER_VARIANCE = 5.0
 #: Texts from this many letters on set the median and spread of their language.
 STEADY_LETTERS = 1000
 
-_LETTER = np.arange(256, dtype=np.int64)
-_LETTER[128:] &= 31
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 REPEAT_WORDS = 8
 
 
-def trigrams(data: np.ndarray) -> np.ndarray:
-    letter = _LETTER[data]
-    return (letter[:-2] * LETTERS + letter[1:-1]) * LETTERS + letter[2:]
+def ngrams(data: np.ndarray) -> np.ndarray:
+    """The longest n-grams as numbers, the first letter highest."""
+    size = max(len(data) - ORDER + 1, 0)
+    codes = np.zeros(size, np.int64)
+    for k in range(ORDER):
+        codes = (codes << 8) | data[k : k + size]
+    return codes
+
+
+def endings(codes: np.ndarray, n: int) -> np.ndarray:
+    """The last ``n`` letters of n-grams."""
+    return codes & ((1 << 8 * n) - 1)
+
+
+def hashes(codes: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of n-grams of ``n`` letters; those of other lengths differ from them."""
+    return mix((codes + (1 << 8 * n)).astype(np.uint64))
 
 
 def inside_texts(at: np.ndarray) -> np.ndarray:
-    """Which trigrams of a chunk do not cross from one text into the next."""
-    inside = np.ones(max(at[-1] - 2, 0), dtype=bool)
-    for back in (1, 2):
+    """Which n-grams of a chunk do not cross from one text into the next."""
+    inside = np.ones(max(at[-1] - ORDER + 1, 0), dtype=bool)
+    for back in range(1, ORDER):
         cut = at[1:-1] - back
         inside[cut[(cut >= 0) & (cut < len(inside))]] = False
     return inside
@@ -61,85 +78,121 @@ def language_key() -> Column:
     return F.xxhash64(F.col("lang"), F.col("lang").isNull())
 
 
-def count_trigrams(documents: DataFrame) -> DataFrame:
-    """``language, trigram, count`` over all texts."""
+def count_ngrams(documents: DataFrame) -> DataFrame:
+    """``language, ngram, count`` over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, groups = np.unique(batch["language"].to_numpy(), return_inverse=True)
             for first, data, at in chunks(batch["text"]):
-                if len(data) < 3:
+                if len(data) < ORDER:
                     continue
-                text = np.repeat(np.arange(len(at) - 1), np.diff(at))[:-2]
-                codes = (groups[first + text] * LETTERS**3 + trigrams(data))[inside_texts(at)]
+                text = np.repeat(np.arange(len(at) - 1), np.diff(at))[: 1 - ORDER]
+                codes = ((groups[first + text] << 8 * ORDER) | ngrams(data))[inside_texts(at)]
                 found, times = np.unique(codes, return_counts=True)
-                columns = [names[found // LETTERS**3], found % LETTERS**3, times]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["language", "trigram", "count"])
+                columns = [names[found >> 8 * ORDER], endings(found, ORDER), times]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["language", "ngram", "count"])
 
     rows = documents.select(language_key().alias("language"), "text")
-    counted = rows.mapInArrow(count, "language long, trigram long, count long")
-    return counted.groupBy("language", "trigram").agg(F.sum("count").alias("count"))
+    counted = rows.mapInArrow(count, "language long, ngram long, count long")
+    return counted.groupBy("language", "ngram").agg(F.sum("count").alias("count"))
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
-    """What modified Kneser-Ney takes off counts of 0, 1, 2 and 3 or more."""
+    """What modified Kneser-Ney takes off counts of 0, 1, 2 and 3 or more.
+
+    Where few n-grams give no discount above 0, it is half the count, so that
+    letters not seen yet always have a chance.
+    """
     n = [max(int((counts == k).sum()), 1) for k in range(1, 5)]
     y = n[0] / (n[0] + 2 * n[1])
-    return np.clip([0.0, 1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0, [0, 1, 2, 3])
-
-
-def smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probabilities of the last axis given the others, backing off to ``lower``."""
-    off = discounts(counts)[np.minimum(counts, 3).astype(np.int64)]
-    total = counts.sum(-1, keepdims=True)
-    known = (counts - off + off.sum(-1, keepdims=True) * lower) / np.maximum(total, 1)
-    return np.where(total > 0, known, lower)
-
-
-def trigram_bits(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Bits of every possible trigram's last letter given the two before it."""
-    full = np.zeros(LETTERS**3)
-    full[codes] = counts
-    full = full.reshape(LETTERS, LETTERS, LETTERS)
-    pairs = (full > 0).sum(0).astype(float)
-    single = (pairs > 0).sum(0).astype(float)
-    letters = smoothed(single, np.full(LETTERS, 1 / LETTERS))
-    return -np.log2(np.maximum(smoothed(full, smoothed(pairs, letters[None])[None]), 1e-9)).ravel()
-
-
-MODEL = "language long, codes array<int>, bits array<float>, unseen array<float>"
+    off = np.array([0.0, 1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]])
+    return np.where(off > 0, off, [0, 0.5, 1, 1.5])
+
+
+@dataclass
+class Costs:
+    """Sorted hashes of n-grams with the bits of their last letter given those
+    before it, and sorted hashes of contexts with the bits of backing off."""
+
+    ngrams: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    back_off: np.ndarray
+
+    def of(self, data: np.ndarray) -> np.ndarray:
+        """Bits of the last letter of each n-gram of ``data``."""
+        codes, place = np.unique(ngrams(data), return_inverse=True)
+        bits = np.zeros(len(codes))
+        left = np.arange(len(codes))
+        for n in range(ORDER, 0, -1):
+            own = endings(codes[left], n)
+            found, cost = look_up(self.ngrams, self.bits, hashes(own, n))
+            bits[left] += cost
+            left, own = left[~found], own[~found]
+            bits[left] += look_up(self.contexts, self.back_off, hashes(own >> 8, n - 1))[1]
+        bits[left] += LETTER_BITS
+        return bits[place]
+
+
+def look_up(known: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``wanted`` hashes are in the sorted ``known``, and their values or 0."""
+    if not len(known):
+        return np.zeros(len(wanted), dtype=bool), np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    found = known[at] == wanted
+    return found, np.where(found, values[at], 0)
+
+
+def fit_costs(codes: np.ndarray, counts: np.ndarray) -> Costs:
+    """The model of the sorted longest n-grams ``codes``."""
+    levels = [(codes, counts)]
+    for n in range(ORDER - 1, 0, -1):
+        # A shorter n-gram counts once for each letter that comes before it.
+        levels.append(np.unique(endings(levels[-1][0], n), return_counts=True))
+    shorter, chance = np.zeros(1, np.int64), np.full(1, 2.0**-LETTER_BITS)
+    found, contexts = [], []
+    for n, (codes, counts) in enumerate(reversed(levels), 1):
+        context, first, own = np.unique(codes >> 8, return_index=True, return_inverse=True)
+        off = discounts(counts)[np.minimum(counts, 3)]
+        total = np.add.reduceat(counts, first)
+        back_off = np.add.reduceat(off, first) / total
+        lower = chance[np.searchsorted(shorter, endings(codes, n - 1))]
+        shorter, chance = codes, (counts - off) / total[own] + back_off[own] * lower
+        found.append((hashes(codes, n), -np.log2(chance)))
+        contexts.append((hashes(context, n - 1), -np.log2(back_off)))
+    arrays = []
+    for parts in (found, contexts):
+        keys, bits = (np.concatenate(column) for column in zip(*parts))
+        order = np.argsort(keys)
+        arrays += [keys[order], bits[order].astype(np.float32)]
+    return Costs(*arrays)
+
+
+MODEL = "language long, ngrams array<long>, bits array<float>, contexts array<long>, back_off array<float>"
 
 
 def fit_letters(documents: DataFrame) -> DataFrame:
-    """One row per language: its trigrams, their bits, and the bits of trigrams
-    not seen, by their last two letters."""
+    """One row per language: the arrays of its ``Costs``."""
 
     def fit(counts: pa.Table) -> pa.Table:
-        codes = counts["trigram"].to_numpy()
-        bits = trigram_bits(codes, counts["count"].to_numpy().astype(float))
-        seen = np.zeros(LETTERS**3, dtype=bool)
-        seen[codes] = True
-        # Unseen trigrams cost about as much whatever their first letter; the largest is kept.
-        unseen = np.where(seen, 0, bits).reshape(LETTERS, -1).max(0)
-        unseen = np.where(unseen > 0, unseen, np.log2(LETTERS))
-        columns = [codes.astype(np.int32), bits[codes].astype(np.float32), unseen.astype(np.float32)]
-        return pa.table([counts["language"][:1], *[pa.array([c]) for c in columns]], names=["language", "codes", "bits", "unseen"])
+        counts = counts.sort_by("ngram")
+        costs = fit_costs(counts["ngram"].to_numpy(), counts["count"].to_numpy())
+        arrays = [costs.ngrams.view(np.int64), costs.bits, costs.contexts.view(np.int64), costs.back_off]
+        names = [field.split()[0] for field in MODEL.split(", ")]
+        return pa.table([counts["language"][:1], *[pa.array([a]) for a in arrays]], names=names)
 
-    return store(count_trigrams(documents).groupBy("language").applyInArrow(fit, MODEL), "letters")
+    return store(count_ngrams(documents).groupBy("language").applyInArrow(fit, MODEL), "letters")
 
 
-def cost_table(model: pa.Table) -> np.ndarray:
-    """Bits by trigram, for direct lookup; all letters cost the same without a model."""
-    if not model.num_rows:
-        return np.full(LETTERS**3, np.log2(LETTERS), np.float32)
-    codes, bits, unseen = (model[name].combine_chunks().flatten().to_numpy() for name in ("codes", "bits", "unseen"))
-    table = np.tile(unseen, LETTERS)
-    table[codes] = bits
-    return table
+def read_costs(model: pa.Table) -> Costs:
+    """The model of a language's row; without one, all letters cost the same."""
+    arrays = [model[name].combine_chunks().flatten().to_numpy() for name in ("ngrams", "bits", "contexts", "back_off")]
+    return Costs(arrays[0].view(np.uint64), arrays[1], arrays[2].view(np.uint64), arrays[3])
 
 
 def read_blocks(
-    texts: DataFrame, models: DataFrame, read: Callable[[pa.Array, np.ndarray], dict[str, np.ndarray]], added: str
+    texts: DataFrame, models: DataFrame, read: Callable[[pa.Array, Costs], dict[str, np.ndarray]], added: str
 ) -> DataFrame:
     """Replace ``text`` by what ``read`` finds with the costs of the text's language.
 
@@ -155,10 +208,10 @@ def read_blocks(
     def apply(rows: pa.Table, model: pa.Table) -> pa.Table:
         if not rows.num_rows:
             return arrow.empty_table()
-        table = cost_table(model)
+        costs = read_costs(model)
         parts = []
         for batch in rows.combine_chunks().to_batches():
-            found = read(batch["text"], table)
+            found = read(batch["text"], costs)
             columns = [batch[n] if n in kept else pa.array(found[n], arrow.field(n).type) for n in arrow.names]
             parts.append(pa.table(columns, names=arrow.names))
         return pa.concat_tables(parts)
@@ -166,17 +219,17 @@ def read_blocks(
     return texts.groupBy("language", "block").cogroup(models.groupBy("language", "block")).applyInArrow(apply, schema)
 
 
-def line_bits(data: np.ndarray, at: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def line_bits(data: np.ndarray, at: np.ndarray, costs: Costs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, start and bits of each line."""
-    if len(data) < 3:
+    if len(data) < ORDER:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    codes = trigrams(data)
+    bits = costs.of(data) * inside_texts(at)
     begins = np.zeros(len(data) + 1, dtype=bool)
     begins[at[:-1]] = True
     begins[np.flatnonzero(data == 10) + 1] = True
-    lines = np.flatnonzero(begins[: len(codes)])
+    lines = np.flatnonzero(begins[: len(bits)])
     text = np.searchsorted(at, lines, side="right") - 1
-    return text, lines - at[text], np.add.reduceat(table[codes] * inside_texts(at), lines, dtype=np.float64)
+    return text, lines - at[text], np.add.reduceat(bits, lines)
 
 
 def text_counts(data: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
@@ -226,12 +279,12 @@ def text_counts(data: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-def read_texts(texts: pa.Array, table: np.ndarray) -> dict[str, np.ndarray]:
+def read_texts(texts: pa.Array, costs: Costs) -> dict[str, np.ndarray]:
     """Letters scored, their bits and the rule counts of each text."""
     found = []
     for _, data, at in chunks(texts):
-        text, _, bits = line_bits(data, at, table)
-        own = {"letters": np.maximum(np.diff(at) - 2, 0), "bits": np.bincount(text, bits, minlength=len(at) - 1)}
+        text, _, bits = line_bits(data, at, costs)
+        own = {"letters": np.maximum(np.diff(at) - ORDER + 1, 0), "bits": np.bincount(text, bits, minlength=len(at) - 1)}
         found.append(own | text_counts(data, at))
     return {name: np.concatenate([f[name] for f in found]) for name in found[0]}
 
@@ -239,13 +292,13 @@ def read_texts(texts: pa.Array, table: np.ndarray) -> dict[str, np.ndarray]:
 def best_bits(texts: DataFrame, models: DataFrame) -> DataFrame:
     """``text_key, best``: bits of each text with every line in its best language."""
 
-    def read(part: pa.Array, table: np.ndarray) -> dict[str, list[np.ndarray]]:
-        costs = []
+    def read(part: pa.Array, costs: Costs) -> dict[str, list[np.ndarray]]:
+        found = []
         for _, data, at in chunks(part):
-            text, start, bits = line_bits(data, at, table)
+            text, start, bits = line_bits(data, at, costs)
             cuts = np.searchsorted(text, np.arange(1, len(at) - 1))
-            costs += zip(np.split(start, cuts), np.split(bits, cuts))
-        return {"start": [start for start, _ in costs], "cost": [bits for _, bits in costs]}
+            found += zip(np.split(start, cuts), np.split(bits, cuts))
+        return {"start": [start for start, _ in found], "cost": [bits for _, bits in found]}
 
     blocks = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // BLOCK_BYTES + 1
     dealt = texts.withColumn("block", F.pmod("text_key", F.lit(blocks)))

@@ -59,6 +59,43 @@ def test_small_languages_have_bands_of_their_own(spark):
     assert {r.doc_id for r in judged.collect() if r.kept} == {200, 201, 202, 203, 204, 300}
 
 
+def test_letter_costs_equal_plain_kneser_ney(spark):
+    # Made-up words; Greek and Cyrillic letters share their second bytes.
+    rng = random.Random(5)
+    words = ["the", "cat", "sat", "αβγ", "сб", "жук", "日本", "e\x01"]
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 40))) for _ in range(30)] + ["", "é", None]
+    levels = {3: Counter(t[i : i + 3] for t in ((t or "").encode() for t in texts) for i in range(len(t) - 2))}
+    for n in (2, 1):
+        levels[n] = Counter(gram[1:] for gram in levels[n + 1])
+    off, total, held = {}, Counter(), Counter()
+    for n, counts in levels.items():
+        n1, n2, n3, n4 = (max(list(counts.values()).count(k), 1) for k in range(1, 5))
+        y = n1 / (n1 + 2 * n2)
+        off[n] = [k - (k + 1) * y * b / a for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        off[n] = [d if d > 0 else k / 2 for k, d in enumerate(off[n], 1)]
+        for gram, count in counts.items():
+            total[n, gram[:-1]] += count
+            held[n, gram[:-1]] += off[n][min(count, 3) - 1]
+
+    def chance(gram: bytes) -> float:
+        n, context = len(gram), (len(gram), gram[:-1])
+        if not n:
+            return 1 / 256
+        if not total[context]:
+            return chance(gram[1:])
+        count = levels[n][gram]
+        own = count - off[n][min(count, 3) - 1] if count else 0
+        return own / total[context] + held[context] / total[context] * chance(gram[1:])
+
+    table = spark.createDataFrame([(t, "xx") for t in texts], "text string, lang string").repartition(3)
+    costs = quality.read_costs(quality.fit_letters(table).toArrow())
+    assert (np.diff(costs.ngrams.astype(object)) > 0).all() and len(costs.ngrams) == sum(map(len, levels.values()))
+    for text in (texts[0], texts[1], "the dog sat: γβα жс ÿ 日日"):
+        data = text.encode()
+        want = [-math.log2(chance(data[i : i + 3])) for i in range(len(data) - 2)]
+        assert costs.of(np.frombuffer(data, np.uint8)) == pytest.approx(want, abs=1e-4)
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_similar_groups_equal_all_pairs(corpus, corpus_rows, n, percent):
     sets = []
